@@ -1,0 +1,34 @@
+-- Indicator rows of the ticks table: seq, the 13 tick fields and
+-- ma30s, ma1m, ma3m, rsi1m, as computed by tickdeck.plans.indicators.
+WITH kept AS (
+    SELECT * FROM ticks WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL
+), firsts AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY seq ORDER BY received_at) AS rn FROM kept
+    ) WHERE rn = 1
+), clean AS (
+    SELECT seq, symbol, bid, bid_qty, ask, ask_qty,
+           CASE WHEN isfinite("last") THEN "last" END AS "last",
+           volume, vwap, low, high, change, change_pct, "timestamp",
+           floor(epoch_us("timestamp") / 1000000)::BIGINT AS sec
+    FROM firsts
+), deltas AS (
+    SELECT *, "last" - lag("last") OVER (PARTITION BY symbol ORDER BY "timestamp", seq) AS delta
+    FROM clean
+), split AS (
+    SELECT *, CASE WHEN delta > 0 THEN delta ELSE 0.0 END AS gain,
+              CASE WHEN delta < 0 THEN -delta ELSE 0.0 END AS loss
+    FROM deltas
+), framed AS (
+    SELECT *,
+        avg("last") OVER (PARTITION BY symbol ORDER BY sec RANGE BETWEEN 30 PRECEDING AND CURRENT ROW) AS ma30s,
+        avg("last") OVER (PARTITION BY symbol ORDER BY sec RANGE BETWEEN 60 PRECEDING AND CURRENT ROW) AS ma1m,
+        avg("last") OVER (PARTITION BY symbol ORDER BY sec RANGE BETWEEN 120 PRECEDING AND CURRENT ROW) AS ma3m,
+        avg(gain) OVER (PARTITION BY symbol ORDER BY sec RANGE BETWEEN 60 PRECEDING AND CURRENT ROW) AS ag,
+        avg(loss) OVER (PARTITION BY symbol ORDER BY sec RANGE BETWEEN 60 PRECEDING AND CURRENT ROW) AS al
+    FROM split
+)
+SELECT seq, symbol, bid, bid_qty, ask, ask_qty, "last", volume, vwap, low, high, change, change_pct,
+       "timestamp", ma30s, ma1m, ma3m,
+       CASE WHEN al = 0 THEN 100.0 ELSE 100.0 - 100.0 / (1.0 + ag / al) END AS rsi1m
+FROM framed
