@@ -101,3 +101,82 @@ __all__ = [
     "tick_indicators", "tick_price_delta", "tick_gain_loss", "tick_moving_averages", "tick_rsi",
     "symbol_current_zone",
 ]
+
+
+def indicator_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each indicator row as one JSON object, NULL fields kept, ISO UTC times."""
+    use_utc(spark)
+    from tickdeck.functions.text import json_line
+    rows = indicator_rows(read_ticks(spark, tables_dir))
+    return rows.select("seq", json_line(*INDICATOR_ROW).alias("line"))
+
+
+PUBLISH_KEYS = INDICATOR_ROW[1:]
+
+
+def publish_rows(rows: DataFrame, batch: str = "batch_id") -> DataFrame:
+    """Per (batch, symbol), the newest indicator row as the JSON the store receives.
+
+    Times are written 'yyyy-MM-dd HH:mm:ss' (fraction cut); NULLs stay null.
+    A batch without rows publishes nothing.
+    """
+    from tickdeck.functions.text import json_line
+    newest = latest_by(rows, [batch, "symbol"], ["timestamp", "seq"])
+    return newest.select(batch, "symbol", "seq",
+                         json_line(*PUBLISH_KEYS, timestamp_format="yyyy-MM-dd HH:mm:ss").alias("payload"))
+
+
+def indicator_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each arrival batch posts to the latest-value store, per symbol."""
+    use_utc(spark)
+    rows = indicators(clean_ticks(read_ticks(spark, tables_dir)))
+    return publish_rows(rows.select("batch_id", *INDICATOR_ROW))
+
+
+# Look-back steps, in seconds, when searching the tick before a backfill range.
+ANCHOR_SEARCH_STEPS = (3600, 86_400, 7 * 86_400, 31 * 86_400, 366 * 86_400)
+
+
+def backfill_rows(ticks: DataFrame, start, end, lookback_seconds: int = 120, **options) -> DataFrame:
+    """Indicator rows with ``start <= timestamp < end``, equal to a full run.
+
+    Reads the range plus ``lookback_seconds`` of history (filters reach the
+    Parquet scan), and for each symbol the last clean tick before that, which
+    is searched in widening steps so only the needed history is read.
+    """
+    start_ts, end_ts = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    lower = F.timestamp_seconds(F.unix_seconds(start_ts) - lookback_seconds)
+    window = clean_ticks(ticks.where((F.col("timestamp") >= lower) & (F.col("timestamp") < end_ts)))
+    needed = window.select("symbol").distinct()
+    found = None
+    missing = needed
+    for step in ANCHOR_SEARCH_STEPS:
+        older = ticks.where((F.col("timestamp") < lower)
+                            & (F.col("timestamp") >= lower - F.expr(f"INTERVAL {step} SECONDS")))
+        cand = latest_by(clean_ticks(older.join(missing, "symbol", "left_semi")), "symbol", ["timestamp", "seq"])
+        found = cand if found is None else found.unionByName(cand)
+        missing = needed.join(found.select("symbol"), "symbol", "left_anti")
+        if missing.limit(1).count() == 0:
+            break
+    else:
+        rest = clean_ticks(ticks.where(F.col("timestamp") < lower - F.expr(f"INTERVAL {ANCHOR_SEARCH_STEPS[-1]} SECONDS"))
+                           .join(missing, "symbol", "left_semi"))
+        found = found.unionByName(latest_by(rest, "symbol", ["timestamp", "seq"]))
+    rows = indicators(window.unionByName(found), **options)
+    return rows.where(F.col("timestamp") >= start_ts).select(*INDICATOR_ROW)
+
+
+def indicator_range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Indicator rows for one time range, computed from the range and its look-back.
+
+    Without explicit bounds the middle third of the stored span, in whole
+    minutes, is recomputed.
+    """
+    use_utc(spark)
+    ticks = read_ticks(spark, tables_dir)
+    if start is None or end is None:
+        lo, hi = ticks.agg(F.min("timestamp"), F.max("timestamp")).first()
+        third = (hi - lo) / 3
+        start = (lo + third).replace(second=0, microsecond=0)
+        end = (lo + 2 * third).replace(second=0, microsecond=0)
+    return backfill_rows(ticks, start, end)
