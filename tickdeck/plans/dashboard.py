@@ -18,6 +18,7 @@ from tickdeck.functions.numeric import clamp_rsi, is_finite, pct_change
 from tickdeck.operators.bars import bar_averages, bar_emas, close_bars
 from tickdeck.operators.clean import clean_ticks
 from tickdeck.operators.indicators import tick_indicators as indicators
+from tickdeck.plans.reference_sql import HISTORY_CTE, LABELS_CTE, SERIES_CTE
 from tickdeck.session import new_work_dir, use_utc
 from tickdeck.sources.tables import read_ticks
 
@@ -227,3 +228,66 @@ def panel_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.concat(F.lit("STATE: "), F.col("rsi_zone")).alias("zone_text"),
         F.concat(F.lit("TIMESTAMP: "), text.utc_header("timestamp")).alias("time_text"),
     )
+
+
+# Reference SQL (DuckDB, over a ``ticks`` view) for the jobs above.
+MINUTE_CLOSE_BARS_SQL = f"""WITH {SERIES_CTE}
+SELECT symbol, bar_start, seq, "timestamp", "last" FROM closes WHERE rn = 1"""
+BAR_MOVING_AVERAGES_SQL = f"""WITH {SERIES_CTE}
+SELECT symbol, "timestamp" AS bar_start, "last", ma5, ma10, ma30 FROM series"""
+BAR_EMA_SQL = f"""WITH {SERIES_CTE}
+SELECT symbol, "timestamp" AS bar_start, "last", ema5, ema10, ema30 FROM series"""
+DASHBOARD_TIMESERIES_SQL = f"""WITH {SERIES_CTE}
+SELECT symbol, seq, "timestamp", "last", ma5, ma10, ma30, ema5, ema10, ema30, rsi FROM series"""
+EMA_GAP_SQL = f"""WITH {SERIES_CTE}
+SELECT symbol, "timestamp", "last" - ema5 AS gap5, "last" - ema5 >= 0 AS up5,
+       "last" - ema10 AS gap10, "last" - ema10 >= 0 AS up10, "last" - ema30 AS gap30, "last" - ema30 >= 0 AS up30
+FROM series"""
+DASHBOARD_PANEL_SQL = f"""WITH {LABELS_CTE}
+SELECT symbol, "timestamp", "last",
+       "last" - lag("last") OVER w AS delta,
+       CASE WHEN lag("last") OVER w <> 0 THEN ("last" - lag("last") OVER w) / lag("last") OVER w * 100 END AS delta_pct,
+       coalesce("last" >= lag("last") OVER w, true) AS is_up,
+       row_number() OVER w AS updates,
+       "last" - ema5 AS gap5, "last" - ema10 AS gap10, "last" - ema30 AS gap30,
+       greatest(0.0, least(100.0, coalesce(CASE WHEN isfinite(rsi) THEN rsi END, 0.0))) AS rsi_gauge,
+       CASE WHEN rsi IS NULL OR NOT isfinite(rsi) THEN 'NO DATA' WHEN rsi >= 70 THEN 'OVERBOUGHT'
+            WHEN rsi <= 30 THEN 'OVERSOLD' ELSE 'NEUTRAL' END AS rsi_zone,
+       trend, signal
+FROM labelled WINDOW w AS (PARTITION BY symbol ORDER BY "timestamp")"""
+TREND_LABEL_SQL = f"""WITH {LABELS_CTE}
+SELECT symbol, "timestamp", trend,
+       CASE trend WHEN '--' THEN 'Waiting for valid MA/EMA values'
+                  WHEN 'BULLISH STACK' THEN 'Last > MA5 > MA10 and EMA5 > EMA10'
+                  WHEN 'BEARISH STACK' THEN 'Last < MA5 < MA10 and EMA5 < EMA10'
+                  ELSE 'Indicators are crossing or diverging' END AS reason,
+       CASE trend WHEN 'BULLISH STACK' THEN true WHEN 'BEARISH STACK' THEN false END AS up
+FROM labelled"""
+SIGNAL_LABEL_SQL = f"""WITH {LABELS_CTE}
+SELECT symbol, "timestamp", signal,
+       CASE signal WHEN '--' THEN 'Signal unavailable (insufficient data)'
+                   WHEN 'BUY BIAS' THEN 'Price above trend while RSI is low'
+                   WHEN 'SELL BIAS' THEN 'Price below trend while RSI is high'
+                   ELSE 'No strong directional confluence' END AS reason,
+       CASE signal WHEN 'BUY BIAS' THEN 'up' WHEN 'SELL BIAS' THEN 'down' END AS dir
+FROM labelled"""
+LABEL_TALLY_SQL = f"""WITH {LABELS_CTE}
+SELECT symbol, count(*) AS bars,
+       count(*) FILTER (WHERE trend = 'BULLISH STACK') AS bullish,
+       count(*) FILTER (WHERE trend = 'BEARISH STACK') AS bearish,
+       count(*) FILTER (WHERE trend = 'MIXED') AS mixed,
+       count(*) FILTER (WHERE signal = 'BUY BIAS') AS buy,
+       count(*) FILTER (WHERE signal = 'SELL BIAS') AS sell,
+       count(*) FILTER (WHERE signal = 'HOLD') AS hold
+FROM labelled GROUP BY symbol"""
+RECENT_HISTORY_SQL = f"""WITH {HISTORY_CTE}
+SELECT symbol, idx, "timestamp", "last", ma5, ma10, ma30 FROM kept_history"""
+HISTORY_EXTENT_SQL = f"WITH {HISTORY_CTE} SELECT symbol, lo, hi FROM extents"
+HISTORY_SCALED_SQL = f"""WITH {HISTORY_CTE}
+SELECT h.symbol, h.idx,
+       h.idx / greatest(count(*) OVER (PARTITION BY h.symbol) - 1, 1)::DOUBLE AS x,
+       CASE WHEN isfinite(h."last") THEN (h."last" - e.lo) / CASE WHEN e.hi = e.lo THEN 1.0 ELSE e.hi - e.lo END END AS last_scaled,
+       CASE WHEN isfinite(h.ma5) THEN (h.ma5 - e.lo) / CASE WHEN e.hi = e.lo THEN 1.0 ELSE e.hi - e.lo END END AS ma5_scaled,
+       CASE WHEN isfinite(h.ma10) THEN (h.ma10 - e.lo) / CASE WHEN e.hi = e.lo THEN 1.0 ELSE e.hi - e.lo END END AS ma10_scaled,
+       CASE WHEN isfinite(h.ma30) THEN (h.ma30 - e.lo) / CASE WHEN e.hi = e.lo THEN 1.0 ELSE e.hi - e.lo END END AS ma30_scaled
+FROM kept_history h JOIN extents e ON h.symbol = e.symbol"""

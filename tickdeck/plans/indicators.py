@@ -7,8 +7,6 @@ time bucket (``tickdeck.operators.indicators``).
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,22 @@ from tickdeck.schema import INDICATOR_ROW, TICK_DOUBLES
 from tickdeck.session import new_work_dir, use_utc
 from tickdeck.sources.tables import read_ticks
 
-# DuckDB SQL stating the indicator rows over the ``ticks`` view.
-TICK_INDICATORS_SQL = (Path(__file__).with_name("tick_indicators.sql")).read_text()
+from tickdeck.plans.reference_sql import INDICATORS_CTE
+
+_ROW = "seq, symbol, bid, bid_qty, ask, ask_qty, \"last\", volume, vwap, low, high, change, change_pct, \"timestamp\""
+
+# Reference SQL (DuckDB, over a ``ticks`` view) for the jobs below.
+TICK_INDICATORS_SQL = f"WITH {INDICATORS_CTE} SELECT {_ROW}, ma30s, ma1m, ma3m, rsi1m FROM ind"
+TICK_PRICE_DELTA_SQL = f'WITH {INDICATORS_CTE} SELECT seq, symbol, "timestamp", "last", delta_last FROM ind'
+TICK_GAIN_LOSS_SQL = f"WITH {INDICATORS_CTE} SELECT seq, delta_last, gain, loss FROM ind"
+TICK_MOVING_AVERAGES_SQL = f'WITH {INDICATORS_CTE} SELECT seq, symbol, "timestamp", ma30s, ma1m, ma3m FROM ind'
+TICK_RSI_SQL = f'WITH {INDICATORS_CTE} SELECT seq, symbol, "timestamp", avg_gain_1m, avg_loss_1m, rsi1m FROM ind'
+SYMBOL_CURRENT_ZONE_SQL = f"""WITH {INDICATORS_CTE}
+SELECT symbol, seq, "timestamp", "last", ma30s, ma1m, ma3m, rsi1m,
+       CASE WHEN rsi1m IS NULL OR NOT isfinite(rsi1m) THEN 'NO DATA' WHEN rsi1m >= 70 THEN 'OVERBOUGHT'
+            WHEN rsi1m <= 30 THEN 'OVERSOLD' ELSE 'NEUTRAL' END AS rsi_zone
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, seq DESC) AS r FROM ind)
+WHERE r = 1"""
 
 INDICATOR_DATE = "event_date"
 
@@ -133,35 +145,29 @@ def indicator_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_rows(rows.select("batch_id", *INDICATOR_ROW))
 
 
-# Look-back steps, in seconds, when searching the tick before a backfill range.
-ANCHOR_SEARCH_STEPS = (3600, 86_400, 7 * 86_400, 31 * 86_400, 366 * 86_400)
+# History searched first for the tick before a backfill range.
+ANCHOR_SEARCH_SECONDS = 86_400
 
 
 def backfill_rows(ticks: DataFrame, start, end, lookback_seconds: int = 120, **options) -> DataFrame:
     """Indicator rows with ``start <= timestamp < end``, equal to a full run.
 
-    Reads the range plus ``lookback_seconds`` of history (filters reach the
-    Parquet scan), and for each symbol the last clean tick before that, which
-    is searched in widening steps so only the needed history is read.
+    Reads the range plus ``lookback_seconds`` of history (the time filters
+    reach the Parquet scan), and for each symbol the last clean tick before
+    that: first within ``ANCHOR_SEARCH_SECONDS``, and only for symbols still
+    without one, in the older history.
     """
     start_ts, end_ts = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     lower = F.timestamp_seconds(F.unix_seconds(start_ts) - lookback_seconds)
+    search_from = lower - F.expr(f"INTERVAL {ANCHOR_SEARCH_SECONDS} SECONDS")
     window = clean_ticks(ticks.where((F.col("timestamp") >= lower) & (F.col("timestamp") < end_ts)))
-    needed = window.select("symbol").distinct()
-    found = None
-    missing = needed
-    for step in ANCHOR_SEARCH_STEPS:
-        older = ticks.where((F.col("timestamp") < lower)
-                            & (F.col("timestamp") >= lower - F.expr(f"INTERVAL {step} SECONDS")))
-        cand = latest_by(clean_ticks(older.join(missing, "symbol", "left_semi")), "symbol", ["timestamp", "seq"])
-        found = cand if found is None else found.unionByName(cand)
-        missing = needed.join(found.select("symbol"), "symbol", "left_anti")
-        if missing.limit(1).count() == 0:
-            break
-    else:
-        rest = clean_ticks(ticks.where(F.col("timestamp") < lower - F.expr(f"INTERVAL {ANCHOR_SEARCH_STEPS[-1]} SECONDS"))
-                           .join(missing, "symbol", "left_semi"))
-        found = found.unionByName(latest_by(rest, "symbol", ["timestamp", "seq"]))
+    newest = ["timestamp", "seq"]
+    recent = ticks.where((F.col("timestamp") >= search_from) & (F.col("timestamp") < lower))
+    found = latest_by(clean_ticks(recent), "symbol", newest)
+    missing = window.select("symbol").distinct().join(found.select("symbol"), "symbol", "left_anti")
+    if missing.limit(1).count() > 0:
+        older = ticks.where(F.col("timestamp") < search_from).join(missing, "symbol", "left_semi")
+        found = found.unionByName(latest_by(clean_ticks(older), "symbol", newest))
     rows = indicators(window.unionByName(found), **options)
     return rows.where(F.col("timestamp") >= start_ts).select(*INDICATOR_ROW)
 

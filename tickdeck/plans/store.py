@@ -10,6 +10,7 @@ from tickdeck.functions.labels import rsi_zone as zone
 from tickdeck.functions.numeric import clamp_rsi
 from tickdeck.operators.store import VersionedTable, merge_latest
 from tickdeck.plans.indicators import indicator_rows
+from tickdeck.plans.reference_sql import INDICATORS_CTE
 from tickdeck.schema import INDICATOR_COLUMNS, TICK_DOUBLES
 from tickdeck.session import new_work_dir, use_utc
 from tickdeck.sources.tables import read_quote_store, read_ticks
@@ -60,3 +61,39 @@ def quote_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     store.write(base, 0)
     store.write(merged_store(store.read(0), read_ticks(spark, tables_dir)), 1)
     return store.read().select(*MERGED_COLUMNS)
+
+
+_AMOUNT = ("CASE WHEN {c} IS NULL OR NOT isfinite({c}) THEN NULL "
+           "ELSE CASE WHEN {c} < 0 AND round(CAST({c} AS DECIMAL(38,10)), 2) = 0 THEN '-' ELSE '' END "
+           "|| format('{{:,.2f}}', round(CAST({c} AS DECIMAL(38,10)), 2)) END")
+
+
+def _amount_sql(c: str) -> str:
+    return _AMOUNT.format(c=c)
+
+
+# Reference SQL (DuckDB, over views named like the stored tables) for the jobs above.
+RSI_GAUGE_SQL = """SELECT symbol, rsi1m,
+       greatest(0.0, least(100.0, coalesce(CASE WHEN isfinite(rsi1m) THEN rsi1m END, 0.0))) AS gauge
+FROM quote_store"""
+RSI_ZONE_SQL = """SELECT symbol, rsi1m,
+       CASE WHEN rsi1m IS NULL OR NOT isfinite(rsi1m) THEN 'NO DATA' WHEN rsi1m >= 70 THEN 'OVERBOUGHT'
+            WHEN rsi1m <= 30 THEN 'OVERSOLD' ELSE 'NEUTRAL' END AS zone
+FROM quote_store"""
+AMOUNT_TEXT_SQL = f"""SELECT symbol,
+       '$' || coalesce({_amount_sql('"last"')}, '--') AS last_text,
+       coalesce(CASE WHEN change >= 0 THEN '+' ELSE '' END || {_amount_sql('change')}, '--') AS change_text,
+       coalesce({_amount_sql('change_pct')} || '%', '--') AS change_pct_text,
+       coalesce({_amount_sql('volume')}, '--') AS volume_text
+FROM quote_store"""
+QUOTE_STORE_MERGE_SQL = f"""WITH {INDICATORS_CTE}, candidates AS (
+    SELECT symbol, seq, bid, bid_qty, ask, ask_qty, "last", volume, vwap, low, high, change, change_pct,
+           "timestamp", ma30s, ma1m, ma3m, rsi1m, 'store' AS source, 0 AS pri FROM quote_store
+    UNION ALL
+    SELECT symbol, seq, bid, bid_qty, ask, ask_qty, "last", volume, vwap, low, high, change, change_pct,
+           "timestamp", ma30s, ma1m, ma3m, rsi1m, 'ticks' AS source, 1 AS pri FROM ind
+)
+SELECT symbol, seq, bid, bid_qty, ask, ask_qty, "last", volume, vwap, low, high, change, change_pct,
+       "timestamp", ma30s, ma1m, ma3m, rsi1m, source
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, seq DESC, pri DESC) AS r
+      FROM candidates) WHERE r = 1"""

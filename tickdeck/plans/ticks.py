@@ -96,3 +96,35 @@ def late_tick_drop(spark: SparkSession, tables_dir: str, delay_seconds: int = 12
 
 
 __all__ = ["Window"]
+
+
+_TICK = 'seq, symbol, bid, bid_qty, ask, ask_qty, "last", volume, vwap, low, high, change, change_pct, "timestamp"'
+
+# Reference SQL (DuckDB, over views named like the stored tables) for the jobs above.
+TICK_EPOCH_SECONDS_SQL = 'SELECT seq, "timestamp", floor(epoch_us("timestamp") / 1000000)::BIGINT AS epoch_seconds FROM ticks'
+TICK_VALIDATION_SQL = """SELECT seq, received_at,
+       CASE WHEN "last" IS NOT NULL AND isfinite("last") THEN 'LIVE' ELSE 'INVALID PAYLOAD' END AS health
+FROM ticks"""
+LATEST_TICK_PER_SYMBOL_SQL = f"""SELECT {_TICK} FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC, seq DESC) AS r
+    FROM ticks WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL) WHERE r = 1"""
+BATCH_LAST_TICK_SQL = f"""SELECT {_TICK}, received_at, batch_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY received_at DESC, seq DESC) AS r FROM ticks)
+WHERE r = 1"""
+SUBSCRIBED_TICKS_SQL = f"""SELECT {_TICK}, received_at, batch_id FROM ticks
+WHERE symbol IN (SELECT symbol FROM pairs WHERE subscribed)"""
+TIMESTAMP_TEXT_SECONDS_SQL = """SELECT seq, strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS timestamp_text,
+       strftime(received_at, '%Y-%m-%d %H:%M:%S') AS received_at_text FROM ticks"""
+TIMESTAMP_TEXT_FULL_SQL = """SELECT run_id, value, batch_id,
+       rtrim(rtrim(strftime("timestamp", '%Y-%m-%d %H:%M:%S.%f'), '0'), '.') AS timestamp_text FROM rate_rows"""
+UTC_HEADER_TEXT_SQL = """SELECT seq, coalesce(strftime("timestamp", '%a, %d %b %Y %H:%M:%S') || ' GMT', '--') AS header
+FROM ticks"""
+LATE_TICK_DROP_SQL = """WITH per_batch AS (
+    SELECT batch_id, max("timestamp") AS mx FROM ticks GROUP BY batch_id
+), marks AS (
+    SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 120 SECONDS AS watermark
+    FROM per_batch
+)
+SELECT t.seq, t.batch_id, t."timestamp", t.received_at, m.watermark
+FROM ticks t JOIN marks m ON t.batch_id = m.batch_id WHERE t."timestamp" <= m.watermark"""
