@@ -49,3 +49,15 @@ def on_time_rows(rows: DataFrame, delay_seconds: int = 120, batch: str = "batch_
     marks = batch_watermarks(rows, delay_seconds, batch, ts)
     joined = rows.join(marks, batch)
     return joined.where(F.col("watermark").isNull() | (F.col(ts) > F.col("watermark"))).drop("watermark")
+
+
+def first_on_time_deliveries(ticks: DataFrame, delay_seconds: int = 120) -> DataFrame:
+    """What the live stream keeps, computed on a stored table.
+
+    Rows with symbol and time, not behind their arrival batch's watermark,
+    and only the first arrival of each ``seq`` (by batch, then arrival time).
+    """
+    kept = on_time_rows(ticks.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()),
+                        delay_seconds)
+    first = Window.partitionBy("seq").orderBy("batch_id", "received_at")
+    return kept.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")

@@ -1,0 +1,71 @@
+"""Which streamed ticks a two-minute event-time watermark keeps.
+
+The watermark of arrival batch ``b`` is the greatest event time seen in all
+earlier arrival batches minus the delay (none before any); rows at or before
+it are late. A micro-batch may hold several arrival batches, so the rule is
+applied per ``batch_id`` inside it, seeded with the greatest event time
+carried from earlier micro-batches. The result does not depend on how many
+arrival batches a trigger reads.
+
+Times are carried as epoch microseconds.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickdeck.operators.clean import with_epoch_seconds
+from tickdeck.functions.numeric import finite_or_null
+
+DELAY_SECONDS = 120
+
+
+def _lit_micros(value):
+    return F.lit(value).cast("long") if value is not None else F.lit(None).cast("long")
+
+
+def batch_watermarks(batch: DataFrame, carried_max_us: int | None, delay_seconds: int = DELAY_SECONDS,
+                     batch_col: str = "batch_id", ts: str = "timestamp") -> DataFrame:
+    """One row per arrival batch in the micro-batch: ``batch_col``, ``_wm_us``."""
+    per_batch = batch.groupBy(batch_col).agg(F.max(F.unix_micros(ts)).alias("_mx"))
+    earlier = Window.orderBy(batch_col).rowsBetween(Window.unboundedPreceding, -1)
+    seen = F.greatest(F.max("_mx").over(earlier), _lit_micros(carried_max_us))
+    return per_batch.select(batch_col, (seen - F.lit(delay_seconds * 1_000_000)).alias("_wm_us"))
+
+
+def seen_max(batch: DataFrame, carried_max_us: int | None, ts: str = "timestamp") -> int | None:
+    """Greatest event time (micros) seen so far, including this micro-batch."""
+    mx = batch.agg(F.max(F.unix_micros(ts))).first()[0]
+    values = [v for v in (mx, carried_max_us) if v is not None]
+    return max(values) if values else None
+
+
+def on_time(batch: DataFrame, carried_max_us: int | None, delay_seconds: int = DELAY_SECONDS,
+            batch_col: str = "batch_id", ts: str = "timestamp") -> DataFrame:
+    """Rows not behind their arrival batch's watermark (NULL times are dropped).
+
+    The per-batch table has one row per arrival batch of this trigger, a
+    number bounded by the source's files-per-trigger limit, so it is broadcast.
+    """
+    marks = F.broadcast(batch_watermarks(batch, carried_max_us, delay_seconds, batch_col, ts))
+    joined = batch.join(marks, batch_col)
+    keep = F.col(ts).isNotNull() & (F.col("_wm_us").isNull() | (F.unix_micros(ts) > F.col("_wm_us")))
+    return joined.where(keep).drop("_wm_us")
+
+
+def kept_ticks(batch: DataFrame, carried_max_us: int | None, known_seqs: DataFrame | None = None,
+               delay_seconds: int = DELAY_SECONDS) -> DataFrame:
+    """Clean, on-time, first deliveries: what the live jobs compute on.
+
+    Drops late rows, rows without symbol or time, and every copy of a ``seq``
+    after its first arrival (within this trigger by arrival order, and against
+    ``known_seqs`` still held in state). ``last`` is read through the NaN rule
+    and ``sec`` added.
+    """
+    rows = on_time(batch.where(F.col("symbol").isNotNull()), carried_max_us, delay_seconds)
+    first = Window.partitionBy("seq").orderBy("batch_id", "received_at")
+    rows = rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+    if known_seqs is not None:
+        rows = rows.join(known_seqs, "seq", "left_anti")
+    return with_epoch_seconds(rows.withColumn("last", finite_or_null("last")))
