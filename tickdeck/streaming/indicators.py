@@ -49,8 +49,13 @@ class LiveIndicators:
             return None, None
         return prev["max_us"], self.state.read(prev["epoch"]).select(*STATE_COLUMNS)
 
-    def _advance(self, held: DataFrame, final_until_us: int | None, epoch: int, carried_max_us) -> DataFrame:
+    def _advance(self, held: DataFrame, final_until_us: int | None, epoch: int, carried_max_us) -> None:
         """Write the rows final at ``final_until_us``, store the rest, commit ``epoch``."""
+        self._write_ticks(held, final_until_us, epoch)
+        self.log.commit(epoch, carried_max_us)
+
+    def _write_ticks(self, held: DataFrame, final_until_us: int | None, epoch: int) -> None:
+        """Write the final rows and the new state of ``epoch`` (not yet committed)."""
         if final_until_us is None:
             is_final = F.lit(False)
         else:
@@ -67,7 +72,6 @@ class LiveIndicators:
             anchors = latest_by(done.where(F.col("emitted") & (F.col("sec") < cut)), "symbol", ["timestamp", "seq"])
             done = recent.unionByName(anchors)
         self.state.write(done.select(*STATE_COLUMNS), epoch)
-        self.log.commit(epoch, carried_max_us)
         marked.unpersist()
 
     def process(self, batch: DataFrame, epoch: int) -> None:
