@@ -62,6 +62,16 @@ class VersionedTable:
             raise
         return None if row is None else row[0]
 
+    def latest_version_before(self, version: int) -> int | None:
+        """Greatest committed version below ``version`` (for retried writers)."""
+        try:
+            log = self.spark.read.parquet(self._log())
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err).lower():
+                return None
+            raise
+        return log.where(F.col("version") < int(version)).agg(F.max("version")).first()[0]
+
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given version, or the newest committed one; None when empty."""
         v = self.latest_version() if version is None else version

@@ -92,6 +92,10 @@ class LiveIndicators:
         carried_max, held = self._previous(last["epoch"] + 1)
         self._advance(held, 2**62, last["epoch"] + 1, carried_max)
 
+    def out_schema(self):
+        """Schema of the output folders (indicator rows and their epoch)."""
+        return self.out.read_committed(self.log).schema
+
     def results(self) -> DataFrame | None:
         rows = self.out.read_committed(self.log)
         return None if rows is None else rows.select(*INDICATOR_ROW)
