@@ -7,7 +7,7 @@ Symbols are matched exactly: case and spaces make different symbols.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickdeck.functions.numeric import finite_or_null
@@ -21,15 +21,12 @@ def with_epoch_seconds(df: DataFrame, ts: str = "timestamp", out: str = "sec") -
 def first_delivery(df: DataFrame, key: str = "seq", arrival: str = "received_at") -> DataFrame:
     """One row per ``key``: the earliest-received delivery.
 
-    A sort-based aggregate on ``key``. Redeliveries are rare, so the shuffle is
-    spread evenly by the sequence number, never by symbol.
+    One shuffle on ``key`` and a sort within it; redeliveries are rare, so a
+    map-side partial aggregate would not shrink anything. The shuffle is spread
+    evenly by the sequence number, never by symbol.
     """
-    cols = df.columns
-    return (
-        df.groupBy(key)
-        .agg(F.min_by(F.struct(*cols), F.struct(F.col(arrival), F.col(key))).alias("_row"))
-        .select("_row.*")
-    )
+    first = Window.partitionBy(key).orderBy(F.col(arrival))
+    return df.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
 
 
 def clean_ticks(ticks: DataFrame, symbol: str = "symbol", ts: str = "timestamp",

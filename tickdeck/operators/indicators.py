@@ -41,7 +41,7 @@ def price_delta(clean: DataFrame, key: str = "symbol", ts: str = "timestamp", se
                 price: str = "last", sec: str = "sec",
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``delta_last``: change from the symbol's previous tick, however old."""
-    rows = with_lookback(clean, key, sec, [ts, seq], bucket_seconds, halo=0)
+    rows = with_lookback(clean, key, sec, ts, seq, [price], bucket_seconds, halo=0)
     ordered, _ = _windows(key, sec, ts, seq)
     out = rows.withColumn("delta_last", F.col(price) - F.lag(price).over(ordered))
     return own_rows(out)
@@ -58,7 +58,7 @@ def tick_indicators(clean: DataFrame, key: str = "symbol", ts: str = "timestamp"
     """
     frames = dict(MOVING_AVERAGE_FRAMES if frames is None else frames)
     halo = max([rsi_seconds, *frames.values()])
-    rows = with_lookback(clean, key, sec, [ts, seq], bucket_seconds, halo=halo)
+    rows = with_lookback(clean, key, sec, ts, seq, [price], bucket_seconds, halo=halo)
     ordered, trailing = _windows(key, sec, ts, seq)
     delta = F.col(price) - F.lag(price).over(ordered)
     gain, loss = gain_loss("delta_last")

@@ -17,6 +17,8 @@ the copies and anchors are marked by ``_role`` and dropped after the windows.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,37 +26,75 @@ OWN, HALO, ANCHOR = 0, 1, 2
 
 DEFAULT_BUCKET_SECONDS = 3600
 
+_SEQ_SHIFT = Decimal(2 ** 63)
+_KEY_BASE = Decimal(10 ** 20)
+
+
+def _dec(value: Decimal):
+    return F.lit(value).cast("decimal(38,0)")
+
+
+def order_key(ts: str, seq: str):
+    """(timestamp, seq) as one ``decimal(38,0)`` that sorts the same way.
+
+    Lets "row with the greatest (timestamp, seq)" run as ``max_by`` with a
+    primitive ordering, which Spark aggregates in a hash table map-side
+    instead of sorting every row.
+    """
+    micros = F.unix_micros(F.col(ts)).cast("decimal(38,0)")
+    return (micros * _dec(_KEY_BASE) + F.col(seq).cast("decimal(38,0)") + _dec(_SEQ_SHIFT)).cast("decimal(38,0)")
+
+
+def key_timestamp(key):
+    """The timestamp encoded in an ``order_key``."""
+    return F.timestamp_micros(F.floor(key / _dec(_KEY_BASE)).cast("long"))
+
+
+def key_seq(key):
+    """The sequence number encoded in an ``order_key``."""
+    micros = F.floor(key / _dec(_KEY_BASE)).cast("decimal(38,0)")
+    return (key - micros * _dec(_KEY_BASE) - _dec(_SEQ_SHIFT)).cast("long")
+
 
-def with_lookback(df: DataFrame, key: str, sec: str, order: list[str],
+def with_lookback(df: DataFrame, key: str, sec: str, ts: str, seq: str, carry: list[str],
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS, halo: int = 0) -> DataFrame:
     """Rows of ``df`` plus halo copies and anchors, with ``_bucket`` and ``_role``.
 
-    ``order`` orders rows within a symbol (e.g. ``["timestamp", "seq"]``) and
-    must agree with ``sec``. ``halo`` is the longest trailing frame in seconds.
+    Rows of a symbol are ordered by ``(ts, seq)``, which must agree with
+    ``sec`` (whole seconds of ``ts``). ``halo`` is the longest trailing frame
+    in seconds. Anchor rows carry the key, order and ``carry`` columns (what
+    later ``lag`` calls read); their other columns are NULL.
     """
     if bucket_seconds < halo or bucket_seconds <= 0:
         raise ValueError("bucket_seconds must be positive and at least the halo")
-    cols = df.columns
     bucket = F.floor(F.col(sec) / F.lit(bucket_seconds))
     t = df.withColumn("_bucket", bucket)
     halo_start = (F.col("_bucket") + 1) * F.lit(bucket_seconds) - F.lit(halo)
     before_halo = F.col(sec) < halo_start
-    row = F.struct(*[F.col(c) for c in cols])
-    rank = F.struct(*[F.col(c) for c in order])
+    k = order_key(ts, seq)
+    pre_k = F.when(before_halo, k)
 
     per_bucket = t.groupBy(key, "_bucket").agg(
-        F.max_by(row, rank).alias("_last"),
-        F.max_by(F.when(before_halo, row), F.when(before_halo, rank)).alias("_pre"),
+        F.max(k).alias("_lk"),
+        *[F.max_by(F.col(c), k).alias(f"_l_{c}") for c in carry],
+        F.max(pre_k).alias("_pk"),
+        *[F.max_by(F.col(c), pre_k).alias(f"_p_{c}") for c in carry],
     )
     w = Window.partitionBy(key).orderBy("_bucket")
+    last_row = F.struct(F.col("_lk").alias("k"), *[F.col(f"_l_{c}").alias(c) for c in carry])
+    pre_row = F.when(F.col("_pk").isNotNull(),
+                     F.struct(F.col("_pk").alias("k"), *[F.col(f"_p_{c}").alias(c) for c in carry]))
     anchor = F.when(
         F.lag("_bucket").over(w) == F.col("_bucket") - 1,
-        F.coalesce(F.lag("_pre").over(w), F.lag("_last", 2).over(w)),
-    ).otherwise(F.lag("_last").over(w))
+        F.coalesce(F.lag(pre_row).over(w), F.lag(last_row, 2).over(w)),
+    ).otherwise(F.lag(last_row).over(w))
     anchors = (
-        per_bucket.select("_bucket", anchor.alias("_a"))
+        per_bucket.select(key, "_bucket", anchor.alias("_a"))
         .where(F.col("_a").isNotNull())
-        .select("_a.*", "_bucket", F.lit(ANCHOR).alias("_role"))
+        .select(key, "_bucket",
+                key_timestamp(F.col("_a.k")).alias(ts), key_seq(F.col("_a.k")).alias(seq),
+                *[F.col(f"_a.{c}").alias(c) for c in carry], F.lit(ANCHOR).alias("_role"))
+        .withColumn(sec, F.unix_seconds(F.col(ts)))
     )
 
     if halo > 0:
@@ -67,7 +107,7 @@ def with_lookback(df: DataFrame, key: str, sec: str, order: list[str],
         )
     else:
         rows = t.withColumn("_role", F.lit(OWN))
-    return rows.unionByName(anchors)
+    return rows.unionByName(anchors, allowMissingColumns=True)
 
 
 def own_rows(df: DataFrame) -> DataFrame:

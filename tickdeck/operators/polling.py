@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickdeck.functions.numeric import pct_change
-from tickdeck.operators.ordered import DEFAULT_BUCKET_SECONDS
+from tickdeck.operators.ordered import DEFAULT_BUCKET_SECONDS, key_seq, key_timestamp, order_key
 
 POLL_STEP_MICROS = 2_000_000
 _NEXT = 3
@@ -32,12 +32,11 @@ _NEXT = 3
 def _with_next_time(clean: DataFrame, key: str, ts: str, seq: str, bucket_seconds: int) -> DataFrame:
     """Add ``_next_us``: epoch micros of the symbol's next tick (NULL for its last)."""
     t = clean.withColumn("_bucket", F.floor(F.col("sec") / F.lit(bucket_seconds))).withColumn("_role", F.lit(0))
-    rank = F.struct(F.col(ts), F.col(seq))
-    firsts = t.groupBy(key, "_bucket").agg(F.min_by(F.struct(F.col(ts), F.col(seq)), rank).alias("_first"))
+    firsts = t.groupBy(key, "_bucket").agg(F.min(order_key(ts, seq)).alias("_first"))
     w = Window.partitionBy(key).orderBy("_bucket")
     anchors = (firsts.select(key, "_bucket", F.lead("_first").over(w).alias("_n"))
                .where(F.col("_n").isNotNull())
-               .select(key, "_bucket", F.col(f"_n.{ts}").alias(ts), F.col(f"_n.{seq}").alias(seq),
+               .select(key, "_bucket", key_timestamp(F.col("_n")).alias(ts), key_seq(F.col("_n")).alias(seq),
                        F.lit(_NEXT).alias("_role")))
     rows = t.unionByName(anchors, allowMissingColumns=True)
     ordered = Window.partitionBy(key, "_bucket").orderBy(ts, seq)
@@ -69,7 +68,7 @@ def sampled_ticks(clean: DataFrame, step_micros: int = POLL_STEP_MICROS, key: st
 
     per_bucket = rows.groupBy(key, "_bucket").agg(
         F.sum("_vn").alias("_bn"),
-        F.max_by("_vp", F.when(F.col("_vp").isNotNull(), F.struct(F.col(ts), F.col(seq)))).alias("_bp"),
+        F.max_by("_vp", F.when(F.col("_vp").isNotNull(), order_key(ts, seq))).alias("_bp"),
     )
     earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(

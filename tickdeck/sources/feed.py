@@ -54,7 +54,20 @@ def is_ticker_frame(value: str = "value", channel: str = TICKER_CHANNEL) -> Colu
 
 def filter_channel(lines: DataFrame, channel: str = TICKER_CHANNEL, value: str = "value") -> DataFrame:
     """Keep the lines that are frames of ``channel``; other columns unchanged."""
-    return lines.where(is_ticker_frame(value, channel))
+    return spread(lines).where(is_ticker_frame(value, channel))
+
+
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread decoding over all cores when the scan gives fewer partitions.
+
+    Decoding JSON is CPU-bound. A large feed already scans as many file
+    splits, so this only redistributes small inputs (a few files) and never
+    reshuffles a large one.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
 
 
 def _data(value: str = "value") -> Column:
@@ -82,16 +95,23 @@ def tick_text(tick_v: str = "tick_v") -> Column:
     return F.to_json(F.col(tick_v))
 
 
-def _field(tick_v: Column, name: str) -> Column:
-    return F.try_variant_get(tick_v, f"$.{name}", "variant")
+_FIELDS_AS_VARIANTS = "struct<" + ", ".join(f"`{name}`: variant" for name in TICK_FIELDS) + ">"
+
+
+def _fields(tick_v: Column) -> Column:
+    """The 13 tick fields of an element as VARIANT values in one struct.
+
+    NULL when the element is not a JSON object; an absent field is NULL and a
+    JSON null is a VARIANT null. Unknown fields are never touched.
+    """
+    return F.try_variant_get(tick_v, "$", _FIELDS_AS_VARIANTS)
 
 
 def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _decode_double(tick_v: Column, name: str) -> Column:
-    v = _field(tick_v, name)
+def _decode_double(v: Column) -> Column:
     t = _type(v)
     text = F.try_variant_get(v, "$", "string")
     return (
@@ -100,19 +120,16 @@ def _decode_double(tick_v: Column, name: str) -> Column:
     )
 
 
-def _decode_symbol(tick_v: Column) -> Column:
-    v = _field(tick_v, "symbol")
+def _decode_symbol(v: Column) -> Column:
     return F.when(_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def _decode_timestamp(tick_v: Column) -> Column:
-    v = _field(tick_v, "timestamp")
+def _decode_timestamp(v: Column) -> Column:
     text = F.try_variant_get(v, "$", "string")
     return F.when((_type(v) == "STRING") & text.rlike(_ISO_8601), text.try_cast("timestamp"))
 
 
-def _present(tick_v: Column, name: str) -> Column:
-    v = _field(tick_v, name)
+def _present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
@@ -121,20 +138,21 @@ def decode_ticks(elements: DataFrame, tick_v: str = "tick_v") -> DataFrame:
 
     Keeps the other columns of ``elements`` (``line_id``, ``pos`` ...) first.
     """
-    v = F.col(tick_v)
-    is_object = F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
-    decoded = {"symbol": _decode_symbol(v)}
-    decoded.update({name: _decode_double(v, name) for name in TICK_DOUBLES})
-    decoded["timestamp"] = _decode_timestamp(v)
-    lost = [(_present(v, name) & decoded[name].isNull()) for name in TICK_FIELDS]
+    keep = [c for c in elements.columns if c != tick_v]
+    split = elements.select(*keep, _fields(F.col(tick_v)).alias("_f"))
+    field = {name: F.col(f"_f.`{name}`") for name in TICK_FIELDS}
+    decoded = {"symbol": _decode_symbol(field["symbol"])}
+    decoded.update({name: _decode_double(field[name]) for name in TICK_DOUBLES})
+    decoded["timestamp"] = _decode_timestamp(field["timestamp"])
+    lost = [(_present(field[name]) & decoded[name].isNull()) for name in TICK_FIELDS]
     any_lost = lost[0]
     for c in lost[1:]:
         any_lost = any_lost | c
+    is_object = F.col("_f").isNotNull()
     corrupt = ~is_object | F.coalesce(any_lost, F.lit(False))
-    keep = [c for c in elements.columns if c != tick_v]
-    return elements.select(
+    return split.select(
         *keep,
-        *[F.when(is_object, decoded[name]).alias(name) for name in TICK_FIELDS],
+        *[decoded[name].alias(name) for name in TICK_FIELDS],
         corrupt.alias("corrupt"),
     )
 
@@ -154,7 +172,7 @@ def ingest_frames(lines: DataFrame, value: str = "value") -> DataFrame:
     A line gives a row only when its first data element is a JSON object.
     """
     first = unwrap_frames(filter_channel(lines, value=value), first_only=True, value=value)
-    first = first.where(F.coalesce(_type(F.col("tick_v")).startswith("OBJECT"), F.lit(False)))
+    first = first.where(_fields(F.col("tick_v")).isNotNull())
     return decode_ticks(first).drop("pos")
 
 
@@ -164,7 +182,7 @@ def last_price_value(tick_v: str = "tick_v") -> Column:
     JSON numbers and plain decimal text count; null, absent, booleans,
     objects, arrays, blank text, NaN, infinities and overflow give NULL.
     """
-    v = _field(F.col(tick_v), "last")
+    v = F.try_variant_get(F.col(tick_v), "$.last", "variant")
     t = _type(v)
     number = F.when(t.rlike(_NUMBER_TYPE), F.try_variant_get(v, "$", "double"))
     text = F.when(t == "STRING", finite_from_text(F.try_variant_get(v, "$", "string")))
