@@ -149,3 +149,48 @@ def test_texts(spark):
     assert tuple(out[0]) == ("$70,962.30", "-649.90", "-0.91%", "1,081.65", "Mon, 13 Apr 2026 04:15:48 GMT",
                              "2026-04-13 04:15:48", "2026-04-13 04:15:48.566604")
     assert tuple(out[1])[:5] == ("$1.01", "+0.00", "--", "--", "--")
+
+
+def _brute_bars(pdf):
+    out = []
+    for _, g in pdf.sort_values("bar_start").groupby("symbol"):
+        closes = list(g["last"])
+        emas = {n: [] for n in (5, 10, 30)}
+        for n in emas:
+            e = None
+            for x in closes:
+                e = x if e is None else e + (2.0 / (n + 1.0)) * (x - e)
+                emas[n].append(e)
+        for i, (ts, x) in enumerate(zip(g["bar_start"], closes)):
+            out.append({"symbol": g["symbol"].iloc[0], "bar_start": ts,
+                        **{f"ma{n}": sum(closes[max(0, i - n + 1): i + 1]) / len(closes[max(0, i - n + 1): i + 1])
+                           for n in (5, 10, 30)},
+                        **{f"ema{n}": emas[n][i] for n in (5, 10, 30)},
+                        "prev": closes[i - 1] if i else None, "count": i + 1})
+    return out
+
+
+@pytest.mark.parametrize("segment_seconds", [300, 3600, 86_400])
+def test_day_segmented_bar_windows_match_whole_history(spark, segment_seconds):
+    import random
+
+    from tickdeck.operators.bars import with_previous_and_count
+
+    rng = random.Random(3)
+    rows = []
+    for symbol, n in (("AAA/USD", 400), ("BBB/EUR", 60), ("CCC/GBP", 1)):
+        minute = 0
+        for _ in range(n):
+            minute += rng.choice([1, 1, 1, 2, 7, 45, 300])  # dense runs and long gaps
+            rows.append((symbol, T0 + dt.timedelta(minutes=minute), round(100 + rng.gauss(0, 2), 3)))
+    bars = spark.createDataFrame(rows, "symbol string, bar_start timestamp, last double")
+    got = bar_emas(bar_averages(bars, segment_seconds=segment_seconds), segment_seconds=segment_seconds)
+    got = with_previous_and_count(got, segment_seconds=segment_seconds)
+    got = {(r["symbol"], r["bar_start"]): r for r in got.collect()}
+    expected = _brute_bars(spark.createDataFrame(rows, "symbol string, bar_start timestamp, last double").toPandas())
+    assert len(got) == len(expected)
+    for e in expected:
+        g = got[(e["symbol"], e["bar_start"].to_pydatetime())]
+        for c in ["ma5", "ma10", "ma30", "ema5", "ema10", "ema30"]:
+            assert math.isclose(g[c], e[c], rel_tol=1e-12), (c, g[c], e[c])
+        assert g["_prev"] == e["prev"] and g["_count"] == e["count"]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickdeck.functions import text
 from tickdeck.functions.labels import indicator_gap, rsi_zone, signal, trend
 from tickdeck.functions.numeric import clamp_rsi, is_finite, pct_change
-from tickdeck.operators.bars import bar_averages, bar_emas, close_bars
+from tickdeck.operators.bars import bar_averages, bar_emas, close_bars, with_previous_and_count
 from tickdeck.operators.clean import clean_ticks
 from tickdeck.operators.indicators import tick_indicators as indicators
 from tickdeck.plans.reference_sql import HISTORY_CTE, LABELS_CTE, SERIES_CTE
@@ -77,16 +77,20 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel(snapshots: DataFrame) -> DataFrame:
-    """Dashboard readings per snapshot (``PANEL_COLUMNS``), each symbol in time order."""
-    w = Window.partitionBy("symbol").orderBy("timestamp")
-    prev = F.lag("last").over(w)
+    """Dashboard readings per snapshot (``PANEL_COLUMNS``), each symbol in time order.
+
+    The previous close and the update count come from per-(symbol, day)
+    windows with per-day carries (``with_previous_and_count``).
+    """
+    rows = with_previous_and_count(snapshots, "symbol", "timestamp", "last")
+    prev = F.col("_prev")
     gaps = {f"gap{n}": indicator_gap("last", f"ema{n}")[0] for n in (5, 10, 30)}
-    return snapshots.select(
+    return rows.select(
         "symbol", "timestamp", "last",
         (F.col("last") - prev).alias("delta"),
         pct_change(F.col("last") - prev, prev).alias("delta_pct"),
         F.coalesce(F.col("last") >= prev, F.lit(True)).alias("is_up"),
-        F.row_number().over(w).cast("bigint").alias("updates"),
+        F.col("_count").alias("updates"),
         *[g.alias(name) for name, g in gaps.items()],
         clamp_rsi("rsi").alias("rsi_gauge"),
         rsi_zone("rsi").alias("rsi_zone"),
