@@ -9,7 +9,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from tickdeck.functions.labels import rsi_zone, signal, trend
 from tickdeck.functions.numeric import clamp_rsi
@@ -194,3 +193,27 @@ def test_day_segmented_bar_windows_match_whole_history(spark, segment_seconds):
         for c in ["ma5", "ma10", "ma30", "ema5", "ema10", "ema30"]:
             assert math.isclose(g[c], e[c], rel_tol=1e-12), (c, g[c], e[c])
         assert g["_prev"] == e["prev"] and g["_count"] == e["count"]
+
+
+def test_named_indicator_steps(spark):
+    from tickdeck.operators.clean import filter_symbols
+    from tickdeck.operators.indicators import average_gain_loss, moving_averages, rsi, select_indicators
+
+    rows = [tick(seq, "AAA/USD", off, last) for seq, off, last, *_ in SERIES] + [tick(77, "ZZZ/USD", 5.0, 1.0)]
+    clean = clean_ticks(filter_symbols(spark.createDataFrame(rows, TICK_SCHEMA), ["AAA/USD"]))
+    ma = {r["seq"]: r for r in moving_averages(clean).collect()}
+    gl = {r["seq"]: r for r in average_gain_loss(clean).collect()}
+    rs = {r["seq"]: r for r in rsi(clean).collect()}
+    assert set(ma) == set(range(1, 11))
+    for seq, _o, _l, _d, ma30, ma1m, ma3m, g, l, r in SERIES:
+        assert _close(ma[seq]["ma30s"], ma30) and _close(ma[seq]["ma3m"], ma3m)
+        assert _close(gl[seq]["avg_gain_1m"], g) and _close(gl[seq]["avg_loss_1m"], l)
+        assert _close(rs[seq]["rsi1m"], r)
+    assert select_indicators(tick_indicators(clean)).columns[-4:] == ["ma30s", "ma1m", "ma3m", "rsi1m"]
+
+
+def test_format_timestamps_and_lateness(spark):
+    from tickdeck.functions.text import format_timestamps
+
+    df = spark.createDataFrame([(1, dt.datetime(2026, 4, 13, 4, 15, 48, 999999))], "a int, t timestamp")
+    assert format_timestamps(df).first()["t"] == "2026-04-13 04:15:48"

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tests.compare import assert_same, duckdb_result
-from tickdeck.plans import dashboard, indicators, polling, store, ticks
+from tickdeck.plans import dashboard, feed, indicators, polling, store, ticks
 
 CASES = [
     ("tick_indicators", indicators.tick_indicators, indicators.TICK_INDICATORS_SQL, ["seq"]),
@@ -46,6 +46,10 @@ CASES = [
     ("rsi_zone", store.rsi_zone, store.RSI_ZONE_SQL, ["symbol"]),
     ("amount_text", store.amount_text, store.AMOUNT_TEXT_SQL, ["symbol"]),
     ("quote_store_merge", store.quote_store_merge, store.QUOTE_STORE_MERGE_SQL, ["symbol"]),
+    ("ticker_channel_filter", feed.ticker_channel_filter, feed.TICKER_CHANNEL_FILTER_SQL, ["line_id"]),
+    ("tick_parse", feed.tick_parse, feed.TICK_PARSE_SQL, ["line_id", "pos"]),
+    ("tick_ingest", feed.tick_ingest, feed.TICK_INGEST_SQL, ["line_id"]),
+    ("finite_price_coercion", feed.finite_price_coercion, feed.FINITE_PRICE_COERCION_SQL, ["line_id", "pos"]),
 ]
 
 SCALES = ["sf0.01", "odd"]

@@ -105,3 +105,27 @@ def test_retried_epoch_rewrites_same_output(spark, ticks):
     job.process(first, 0)
     job.process(first, 0)
     assert job.results().groupBy("seq").count().where("count > 1").count() == 0
+
+
+def _same_multiset(a, b):
+    a = a.toPandas().astype(str).sort_values(list(a.columns)).reset_index(drop=True)
+    b = b.toPandas().astype(str).sort_values(list(b.columns)).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b)
+
+
+def test_stream_ingest_equals_batch_ingest(spark, data_dir):
+    import os
+
+    from tickdeck.plans import feed, streams
+
+    tables = os.path.join(data_dir, "sf0.001")
+    _same_multiset(streams.stream_tick_ingest(spark, tables), feed.tick_ingest(spark, tables))
+
+
+def test_stream_latest_quotes_equal_batch(spark, data_dir):
+    import os
+
+    from tickdeck.plans import streams, ticks
+
+    tables = os.path.join(data_dir, "sf0.001")
+    _same_multiset(streams.stream_latest_quotes(spark, tables), ticks.latest_tick_per_symbol(spark, tables))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tickdeck.functions.numeric import gain_loss, rsi_from_means
 from tickdeck.operators.ordered import DEFAULT_BUCKET_SECONDS, own_rows, with_lookback
+from tickdeck.schema import INDICATOR_COLUMNS, TICK_FIELDS
 
 MOVING_AVERAGE_FRAMES = {"ma30s": 30, "ma1m": 60, "ma3m": 120}
 RSI_SECONDS = 60
@@ -72,3 +73,27 @@ def tick_indicators(clean: DataFrame, key: str = "symbol", ts: str = "timestamp"
     aggs["avg_loss_1m"] = F.avg("loss").over(trailing(rsi_seconds))
     out = out.withColumns(aggs).withColumn("rsi1m", rsi_from_means("avg_gain_1m", "avg_loss_1m"))
     return own_rows(out)
+
+
+def moving_averages(clean: DataFrame, frames: dict[str, int] | None = None, **options) -> DataFrame:
+    """Add only the trailing means (``ma30s``, ``ma1m``, ``ma3m`` by default)."""
+    frames = dict(MOVING_AVERAGE_FRAMES if frames is None else frames)
+    out = tick_indicators(clean, frames=frames, **options)
+    return out.select(*clean.columns, *frames)
+
+
+def average_gain_loss(clean: DataFrame, seconds: int = RSI_SECONDS, **options) -> DataFrame:
+    """Add ``delta_last``, ``gain``, ``loss`` and their trailing means ``avg_gain_1m``, ``avg_loss_1m``."""
+    out = tick_indicators(clean, frames={}, rsi_seconds=seconds, **options)
+    return out.select(*clean.columns, "delta_last", "gain", "loss", "avg_gain_1m", "avg_loss_1m")
+
+
+def rsi(clean: DataFrame, seconds: int = RSI_SECONDS, **options) -> DataFrame:
+    """Add ``rsi1m``: 100 when the mean loss is 0, else 100 - 100 / (1 + gain / loss)."""
+    out = tick_indicators(clean, frames={}, rsi_seconds=seconds, **options)
+    return out.select(*clean.columns, "avg_gain_1m", "avg_loss_1m", "rsi1m")
+
+
+def select_indicators(rows: DataFrame) -> DataFrame:
+    """The published indicator row: the 13 tick fields and ma30s, ma1m, ma3m, rsi1m."""
+    return rows.select(*TICK_FIELDS, *INDICATOR_COLUMNS)

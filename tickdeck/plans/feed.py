@@ -84,3 +84,55 @@ def feed_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "feed_indicators")
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, over a ``ticker_frames`` view) for the jobs above,
+# using DuckDB's JSON type functions for the same decoding rules.
+TICKER_LINES_CTE = """
+lines AS (
+    SELECT line_id, received_at, value FROM ticker_frames
+    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+      AND json_type(value, '$.channel') = 'VARCHAR' AND json_extract_string(value, '$.channel') = 'ticker'
+), elements AS (
+    SELECT line_id, received_at, (i - 1)::INTEGER AS pos, json_extract(value, '$.data[' || (i - 1) || ']') AS el
+    FROM (SELECT *, unnest(range(1, json_array_length(value, '$.data')::BIGINT + 1)) AS i
+          FROM lines WHERE json_type(value, '$.data') = 'ARRAY')
+)"""
+
+_NUMERIC = "('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')"
+_ISO_SQL = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+
+
+def _double_sql(f: str) -> str:
+    return (f"CASE WHEN json_type(el, '$.{f}') IN {_NUMERIC} THEN json_extract(el, '$.{f}')::DOUBLE "
+            f"WHEN json_type(el, '$.{f}') = 'VARCHAR' AND json_extract_string(el, '$.{f}') IN ('NaN', 'Infinity', '-Infinity') "
+            f"THEN json_extract_string(el, '$.{f}')::DOUBLE END")
+
+
+_FIELD_SQL = (
+    [("symbol", "CASE WHEN json_type(el, '$.symbol') = 'VARCHAR' THEN json_extract_string(el, '$.symbol') END")]
+    + [(f, _double_sql(f)) for f in TICK_FIELDS[1:-1]]
+    + [("timestamp", f"CASE WHEN json_type(el, '$.timestamp') = 'VARCHAR' AND "
+                     f"regexp_matches(json_extract_string(el, '$.timestamp'), '{_ISO_SQL}') "
+                     f"THEN try_cast(json_extract_string(el, '$.timestamp') AS TIMESTAMPTZ) END")]
+)
+_IS_OBJECT = "json_type(el) = 'OBJECT'"
+_DECODED = ",\n       ".join(f'CASE WHEN {_IS_OBJECT} THEN {e} END AS "{f}"' for f, e in _FIELD_SQL)
+_CORRUPT = (f"coalesce(NOT ({_IS_OBJECT}) OR "
+            + " OR ".join(f"(json_type(el, '$.{f}') IS NOT NULL AND json_type(el, '$.{f}') <> 'NULL' AND ({e}) IS NULL)"
+                          for f, e in _FIELD_SQL)
+            + ", false) AS corrupt")
+
+TICKER_CHANNEL_FILTER_SQL = f"WITH {TICKER_LINES_CTE} SELECT line_id, received_at, value FROM lines"
+TICK_PARSE_SQL = f"WITH {TICKER_LINES_CTE}\nSELECT line_id, pos,\n       {_DECODED},\n       {_CORRUPT}\nFROM elements"
+TICK_INGEST_SQL = (f"WITH {TICKER_LINES_CTE}\nSELECT line_id, received_at,\n       {_DECODED},\n       {_CORRUPT}\n"
+                   f"FROM elements WHERE pos = 0 AND {_IS_OBJECT}")
+_PLAIN_DECIMAL_SQL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FINITE_PRICE_COERCION_SQL = f"""WITH {TICKER_LINES_CTE}, raw AS (
+    SELECT line_id, pos,
+        CASE WHEN json_type(el, '$.last') IN {_NUMERIC} THEN json_extract(el, '$.last')::DOUBLE
+             WHEN json_type(el, '$.last') = 'VARCHAR' AND regexp_matches(trim(json_extract_string(el, '$.last')), '{_PLAIN_DECIMAL_SQL}')
+             THEN try_cast(trim(json_extract_string(el, '$.last')) AS DOUBLE) END AS v
+    FROM elements
+)
+SELECT line_id, pos, CASE WHEN isfinite(v) THEN v END AS last_value FROM raw"""

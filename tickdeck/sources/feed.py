@@ -64,6 +64,8 @@ def spread(lines: DataFrame) -> DataFrame:
     splits, so this only redistributes small inputs (a few files) and never
     reshuffles a large one.
     """
+    if lines.isStreaming:
+        return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
         return lines.repartition(cores)

@@ -69,3 +69,9 @@ def kept_ticks(batch: DataFrame, carried_max_us: int | None, known_seqs: DataFra
     if known_seqs is not None:
         rows = rows.join(known_seqs, "seq", "left_anti")
     return with_epoch_seconds(rows.withColumn("last", finite_or_null("last")))
+
+
+def with_lateness(ticks: DataFrame, delay_seconds: int = DELAY_SECONDS, ts: str = "timestamp") -> DataFrame:
+    """Spark's own event-time watermark on a tick stream, for stateful consumers
+    that read one arrival batch per trigger (e.g. ``groupBy(window(...))``)."""
+    return ticks.withWatermark(ts, f"{int(delay_seconds)} seconds")

@@ -33,9 +33,9 @@ class ExactlyOnceFolder:
 class StoreUpsert:
     """``foreachBatch`` writer: upsert each batch's newest row per symbol into a store.
 
-    The store is a ``VersionedTable``; epoch ``e`` writes version ``e + 1``
-    from the newest version below it (version 0 is the starting table). A
-    retried epoch rewrites the same version; an empty batch writes nothing.
+    The store is a ``VersionedTable``; epoch ``e`` writes version ``e`` from
+    the newest version below it (the starting table is version -1). A retried
+    epoch rewrites the same version; an empty batch writes nothing.
     """
 
     def __init__(self, store: VersionedTable, columns: list[str], order: tuple[str, ...] = ("timestamp", "seq")):
@@ -46,7 +46,7 @@ class StoreUpsert:
     def process(self, batch: DataFrame, epoch: int) -> None:
         if batch.limit(1).count() == 0:
             return
-        version = epoch + 1
+        version = epoch
         base = self.store.read(self.store.latest_version_before(version))
         newest = latest_by(batch.select(*self.columns), "symbol", list(self.order))
         self.store.write(merge_latest(base, newest, order=self.order), version)
@@ -74,7 +74,7 @@ class QuoteTable:
     def process(self, changed: DataFrame, epoch: int) -> None:
         if changed.limit(1).count() == 0:
             return
-        version = epoch + 1
+        version = epoch
         prev = self.store.latest_version_before(version)
         base = None if prev is None else self.store.read(prev)
         merged = changed if base is None else base.join(changed.select("symbol"), "symbol", "left_anti").unionByName(changed)
