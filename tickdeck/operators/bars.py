@@ -115,15 +115,8 @@ def with_previous_and_count(bars: DataFrame, key: str = "symbol", order: str = "
     ).drop("_seg")
 
 
-def _fold(closes, start, alpha):
-    """EMA values of ``closes`` starting from ``start`` (None: the first close)."""
-    out = closes.copy()
-    e = start
-    for i, x in enumerate(closes):
-        e = x if e is None else e + alpha * (x - e)
-        out[i] = e
-    return out, e
-
+# The functions below run in Python workers; they only use pandas and their
+# own arguments, so executors need nothing but pandas installed.
 
 def _segment_maps(periods, order: str, price: str, key: str):
     """Per (key, day): bar count, first close and each EMA's fold from 0."""
@@ -132,7 +125,10 @@ def _segment_maps(periods, order: str, price: str, key: str):
         closes = pdf[price].to_numpy(dtype="float64")
         row = {key: pdf[key].iloc[0], "_seg": pdf["_seg"].iloc[0], "_m": len(closes), "_x0": closes[0]}
         for n in periods:
-            row[f"_b{n}"] = _fold(closes, 0.0, 2.0 / (n + 1.0))[1]
+            a, e = 2.0 / (n + 1.0), 0.0
+            for x in closes:
+                e = e + a * (x - e)
+            row[f"_b{n}"] = e
         return pd.DataFrame([row])
 
     return summarise
@@ -161,8 +157,12 @@ def _apply_from(periods, order: str, price: str, columns: list[str]):
         pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
         closes = pdf[price].to_numpy(dtype="float64")
         for n in periods:
-            start = float(pdf[f"_in{n}"].iloc[0])
-            pdf[f"ema{n}"] = _fold(closes, start, 2.0 / (n + 1.0))[0]
+            a, e = 2.0 / (n + 1.0), float(pdf[f"_in{n}"].iloc[0])
+            values = closes.copy()
+            for i, x in enumerate(closes):
+                e = e + a * (x - e)
+                values[i] = e
+            pdf[f"ema{n}"] = values
         return pdf[columns + [f"ema{n}" for n in periods]]
 
     return apply
