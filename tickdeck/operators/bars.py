@@ -118,22 +118,6 @@ def with_previous_and_count(bars: DataFrame, key: str = "symbol", order: str = "
 # The functions below run in Python workers; they only use pandas and their
 # own arguments, so executors need nothing but pandas installed.
 
-def _segment_maps(periods, order: str, price: str, key: str):
-    """Per (key, day): bar count, first close and each EMA's fold from 0."""
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
-        closes = pdf[price].to_numpy(dtype="float64")
-        row = {key: pdf[key].iloc[0], "_seg": pdf["_seg"].iloc[0], "_m": len(closes), "_x0": closes[0]}
-        for n in periods:
-            a, e = 2.0 / (n + 1.0), 0.0
-            for x in closes:
-                e = e + a * (x - e)
-            row[f"_b{n}"] = e
-        return pd.DataFrame([row])
-
-    return summarise
-
-
 def _chain(periods, key: str):
     """Per key, the EMA value entering each day: E(next) = (1 - a)^m E + B."""
     def chain(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -180,18 +164,25 @@ def bar_emas(bars: DataFrame, periods=EMA_PERIODS, key: str = "symbol", order: s
     one key-day of bars (at most 1,440).
     """
     columns = bars.columns
-    t = bars.withColumn("_seg", _segment(order, segment_seconds))
+    # An explicit partition count keeps the pandas steps spread over every
+    # core; adaptive execution would merge small shuffles into one task.
+    cores = bars.sparkSession.sparkContext.defaultParallelism
+    t = bars.withColumn("_seg", _segment(order, segment_seconds)).repartition(cores, key, "_seg")
     key_type = bars.schema[key].dataType
-    summary_schema = T.StructType([
-        T.StructField(key, key_type), T.StructField("_seg", T.LongType()),
-        T.StructField("_m", T.LongType()), T.StructField("_x0", T.DoubleType()),
-        *[T.StructField(f"_b{n}", T.DoubleType()) for n in periods],
-    ])
-    maps = t.select(key, "_seg", order, price).groupBy(key, "_seg").applyInPandas(
-        _segment_maps(periods, order, price, key), summary_schema)
+    # Each day's fold from 0 is a * sum(c^(m-1-j) * x_j) with c = 1 - a: weights
+    # are at most 1, so the sum is a plain aggregate on the JVM.
+    in_day = Window.partitionBy(key, "_seg").orderBy(order)
+    maps = (t.select(key, "_seg", order, price)
+            .withColumn("_j", F.row_number().over(in_day) - 1)
+            .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(key, "_seg")))
+            .groupBy(key, "_seg")
+            .agg(F.first("_m").cast("long").alias("_m"),
+                 F.min_by(F.col(price), F.col(order)).alias("_x0"),
+                 *[(F.sum(F.col(price) * F.pow(F.lit(1.0 - 2.0 / (n + 1.0)), F.col("_m") - 1 - F.col("_j")))
+                    * F.lit(2.0 / (n + 1.0))).alias(f"_b{n}") for n in periods]))
     chain_schema = T.StructType([T.StructField(key, key_type), T.StructField("_seg", T.LongType()),
                                  *[T.StructField(f"_in{n}", T.DoubleType()) for n in periods]])
-    entering = maps.groupBy(key).applyInPandas(_chain(periods, key), chain_schema)
+    entering = maps.repartition(cores, key).groupBy(key).applyInPandas(_chain(periods, key), chain_schema)
     out_schema = T.StructType(list(bars.schema.fields) + [T.StructField(f"ema{n}", T.DoubleType()) for n in periods])
     return (t.join(entering, [key, "_seg"])
             .groupBy(key, "_seg")
