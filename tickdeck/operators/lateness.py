@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickdeck.operators.sizing import broadcast_if_small
+
 # Batches per group when carrying running maxima in two levels.
 BATCHES_PER_GROUP = 4096
 
@@ -36,11 +38,29 @@ def batch_watermarks(rows: DataFrame, delay_seconds: int = 120, batch: str = "ba
             .select(batch, (seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark")))
 
 
+# Arrival batches per group in the coarse lateness filter.
+BATCHES_PER_FILTER_GROUP = 16
+
+
 def late_rows(rows: DataFrame, delay_seconds: int = 120, batch: str = "batch_id",
               ts: str = "timestamp") -> DataFrame:
-    """Rows at or before their batch's watermark, with the ``watermark`` column."""
+    """Rows at or before their batch's watermark, with the ``watermark`` column.
+
+    Watermarks only rise, so within a group of ``BATCHES_PER_FILTER_GROUP``
+    consecutive batches a row newer than the group's last watermark is on
+    time. That per-group bound (one row per group, broadcast after a size
+    check) discards almost every row where it is read; only the few rows at
+    or behind it are joined with the exact per-batch watermarks.
+    """
     marks = batch_watermarks(rows, delay_seconds, batch, ts)
-    return rows.join(marks, batch).where(F.col(ts) <= F.col("watermark"))
+    group = F.floor(F.col(batch) / BATCHES_PER_FILTER_GROUP)
+    bounds = (marks.groupBy(group.alias("_fg")).agg(F.max("watermark").alias("_fg_max"))
+              .where(F.col("_fg_max").isNotNull()))
+    candidates = (rows.withColumn("_fg", group)
+                  .join(broadcast_if_small(bounds), "_fg")
+                  .where(F.col(ts) <= F.col("_fg_max"))
+                  .drop("_fg", "_fg_max"))
+    return candidates.join(marks, batch).where(F.col(ts) <= F.col("watermark"))
 
 
 def on_time_rows(rows: DataFrame, delay_seconds: int = 120, batch: str = "batch_id",
