@@ -129,3 +129,17 @@ def test_stream_latest_quotes_equal_batch(spark, data_dir):
 
     tables = os.path.join(data_dir, "sf0.001")
     _same_multiset(streams.stream_latest_quotes(spark, tables), ticks.latest_tick_per_symbol(spark, tables))
+
+
+def test_commit_log_lookups_across_folders(spark):
+    from tickdeck.streaming.epochs import EpochLog
+
+    log = EpochLog(spark, new_work_dir(spark, "test_log"), "max_us long")
+    assert log.latest_before(5) is None
+    for epoch in (998, 999, 1000, 1001):
+        log.commit(epoch, epoch * 10)
+    assert log.latest_before(1000)["epoch"] == 999
+    assert log.latest_before(1001)["epoch"] == 1000
+    assert log.latest_before(2500)["epoch"] == 1001
+    assert log.latest_before()["max_us"] == 10010
+    assert log.latest_before(998) is None
