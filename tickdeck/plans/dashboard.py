@@ -52,14 +52,22 @@ def bar_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_emas(bars).select("symbol", "bar_start", "last", "ema5", "ema10", "ema30")
 
 
-def series(ticks: DataFrame) -> DataFrame:
-    """The dashboard series of raw ticks (columns ``SERIES_COLUMNS``)."""
+def series(ticks: DataFrame, readings: bool = False) -> DataFrame:
+    """The dashboard series of raw ticks (columns ``SERIES_COLUMNS``).
+
+    With ``readings`` it also carries ``_prev`` (previous close) and
+    ``_count`` (bars so far), computed on the bars before the EMA step so
+    ``panel`` does not read the finished series twice.
+    """
     rows = indicators(clean_ticks(ticks.select("seq", "symbol", "last", "timestamp", "received_at")))
     bars = close_bars(rows, carry=("rsi1m",))
+    if readings:
+        bars = with_previous_and_count(bars, "symbol", "bar_start", "last")
     bars = bar_emas(bar_averages(bars))
+    extra = ["_prev", "_count"] if readings else []
     return bars.select(
         "symbol", "seq", F.col("bar_start").alias("timestamp"), "last",
-        "ma5", "ma10", "ma30", "ema5", "ema10", "ema30", F.col("rsi1m").alias("rsi"),
+        "ma5", "ma10", "ma30", "ema5", "ema10", "ema30", F.col("rsi1m").alias("rsi"), *extra,
     )
 
 
@@ -76,13 +84,17 @@ def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series(read_ticks(spark, tables_dir))
 
 
-def panel(snapshots: DataFrame) -> DataFrame:
+def panel(snapshots: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Dashboard readings per snapshot (``PANEL_COLUMNS``), each symbol in time order.
 
     The previous close and the update count come from per-(symbol, day)
-    windows with per-day carries (``with_previous_and_count``).
+    windows with per-day carries (``with_previous_and_count``), unless the
+    snapshots already carry them (``series(..., readings=True)``).
     """
-    rows = with_previous_and_count(snapshots, "symbol", "timestamp", "last")
+    if "_prev" in snapshots.columns and "_count" in snapshots.columns:
+        rows = snapshots
+    else:
+        rows = with_previous_and_count(snapshots, "symbol", "timestamp", "last")
     prev = F.col("_prev")
     gaps = {f"gap{n}": indicator_gap("last", f"ema{n}")[0] for n in (5, 10, 30)}
     return rows.select(
@@ -96,12 +108,14 @@ def panel(snapshots: DataFrame) -> DataFrame:
         rsi_zone("rsi").alias("rsi_zone"),
         trend("last", "ma5", "ma10", "ema5", "ema10")["trend"].alias("trend"),
         signal("last", "ma5", "ema5", "rsi")["signal"].alias("signal"),
+        *keep,
     )
 
 
 def dashboard_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change, direction, update count, EMA gaps, RSI gauge/zone, trend and signal per bar."""
-    return panel(_series(spark, tables_dir))
+    use_utc(spark)
+    return panel(series(read_ticks(spark, tables_dir), readings=True))
 
 
 def ema_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,8 +224,8 @@ def history_scaled(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def panel_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's text per bar: price, delta line, EMA gaps, RSI, zone, time."""
-    s = _series(spark, tables_dir)
-    p = panel(s).join(s.select("symbol", "timestamp", "rsi"), ["symbol", "timestamp"])
+    use_utc(spark)
+    p = panel(series(read_ticks(spark, tables_dir), readings=True), keep=("rsi",))
     sign = F.when(F.col("delta") >= 0, F.lit("+")).otherwise(F.lit(""))
     pct = F.when(F.col("delta_pct").isNull(), F.lit(text.MISSING)).otherwise(
         F.concat(text.amount("delta_pct"), F.lit("%")))
