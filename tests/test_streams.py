@@ -143,3 +143,34 @@ def test_commit_log_lookups_across_folders(spark):
     assert log.latest_before(2500)["epoch"] == 1001
     assert log.latest_before()["max_us"] == 10010
     assert log.latest_before(998) is None
+
+
+def _assert_rows_equal(got, expected, keys):
+    g = got.toPandas().sort_values(keys).reset_index(drop=True)
+    e = expected.toPandas().sort_values(keys).reset_index(drop=True)
+    pd.testing.assert_frame_equal(g, e, check_dtype=False, rtol=1e-9)
+
+
+def test_dashboard_signals_stream_equals_batch_panel(spark, data_dir):
+    import os
+
+    from tickdeck.plans import dashboard, streams
+
+    tables = os.path.join(data_dir, "sf0.001")
+    kept = first_on_time_deliveries(spark.read.parquet(f"{tables}/ticks.parquet"))
+    _assert_rows_equal(streams.stream_dashboard_signals(spark, tables),
+                       dashboard.panel(dashboard.series(kept)), ["symbol", "timestamp"])
+
+
+def test_store_upsert_stream_equals_batch_merge(spark, data_dir):
+    import os
+
+    from tickdeck.operators.store import merge_latest
+    from tickdeck.plans import store, streams
+
+    tables = os.path.join(data_dir, "sf0.001")
+    kept = first_on_time_deliveries(spark.read.parquet(f"{tables}/ticks.parquet"))
+    rows = tick_indicators(clean_ticks(kept)).select(*store.STORE_COLUMNS)
+    stored = spark.read.parquet(f"{tables}/quote_store.parquet").select(*store.STORE_COLUMNS)
+    _assert_rows_equal(streams.live_store_upsert(spark, tables),
+                       merge_latest(stored, rows).select(*store.MERGED_COLUMNS), ["symbol"])
