@@ -174,3 +174,21 @@ def test_store_upsert_stream_equals_batch_merge(spark, data_dir):
     stored = spark.read.parquet(f"{tables}/quote_store.parquet").select(*store.STORE_COLUMNS)
     _assert_rows_equal(streams.live_store_upsert(spark, tables),
                        merge_latest(stored, rows).select(*store.MERGED_COLUMNS), ["symbol"])
+
+
+def test_stream_publish_is_newest_final_row_per_epoch(spark, data_dir):
+    import json
+    import os
+
+    from tickdeck.plans import streams
+
+    tables = os.path.join(data_dir, "sf0.001")
+    got = streams.stream_indicator_publish(spark, tables).toPandas()
+    assert not got.duplicated(["epoch", "symbol"]).any()
+    kept = first_on_time_deliveries(spark.read.parquet(f"{tables}/ticks.parquet"))
+    rows = tick_indicators(clean_ticks(kept)).select(*INDICATOR_ROW).toPandas()
+    newest_per_symbol = rows.sort_values(["timestamp", "seq"]).groupby("symbol").tail(1)
+    last_posts = got.sort_values("epoch").groupby("symbol").tail(1)
+    assert dict(zip(last_posts.symbol, last_posts.seq)) == dict(zip(newest_per_symbol.symbol, newest_per_symbol.seq))
+    payload = json.loads(got.payload.iloc[0])
+    assert list(payload) == INDICATOR_ROW[1:] and len(payload["timestamp"]) == 19
