@@ -124,3 +124,29 @@ def sums_by_text(rows: np.ndarray, at: np.ndarray) -> np.ndarray:
     if some.any():
         out[some] = np.add.reduceat(rows, at[:-1][some], axis=0)
     return out
+
+
+def hashed_pieces(texts: pa.Array, alphabet: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the three bytes from every byte on, as ``alphabet`` translates them, and where texts begin.
+
+    The first of several spaces in a row, and text that ends there, give 0.
+    """
+    data, at = utf8(texts)
+    own = np.concatenate([alphabet[lower_latin(data)], np.full(2, 32, np.uint8)]).astype(np.uint32)
+    numbers = own[:-2] << np.uint32(16) | own[1:-1] << np.uint32(8) | own[2:]
+    hashed = (numbers * np.uint32(2654435761)) >> np.uint32(32 - bits)
+    hashed[(own[:-2] == 32) & (own[1:-1] == 32)] = 0
+    return hashed.astype(np.int32), at
+
+
+def piece_shares(texts: pa.Array, alphabet: np.ndarray, bits: int) -> np.ndarray:
+    """A row for each text: how often each hashed piece occurs, as a share of all but piece 0."""
+    x, row = np.zeros((len(texts), 1 << bits), np.float32), 0
+    for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+        numbers, at = hashed_pieces(part.column("text"), alphabet, bits)
+        for start, stop in zip(at[:-1], at[1:]):
+            x[row] = np.bincount(numbers[start:stop], minlength=x.shape[1])
+            row += 1
+    x[:, 0] = 0
+    x /= np.maximum(1, x.sum(axis=1, keepdims=True))
+    return x

@@ -112,6 +112,12 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
             .select("doc_id", "item_id", (F.col("held") / F.col("n")).alias("containment")))
 
 
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``docs`` without those that hold any of the items."""
+    found = saved(find_items(docs, items).select("doc_id").distinct(), "items")
+    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every benchmark item found in any document."""
     return find_items(read_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))

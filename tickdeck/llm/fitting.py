@@ -38,6 +38,20 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None,
     return w, float(b[0])
 
 
+def kept_aside(labels: np.ndarray, seed: int) -> np.ndarray:
+    """Marks a random quarter of the rows of each label, for calibration."""
+    aside = np.zeros(len(labels), bool)
+    for value in np.unique(labels):
+        own = np.random.default_rng(seed).permutation(np.flatnonzero(labels == value))
+        aside[own[: (len(own) + 2) // 4]] = True
+    return aside
+
+
+def even_scale(x: np.ndarray) -> np.ndarray:
+    """Factors that give frequent and rare features a similar size."""
+    return 1 / (np.sqrt((x * x).mean(axis=0)) * np.sqrt(x.shape[1]) + 1e-4)
+
+
 def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     """The score from which calling a row positive gives the highest F1; halfway to the next lower score."""
     order = np.argsort(-scores, kind="stable")

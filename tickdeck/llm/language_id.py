@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickdeck.llm.arrays import lower_latin, slices, sums_by_text, utf8
-from tickdeck.llm.fitting import Adam, sigmoid
+from tickdeck.llm.arrays import hashed_pieces, piece_shares, slices, sums_by_text
+from tickdeck.llm.fitting import Adam, even_scale, sigmoid
 from tickdeck.llm.storage import bounded_sample, held_out, read_documents, shared
 
 UNKNOWN = "und"
@@ -48,13 +48,7 @@ LETTERS[128:] = np.arange(128, 256)
 
 def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashed piece that starts at every byte of every text, and where texts begin. Runs of spaces give piece 0."""
-    data, at = utf8(texts)
-    own = LETTERS[lower_latin(data)].astype(np.uint32)
-    own = np.concatenate([own, np.full(2, 32, np.uint32)])
-    numbers = own[:-2] << np.uint32(16) | own[1:-1] << np.uint32(8) | own[2:]
-    hashed = (numbers * np.uint32(2654435761)) >> np.uint32(32 - PIECE_BITS)
-    hashed[(own[:-2] == 32) & (own[1:-1] == 32)] = 0
-    return hashed.astype(np.int32), at
+    return hashed_pieces(texts, LETTERS, PIECE_BITS)
 
 
 @dataclass
@@ -97,16 +91,8 @@ def fit(sample: pd.DataFrame) -> LanguageModel:
     if not len(languages):
         return LanguageModel([UNKNOWN], np.zeros(1, int), np.zeros((1 << PIECE_BITS, 2), np.float32), np.zeros(2, np.float32))
     family, names = pd.factorize(np.array([FAMILY_OF.get(x, x) for x in languages], object))
-    x = np.zeros((len(sample), 1 << PIECE_BITS), np.float32)
-    row = 0
-    for part in slices([pa.RecordBatch.from_arrays([pa.array(sample["text"], pa.string())], ["text"])]):
-        numbers, at = pieces(part.column("text"))
-        for start, stop in zip(at[:-1], at[1:]):
-            x[row] = np.bincount(numbers[start:stop], minlength=x.shape[1])
-            row += 1
-    x[:, 0] = 0
-    x /= np.maximum(1, x.sum(axis=1, keepdims=True))
-    scale = 1 / (np.sqrt((x * x).mean(axis=0)) * np.sqrt(x.shape[1]) + 1e-4)
+    x = piece_shares(pa.array(sample["text"], pa.string()), LETTERS, PIECE_BITS)
+    scale = even_scale(x)
     x *= scale
     weights = np.zeros((x.shape[1], len(names) + len(languages)), np.float32)
     bias = np.zeros(weights.shape[1], np.float32)
@@ -151,6 +137,12 @@ def fitted_model(docs: DataFrame) -> LanguageModel:
     return fit(bounded_sample(known.select("doc_id", "text", "lang"), SAMPLE_ROWS).toPandas())
 
 
+def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without those whose language cannot be told; a missing ``lang`` is filled in."""
+    told = identify(docs, model).filter(F.col("lang_pred") != UNKNOWN)
+    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of all documents: ``doc_id, held_out, lang_pred, score``."""
     docs = read_documents(spark, tables_dir)

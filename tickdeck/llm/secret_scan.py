@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -297,6 +298,26 @@ def _likelihood_gradients(tagger, shape, context, tag, real) -> list[np.ndarray]
     return [count(shape.ravel(), flat, SHAPES) + 1e-5 * shapes, d_context + 1e-4 * words, d_moves + 1e-5 * moves]
 
 
+def all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[str, int, int]]]:
+    """``kind, start, end`` in code points of the secrets of each text, by start, then kind."""
+    texts = pc.fill_null(texts, "")
+    hints = pc.match_substring_regex(texts, HINT).to_pylist()
+    spans = []
+    for k, (hint, tagged) in enumerate(zip(hints, tagger.spans(texts))):
+        found = []
+        if hint or tagged:
+            text = texts[k].as_py()
+            raw = text.encode() if tagged else b""
+            found = pattern_spans(text)
+            for a, b in tagged:
+                a, b = len(raw[:a].decode()), len(raw[:b].decode())
+                if all(b <= x or y <= a for _, x, y in found):
+                    found.append(("tagged", a, b))
+            found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
+        spans.append(found)
+    return spans
+
+
 def find_secrets(docs: DataFrame, tagger: Tagger, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, spans``: every secret's kind, start and end in code points, by start, then kind.
 
@@ -309,29 +330,39 @@ def find_secrets(docs: DataFrame, tagger: Tagger, doc_id: str = "doc_id", text:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tagger = received()
         for part in slices(batches):
-            texts = pc.fill_null(part.column("text"), "")
-            hints = pc.match_substring_regex(texts, HINT).to_pylist()
-            rows = []
-            for k, (hint, tagged) in enumerate(zip(hints, tagger.spans(texts))):
-                if not hint and not tagged:
-                    rows.append([])
-                    continue
-                text = texts[k].as_py()
-                found = pattern_spans(text)
-                raw = text.encode() if tagged else b""
-                for a, b in tagged:
-                    a = len(raw[:a].decode())
-                    b = a + len(raw[len(text[:a].encode()) : b].decode())
-                    if all(b <= x or y <= a for _, x, y in found):
-                        found.append(("tagged", a, b))
-                found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
-                rows.append([dict(zip(("kind", "start", "end"), s)) for s in found])
+            rows = [[dict(zip(("kind", "start", "end"), s)) for s in found] for found in all_spans(part.column("text"), tagger)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.list_(span))], ["doc_id", "spans"])
 
     own = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return own.mapInArrow(run, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
 
 
+def mask(text: str, spans: list[tuple[str, int, int]], mark: str = "[secret]") -> str:
+    """The text with every secret value replaced; the name before an assigned one stays."""
+    out, last = [], 0
+    for a, b in sorted((b - len(ASSIGN.match(text, a)[2]) if kind == "assign" else a, b) for kind, a, b in spans):
+        if a >= last:
+            out += [text[last:a], mark]
+        last = max(last, b)
+    return "".join([*out, text[last:]])
+
+
+def without_secrets(docs: DataFrame, tagger: Tagger) -> DataFrame:
+    """``docs`` with the secrets in ``text`` masked and ``n_chars`` counted anew; no row is dropped."""
+    received = shared(docs.sparkSession, tagger)
+
+    @F.pandas_udf("string")
+    def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tagger = received()
+        for texts in parts:
+            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+            found = [spans for part in slices([batch]) for spans in all_spans(part.column("text"), tagger)]
+            yield pd.Series([mask(t, s) if s else t for t, s in zip(texts, found)], dtype=object)
+
+    masked = docs.withColumn("text", run("text"))
+    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+
+
 def fitted_tagger(docs: DataFrame) -> Tagger:
     """A tagger that knows the corpus: learned from at most ``SAMPLE_ROWS`` of its documents."""
     rows = bounded_sample(docs.select("doc_id", "text").filter("length(text) > 0"), SAMPLE_ROWS).collect()

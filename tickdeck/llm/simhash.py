@@ -157,6 +157,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     return prints.join(every, "simhash").select("doc_id", "simhash", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one document of each group, the one with the smallest ``doc_id``.
+
+    Of rows that repeat a ``doc_id`` one stays. Rows without a ``doc_id`` cannot
+    be named by a group and all stay.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    copies = saved(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(F.col("doc_id") > F.col("component_id")).alias("copy"))
+                   .filter("doc_id is not null and (copy or rows > 1)"), "simhash")
+    kept = docs.join(copies.filter("copy").select("doc_id"), "doc_id", "left_anti")
+    if not copies.filter("not copy").isEmpty():
+        kept = kept.filter("doc_id is null").unionByName(kept.filter("doc_id is not null").dropDuplicates(["doc_id"]))
+    return kept.select(docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of all documents."""
     return near_duplicates(read_documents(spark, tables_dir)).select(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdeck.llm.arrays import all_word_hashes, slices, sums_by_text, word_hashes
-from tickdeck.llm.fitting import Adam, best_threshold, fit_logistic, sigmoid
+from tickdeck.llm.fitting import Adam, best_threshold, fit_logistic, kept_aside, sigmoid
 from tickdeck.llm.storage import bounded_sample, held_out, read_documents, shared
 from tickdeck.sources.tables import read_table
 
@@ -99,7 +99,7 @@ def fit(sample: pd.DataFrame, epochs: int = 6, batch: int = 64) -> ToxicityModel
     buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
     toxic = sample["toxic"].to_numpy(np.float32)
     rng = np.random.default_rng(7)
-    aside = rng.random(len(toxic)) < 0.25
+    aside = kept_aside(toxic, 7)
 
     text_of = np.repeat(np.arange(len(toxic)), np.diff(at))
     pairs = np.unique(text_of.astype(np.int64) << BUCKET_BITS | buckets)
