@@ -23,8 +23,8 @@ from tickdeck.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-FILTER_BITS = 26
-"""The filter sent to every task has 2^26 bits (8 MB), whatever the number of items."""
+FILTER_BITS = 24
+"""The filter sent to every task has 2^24 bits (2 MB), whatever the number of items."""
 
 
 def shingle_hashes(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:

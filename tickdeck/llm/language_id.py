@@ -115,14 +115,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     received = shared(docs.sparkSession, model)
 
-    @F.pandas_udf("lang_pred string, lang_score double")
-    def run(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("lang_pred string, lang_score double")
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = received()
-        names = np.array(model.languages, object)
+        names = pa.array(model.languages)
         for texts in parts:
-            out = [model.predict(b.column("text")) for b in slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])])]
-            yield pd.DataFrame({"lang_pred": np.concatenate([names[k] for k, _ in out]) if out else [],
-                                "lang_score": np.concatenate([s for _, s in out]).astype(float) if out else []})
+            out = [model.predict(b.column("text")) for b in slices([pa.RecordBatch.from_arrays([texts], ["text"])])]
+            numbers, scores = (np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, int), np.zeros(0))
+            yield pa.StructArray.from_arrays([names.take(pa.array(numbers)), pa.array(scores, pa.float64())], ["lang_pred", "lang_score"])
 
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     found = run(F.col("text"))

@@ -17,7 +17,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -351,13 +350,15 @@ def without_secrets(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``docs`` with the secrets in ``text`` masked and ``n_chars`` counted anew; no row is dropped."""
     received = shared(docs.sparkSession, tagger)
 
-    @F.pandas_udf("string")
-    def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def run(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tagger = received()
         for texts in parts:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-            found = [spans for part in slices([batch]) for spans in all_spans(part.column("text"), tagger)]
-            yield pd.Series([mask(t, s) if s else t for t, s in zip(texts, found)], dtype=object)
+            masked = []
+            for part in slices([pa.RecordBatch.from_arrays([texts], ["text"])]):
+                own = part.column("text")
+                masked.append(pa.array([mask(t, s) if s else t for t, s in zip(own.to_pylist(), all_spans(own, tagger))], pa.string()))
+            yield pa.concat_arrays(masked) if masked else texts
 
     masked = docs.withColumn("text", run("text"))
     return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
