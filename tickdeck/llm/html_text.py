@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdeck.llm.arrays import slices
+from tickdeck.llm.storage import expect_long_texts
 from tickdeck.sources.tables import read_table
 
 TOKEN = re.compile(
@@ -190,6 +191,7 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 
+    expect_long_texts(pages.sparkSession)
     own = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     return own.mapInArrow(run, "page_id long, url string, text string")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tickdeck.llm.arrays import slices
-from tickdeck.llm.storage import read_documents
+from tickdeck.llm.storage import expect_long_texts, read_documents
 
 PIECES = re.compile(r"[\u2e80-\uffff]|[^\s\u2e80-\uffff]{1,12}\s?|\s")
 HASHES = 64
@@ -123,6 +123,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
             columns = zip(*out) if out else [[]] * len(EDITED)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, EDITED)], schema=EDITED)
 
+    expect_long_texts(docs.sparkSession)
     own = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return with_next(own, ["doc_id", "text"]).mapInArrow(run, ", ".join(f"{f.name} {SPARK_TYPES[f.type]}" for f in EDITED))
 

@@ -29,7 +29,7 @@ from tickdeck.llm.storage import read_documents, saved, shared
 CAPACITY = 1024
 END_TOKEN = 2
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 
 
 class Words(dict):

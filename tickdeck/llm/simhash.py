@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 
 from tickdeck.llm.arrays import slices
 from tickdeck.llm.components import connected_components
-from tickdeck.llm.storage import read_documents, saved
+from tickdeck.llm.storage import expect_long_texts, read_documents, saved
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -56,6 +56,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(np.array(prints, np.uint64).view(np.int64))], ["doc_id", "simhash"])
 
+    expect_long_texts(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, simhash long")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import pickle
 from collections.abc import Callable
 from typing import Any
@@ -47,10 +48,23 @@ def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     return df.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 31)) < share).limit(rows)
 
 
+def expect_long_texts(spark: SparkSession) -> None:
+    """Send at most 1,000 rows at once to Python: whole documents are long, and a batch is held several times over."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= 1000:
+        spark.conf.set(setting, 1000)
+
+
 def shared(spark: SparkSession, model: Any) -> Callable[[], Any]:
     """Broadcast a model of bounded size; the returned function gives it inside a task.
 
     The model's class travels with it, as the package's functions do.
     """
+    expect_long_texts(spark)
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: pickle.loads(sent.value)
+
+    def received() -> Any:
+        gc.collect()  # a worker runs many tasks, and what earlier ones left in cycles can be large
+        return pickle.loads(sent.value)
+
+    return received

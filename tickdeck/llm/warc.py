@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdeck.llm.arrays import slices
-from tickdeck.llm.storage import saved, shared
+from tickdeck.llm.storage import expect_long_texts, saved, shared
 from tickdeck.session import new_work_dir
 from tickdeck.sources.tables import read_table
 
@@ -122,6 +122,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             out.close()
 
+    expect_long_texts(pages.sparkSession)
     return saved(pages.mapInArrow(run, "key string, page_id long, file string, offset long, length long"), "warc")
 
 
