@@ -28,6 +28,7 @@ CASES = [
     ("recent_history", dashboard.recent_history, dashboard.RECENT_HISTORY_SQL, ["symbol", "idx"]),
     ("history_extent", dashboard.history_extent, dashboard.HISTORY_EXTENT_SQL, ["symbol"]),
     ("history_scaled", dashboard.history_scaled, dashboard.HISTORY_SCALED_SQL, ["symbol", "idx"]),
+    ("bar_close_quantiles", dashboard.bar_close_quantiles, dashboard.BAR_CLOSE_QUANTILES_SQL, ["symbol"]),
     ("poll_grid_samples", polling.poll_grid_samples, polling.POLL_GRID_SAMPLES_SQL, ["symbol", "poll_time"]),
     ("poll_replay", polling.poll_replay, polling.POLL_REPLAY_SQL, ["symbol", "poll_time"]),
     ("snapshot_change", polling.snapshot_change, polling.SNAPSHOT_CHANGE_SQL, ["symbol", "poll_time"]),

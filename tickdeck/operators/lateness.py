@@ -89,7 +89,7 @@ def first_on_time_deliveries(ticks: DataFrame, delay_seconds: int = 120) -> Data
     Rows with symbol and time, not behind their arrival batch's watermark,
     and only the first arrival of each ``seq`` (by batch, then arrival time).
     """
-    kept = on_time_rows(ticks.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull()),
-                        delay_seconds)
+    # Rows without a symbol still move the watermark.
+    kept = on_time_rows(ticks, delay_seconds).where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
     first = Window.partitionBy("seq").orderBy("batch_id", "received_at")
     return kept.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")

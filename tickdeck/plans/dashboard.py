@@ -248,7 +248,22 @@ def panel_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bar_close_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, how large one-minute moves are: median, 90th and 99th percentile of the
+    bars' percent change from the bar before. Each quantile is one of the changes."""
+    use_utc(spark)
+    moves = panel(series(read_ticks(spark, tables_dir), readings=True)).where("delta_pct IS NOT NULL")
+    return moves.groupBy("symbol").agg(
+        F.count("*").alias("n"),
+        *[F.expr(f"percentile_disc({q / 100}) WITHIN GROUP (ORDER BY delta_pct)").alias(f"p{q}") for q in (50, 90, 99)])
+
+
 # Reference SQL (DuckDB, over a ``ticks`` view) for the jobs above.
+BAR_CLOSE_QUANTILES_SQL = f"""WITH {SERIES_CTE}, moves AS (
+    SELECT symbol, CASE WHEN lag("last") OVER w <> 0 THEN ("last" - lag("last") OVER w) / lag("last") OVER w * 100 END AS r
+    FROM series WINDOW w AS (PARTITION BY symbol ORDER BY "timestamp"))
+SELECT symbol, count(*) AS n, quantile_disc(r, 0.5) AS p50, quantile_disc(r, 0.9) AS p90, quantile_disc(r, 0.99) AS p99
+FROM moves WHERE r IS NOT NULL GROUP BY symbol"""
 MINUTE_CLOSE_BARS_SQL = f"""WITH {SERIES_CTE}
 SELECT symbol, bar_start, seq, "timestamp", "last" FROM closes WHERE rn = 1"""
 BAR_MOVING_AVERAGES_SQL = f"""WITH {SERIES_CTE}

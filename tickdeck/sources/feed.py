@@ -40,7 +40,13 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
 
 
 def _frame(value: str = "value") -> Column:
-    return F.try_parse_json(F.col(value))
+    """The line's JSON value; NULL if it is unreadable or if anything follows it.
+
+    The parser stops after the first value, so the line is read as the only
+    element of an array.
+    """
+    line = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
+    return F.when(F.try_variant_get(line, "$[1]", "variant").isNull(), F.try_variant_get(line, "$[0]", "variant"))
 
 
 def is_ticker_frame(value: str = "value", channel: str = TICKER_CHANNEL) -> Column:

@@ -45,10 +45,9 @@ def on_time(batch: DataFrame, carried_max_us: int | None, delay_seconds: int = D
             batch_col: str = "batch_id", ts: str = "timestamp") -> DataFrame:
     """Rows not behind their arrival batch's watermark (NULL times are dropped).
 
-    The per-batch table has one row per arrival batch of this trigger, a
-    number bounded by the source's files-per-trigger limit, so it is broadcast.
+    The per-batch table has one row per arrival batch of this trigger.
     """
-    marks = F.broadcast(batch_watermarks(batch, carried_max_us, delay_seconds, batch_col, ts))
+    marks = batch_watermarks(batch, carried_max_us, delay_seconds, batch_col, ts)
     joined = batch.join(marks, batch_col)
     keep = F.col(ts).isNotNull() & (F.col("_wm_us").isNull() | (F.unix_micros(ts) > F.col("_wm_us")))
     return joined.where(keep).drop("_wm_us")
@@ -63,7 +62,8 @@ def kept_ticks(batch: DataFrame, carried_max_us: int | None, known_seqs: DataFra
     ``known_seqs`` still held in state). ``last`` is read through the NaN rule
     and ``sec`` added.
     """
-    rows = on_time(batch.where(F.col("symbol").isNotNull()), carried_max_us, delay_seconds)
+    # Rows without a symbol still move the watermark.
+    rows = on_time(batch, carried_max_us, delay_seconds).where(F.col("symbol").isNotNull())
     first = Window.partitionBy("seq").orderBy("batch_id", "received_at")
     rows = rows.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
     if known_seqs is not None:
