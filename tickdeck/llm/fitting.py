@@ -49,7 +49,7 @@ def kept_aside(labels: np.ndarray, seed: int) -> np.ndarray:
 
 def even_scale(x: np.ndarray) -> np.ndarray:
     """Factors that give frequent and rare features a similar size."""
-    return 1 / (np.sqrt((x * x).mean(axis=0)) * np.sqrt(x.shape[1]) + 1e-4)
+    return 1 / (np.sqrt(np.einsum("ij,ij->j", x, x) / max(1, len(x))) * np.sqrt(x.shape[1]) + 1e-4)
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:

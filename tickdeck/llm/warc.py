@@ -36,6 +36,7 @@ from tickdeck.sources.tables import read_table
 BLOCK_ENTRIES = 2000
 CAPTURED = "2025-01-01T00:00:00Z"
 READ_BYTES = 4 << 20
+TASK_BYTES = 32 << 20
 
 
 def url_key(url: str | None) -> str:
@@ -252,7 +253,9 @@ def read_records(places: DataFrame, folder: str) -> DataFrame:
                     [parse(gzip.decompress(data[a - start : a - start + n])) for _, a, n in rows[:count]], schema=schema)
                 rows = rows[count:]
 
-    ordered = places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # The places are far smaller than the records: tasks are sized by what they read.
+    tasks = 1 + (places.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    ordered = places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(run, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
 
 
