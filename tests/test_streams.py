@@ -17,11 +17,14 @@ from tickdeck.operators.bars import close_bars
 from tickdeck.operators.clean import clean_ticks
 from tickdeck.operators.indicators import tick_indicators
 from tickdeck.operators.lateness import first_on_time_deliveries
-from tickdeck.plans.streams import replay_in_two_runs
+from tickdeck.plans.streams import replay_batches
 from tickdeck.schema import INDICATOR_ROW
 from tickdeck.session import new_work_dir
 from tickdeck.streaming.bars import BAR_COLUMNS, MinuteBars
 from tickdeck.streaming.indicators import LiveIndicators
+from tickdeck.streaming.dashboard import DashboardSignals
+from tickdeck.streaming.rate import RateStamps
+from tickdeck.streaming.runner import AVAILABLE_NOW, LIVE_TRIGGER, run_until_drained
 from tickdeck.streaming.sinks import ExactlyOnceFolder
 
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0)
@@ -64,11 +67,11 @@ def _assert_equal(got: pd.DataFrame, expected: pd.DataFrame):
     pd.testing.assert_frame_equal(got, expected, check_dtype=False, rtol=1e-9)
 
 
-@pytest.mark.parametrize("files", [3, 7])
-def test_live_indicators_equal_batch(spark, ticks, files):
+@pytest.mark.parametrize("width, trigger", [(80, AVAILABLE_NOW), (30, AVAILABLE_NOW), (80, LIVE_TRIGGER)])
+def test_live_indicators_equal_batch(spark, ticks, width, trigger):
     root = new_work_dir(spark, "test_live")
     job = LiveIndicators(spark, f"{root}/job")
-    replay_in_two_runs(spark, ticks, "batch_id", root, job.process, files=files)
+    replay_batches(ticks, root, job.process, width, trigger)
     job.flush()
     expected = tick_indicators(clean_ticks(first_on_time_deliveries(ticks))).select(*INDICATOR_ROW)
     _assert_equal(_frame(job.results(), ["seq"]), _frame(expected, ["seq"]))
@@ -83,7 +86,7 @@ def test_late_rows_are_dropped(spark, ticks):
 def test_minute_bars_equal_batch(spark, ticks):
     root = new_work_dir(spark, "test_bars")
     job = MinuteBars(spark, f"{root}/job")
-    replay_in_two_runs(spark, ticks, "batch_id", root, job.process, files=4)
+    replay_batches(ticks, root, job.process, 50)
     job.flush()
     expected = close_bars(clean_ticks(first_on_time_deliveries(ticks))).select(*BAR_COLUMNS)
     _assert_equal(_frame(job.results(), ["symbol", "bar_start"]), _frame(expected, ["symbol", "bar_start"]))
@@ -92,7 +95,7 @@ def test_minute_bars_equal_batch(spark, ticks):
 def test_sink_writes_each_row_once(spark, ticks):
     root = new_work_dir(spark, "test_sink")
     job = ExactlyOnceFolder(spark, f"{root}/job")
-    replay_in_two_runs(spark, ticks, "batch_id", root, job.process, files=4)
+    replay_batches(ticks, root, job.process, 50)
     got = job.results().select(*ticks.columns)
     assert got.count() == ticks.count()
     assert got.exceptAll(ticks).count() == 0 and ticks.exceptAll(got).count() == 0
@@ -192,3 +195,59 @@ def test_stream_publish_is_newest_final_row_per_epoch(spark, data_dir):
     assert dict(zip(last_posts.symbol, last_posts.seq)) == dict(zip(newest_per_symbol.symbol, newest_per_symbol.seq))
     payload = json.loads(got.payload.iloc[0])
     assert list(payload) == INDICATOR_ROW[1:] and len(payload["timestamp"]) == 19
+
+
+def _tick(seq, symbol, second, price, batch):
+    event = T0 + dt.timedelta(seconds=second)
+    return (seq, symbol, *[None] * 4, price, *[None] * 6, event, T0 + dt.timedelta(seconds=5 * batch), batch)
+
+
+@pytest.mark.parametrize("job_class", [LiveIndicators, MinuteBars, DashboardSignals])
+def test_result_does_not_depend_on_the_trigger(spark, job_class):
+    """Made-up ticks: one without a symbol moves the watermark, one seq returns with a newer time."""
+    ticks = spark.createDataFrame([
+        _tick(1, "AAA/USD", 10, 100.0, 0), _tick(2, None, 400, 1.0, 0),
+        _tick(3, "AAA/USD", 20, 101.0, 1), _tick(4, "AAA/USD", 410, 102.0, 1),
+        _tick(1, "AAA/USD", 420, 103.0, 2), _tick(5, "AAA/USD", 700, 104.0, 2),
+    ], SCHEMA)
+    results = []
+    for width in (3, 1):
+        root = new_work_dir(spark, "test_trigger")
+        job = job_class(spark, f"{root}/job")
+        replay_batches(ticks, root, job.process, width)
+        job.flush()
+        results.append(job.results().toPandas())
+    keys = ["symbol", "seq"] if "seq" in results[0] else ["symbol", "timestamp"]
+    together, apart = (r.sort_values(keys).reset_index(drop=True) for r in results)
+    assert len(together) == 3
+    pd.testing.assert_frame_equal(together, apart)
+
+
+def test_every_micro_batch_is_reported(spark, tmp_path):
+    spark.range(120).repartition(120, "id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    reports = run_until_drained(stream, lambda rows, epoch: None, str(tmp_path / "checkpoint"))
+    assert len(reports) > 100
+    assert sum(r["numInputRows"] for r in reports) == 120
+
+
+def test_redelivered_rate_batch_is_written_once(spark):
+    rows = spark.createDataFrame([(1, v, T0, v // 3) for v in range(6)],
+                                 "run_id long, value long, timestamp timestamp, batch_id long")
+    job = RateStamps(spark, new_work_dir(spark, "test_rate"))
+    job.process(rows.where("batch_id = 0"), 0)
+    job.process(rows, 1)
+    job.process(rows, 1)
+    got = job.results().orderBy("epoch_id").collect()
+    assert [(r.epoch_id, r.value) for r in got] == [(0, 2), (1, 5)]
+
+
+def test_upserts_keep_the_source_of_earlier_ones(spark):
+    from tickdeck.operators.store import merge_latest
+
+    def rows(*items):
+        return spark.createDataFrame([(s, n, T0) for s, n in items], "symbol string, seq long, timestamp timestamp")
+
+    store = merge_latest(rows(("A", 1), ("B", 1), ("C", 1)), rows(("A", 2), ("D", 1)))
+    store = merge_latest(store, rows(("B", 2), ("A", 1)))
+    assert {r.symbol: r.source for r in store.collect()} == {"A": "ticks", "B": "ticks", "C": "store", "D": "ticks"}

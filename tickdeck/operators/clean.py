@@ -46,12 +46,6 @@ def validate(df: DataFrame, price: str = "last") -> DataFrame:
     )
 
 
-def split_valid(df: DataFrame, price: str = "last") -> tuple[DataFrame, DataFrame]:
-    """LIVE rows for later steps, and the INVALID PAYLOAD rows kept apart."""
-    v = validate(df, price)
-    return v.where(F.col("health") == "LIVE"), v.where(F.col("health") != "LIVE")
-
-
 def filter_symbols(ticks: DataFrame, symbols, symbol: str = "symbol") -> DataFrame:
     """Keep the ticks of the given symbols, matched exactly (a subscription list)."""
     return ticks.where(F.col(symbol).isin(list(symbols)))

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickdeck.operators.sizing import broadcast_if_small
-
 # Batches per group when carrying running maxima in two levels.
 BATCHES_PER_GROUP = 4096
 
@@ -38,49 +36,19 @@ def batch_watermarks(rows: DataFrame, delay_seconds: int = 120, batch: str = "ba
             .select(batch, (seen - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark")))
 
 
-# Arrival batches per group in the coarse lateness filter.
-BATCHES_PER_FILTER_GROUP = 16
-
-
-def _split_by_bound(rows: DataFrame, marks: DataFrame, batch: str, ts: str):
-    """(rows surely on time, candidate rows) by a broadcast per-group bound.
-
-    Watermarks only rise, so within a group of ``BATCHES_PER_FILTER_GROUP``
-    consecutive batches a row newer than the group's last watermark is on
-    time. The bound table has one row per group and is broadcast after a
-    size check; only candidates need the exact per-batch watermark.
-    """
-    group = F.floor(F.col(batch) / BATCHES_PER_FILTER_GROUP)
-    bounds = marks.groupBy(group.alias("_fg")).agg(F.max("watermark").alias("_fg_max"))
-    tagged = rows.withColumn("_fg", group).join(broadcast_if_small(bounds), "_fg", "left")
-    behind = F.col(ts) <= F.col("_fg_max")
-    sure = tagged.where(F.col(ts).isNotNull() & (F.col("_fg_max").isNull() | ~behind)).drop("_fg", "_fg_max")
-    candidates = tagged.where(behind).drop("_fg", "_fg_max")
-    return sure, candidates
-
-
 def late_rows(rows: DataFrame, delay_seconds: int = 120, batch: str = "batch_id",
               ts: str = "timestamp") -> DataFrame:
-    """Rows at or before their batch's watermark, with the ``watermark`` column.
-
-    Most rows are dropped by the broadcast per-group bound where they are
-    read; only the few candidates are joined with the per-batch watermarks.
-    """
-    marks = batch_watermarks(rows, delay_seconds, batch, ts)
-    _, candidates = _split_by_bound(rows, marks, batch, ts)
-    return candidates.join(marks, batch).where(F.col(ts) <= F.col("watermark"))
+    """Rows at or before their batch's watermark, with the ``watermark`` column."""
+    return rows.join(batch_watermarks(rows, delay_seconds, batch, ts), batch).where(F.col(ts) <= F.col("watermark"))
 
 
 def on_time_rows(rows: DataFrame, delay_seconds: int = 120, batch: str = "batch_id",
                  ts: str = "timestamp") -> DataFrame:
     """Rows a watermark keeps: with a time after their batch's watermark (or
     in a batch without one). Rows without a time are not kept."""
-    marks = batch_watermarks(rows, delay_seconds, batch, ts)
-    sure, candidates = _split_by_bound(rows, marks, batch, ts)
-    checked = (candidates.join(marks, batch)
-               .where(F.col("watermark").isNull() | (F.col(ts) > F.col("watermark")))
-               .select(*rows.columns))
-    return sure.unionByName(checked)
+    on_time = F.col("watermark").isNull() | (F.col(ts) > F.col("watermark"))
+    return (rows.join(batch_watermarks(rows, delay_seconds, batch, ts), batch)
+            .where(F.col(ts).isNotNull() & on_time).select(*rows.columns))
 
 
 def first_on_time_deliveries(ticks: DataFrame, delay_seconds: int = 120) -> DataFrame:

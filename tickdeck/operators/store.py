@@ -22,13 +22,15 @@ def merge_latest(stored: DataFrame, candidates: DataFrame, key: str = "symbol",
     """Per ``key``, the newest of stored rows and candidates, whole row.
 
     On an exact tie of ``order`` the candidate wins. ``source`` says whether
-    the stored row stayed ('store') or was replaced ('ticks'). NULL fields of
-    the winner are kept, never filled from older rows.
+    the stored row stayed ('store', or the source it already had) or was
+    replaced ('ticks'). NULL fields of the winner are kept, never filled from
+    older rows.
     """
     cols = [c for c in stored.columns if c != "source"]
-    both = (stored.select(*cols).withColumn("source", F.lit(STORE))
-            .unionByName(candidates.select(*cols).withColumn("source", F.lit(TICKS))))
-    rank = F.struct(*[F.col(c) for c in order], (F.col("source") == TICKS).alias("_new"))
+    source = F.col("source") if "source" in stored.columns else F.lit(STORE)
+    both = (stored.select(*cols, source.alias("source"), F.lit(False).alias("_new"))
+            .unionByName(candidates.select(*cols, F.lit(TICKS).alias("source"), F.lit(True).alias("_new"))))
+    rank = F.struct(*[F.col(c) for c in order], "_new")
     row = F.struct(*[F.col(c) for c in [*cols, "source"]])
     return both.groupBy(key).agg(F.max_by(row, rank).alias("_r")).select("_r.*")
 

@@ -31,13 +31,13 @@ def ticker_channel_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def frame_first_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ticker frame's first tick, as JSON text."""
     lines = read_ticker_frames(spark, tables_dir).select("line_id", "value")
-    return unwrap_frames(filter_channel(lines), first_only=True).select("line_id", tick_text().alias("tick"))
+    return unwrap_frames(lines, first_only=True).select("line_id", tick_text().alias("tick"))
 
 
 def frame_all_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick of every ticker frame with its 0-based position, as JSON text."""
     lines = read_ticker_frames(spark, tables_dir).select("line_id", "value")
-    return unwrap_frames(filter_channel(lines), first_only=False).select(
+    return unwrap_frames(lines, first_only=False).select(
         "line_id", F.col("pos").cast("int").alias("pos"), tick_text().alias("tick"))
 
 
@@ -45,14 +45,14 @@ def tick_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick of every ticker frame decoded into typed fields and ``corrupt``."""
     use_utc(spark)
     lines = read_ticker_frames(spark, tables_dir).select("line_id", "value")
-    elements = unwrap_frames(filter_channel(lines), first_only=False)
+    elements = unwrap_frames(lines, first_only=False)
     return decode_ticks(elements.withColumn("pos", F.col("pos").cast("int")))
 
 
 def finite_price_coercion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every tick element's ``last`` coerced to a finite double or NULL."""
     lines = read_ticker_frames(spark, tables_dir).select("line_id", "value")
-    elements = unwrap_frames(filter_channel(lines), first_only=False)
+    elements = unwrap_frames(lines, first_only=False)
     return elements.select("line_id", F.col("pos").cast("int").alias("pos"), last_price_value().alias("last_value"))
 
 

@@ -153,7 +153,9 @@ def backfill_rows(ticks: DataFrame, start, end, lookback_seconds: int = 120, **o
     start_ts, end_ts = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     lower = F.timestamp_seconds(F.unix_seconds(start_ts) - lookback_seconds)
     search_from = lower - F.expr(f"INTERVAL {ANCHOR_SEARCH_SECONDS} SECONDS")
-    window = clean_ticks(ticks.where((F.col("timestamp") >= lower) & (F.col("timestamp") < end_ts)))
+    # Ticks of one second share their frames, so the last second is read whole.
+    upper = F.timestamp_seconds(F.ceil(F.unix_micros(end_ts) / 1_000_000))
+    window = clean_ticks(ticks.where((F.col("timestamp") >= lower) & (F.col("timestamp") < upper)))
     newest = ["timestamp", "seq"]
     recent = ticks.where((F.col("timestamp") >= search_from) & (F.col("timestamp") < lower))
     found = latest_by(clean_ticks(recent), "symbol", newest)
@@ -162,7 +164,7 @@ def backfill_rows(ticks: DataFrame, start, end, lookback_seconds: int = 120, **o
         older = ticks.where(F.col("timestamp") < search_from).join(missing, "symbol", "left_semi")
         found = found.unionByName(latest_by(clean_ticks(older), "symbol", newest))
     rows = indicators(window.unionByName(found), **options)
-    return rows.where(F.col("timestamp") >= start_ts).select(*INDICATOR_ROW)
+    return rows.where((F.col("timestamp") >= start_ts) & (F.col("timestamp") < end_ts)).select(*INDICATOR_ROW)
 
 
 def indicator_range_backfill(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:

@@ -9,9 +9,8 @@ from tickdeck.functions import text
 from tickdeck.operators.clean import validate, with_epoch_seconds
 from tickdeck.operators.latest import last_per_batch, latest_per_symbol
 from tickdeck.operators.lateness import late_rows
-from tickdeck.operators.sizing import broadcast_if_small
 from tickdeck.schema import TICK_FIELDS
-from tickdeck.session import use_utc
+from tickdeck.session import new_work_dir, use_utc
 from tickdeck.sources.tables import read_pairs, read_rate_rows, read_ticks
 
 
@@ -22,9 +21,15 @@ def tick_epoch_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tick_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every tick marked LIVE or INVALID PAYLOAD by whether its price is finite."""
+    """Every tick marked LIVE or INVALID PAYLOAD by whether its price is finite.
+
+    The table is written with one folder per mark, so later steps read the LIVE
+    rows and the rejected ones stay apart for inspection.
+    """
     ticks = read_ticks(spark, tables_dir).select("seq", "received_at", "last")
-    return validate(ticks).select("seq", "received_at", "health")
+    path = new_work_dir(spark, "tick_validation")
+    validate(ticks).write.partitionBy("health").parquet(path)
+    return spark.read.parquet(path).select("seq", "received_at", "health")
 
 
 def latest_tick_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,14 +44,10 @@ def batch_last_tick(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def subscribed_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ticks of the pairs the collector subscribes to, symbols matched exactly.
-
-    The pair list is a reference table; it is broadcast only after its row
-    count is checked, otherwise the semi join shuffles.
-    """
+    """Ticks of the pairs the collector subscribes to, symbols matched exactly."""
     ticks = read_ticks(spark, tables_dir)
     subscribed = read_pairs(spark, tables_dir).where(F.col("subscribed")).select("symbol").distinct()
-    return ticks.join(broadcast_if_small(subscribed), "symbol", "left_semi").select(*ticks.columns)
+    return ticks.join(subscribed, "symbol", "left_semi").select(*ticks.columns)
 
 
 def timestamp_text_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:

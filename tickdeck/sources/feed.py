@@ -39,63 +39,42 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return reader.format("text").load(path)
 
 
-def _frame(value: str = "value") -> Column:
-    """The line's JSON value; NULL if it is unreadable or if anything follows it.
+def _parsed_frames(lines: DataFrame, channel: str, value: str) -> DataFrame:
+    """The lines that are frames of ``channel``, with their JSON as VARIANT column ``_line``.
 
-    The parser stops after the first value, so the line is read as the only
-    element of an array.
+    The parser stops after the first value, so each line is read as the only
+    element of an array: a second element means that text follows the object.
+    Passing the value through ``explode`` keeps the optimizer from repeating the
+    parse in the filter and in every later column.
     """
     line = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    return F.when(F.try_variant_get(line, "$[1]", "variant").isNull(), F.try_variant_get(line, "$[0]", "variant"))
-
-
-def is_ticker_frame(value: str = "value", channel: str = TICKER_CHANNEL) -> Column:
-    """A complete JSON object whose top-level ``channel`` is exactly ``channel``.
-
-    Non-string channels never equal the name, and an unreadable, truncated or
-    empty line parses to NULL.
-    """
-    return F.coalesce(F.try_variant_get(_frame(value), "$.channel", "string") == F.lit(channel), F.lit(False))
+    parsed = lines.select("*", F.explode(F.array(line)).alias("_line"))
+    alone = F.try_variant_get("_line", "$[1]", "variant").isNull()
+    return parsed.where(alone & (F.try_variant_get("_line", "$[0].channel", "string") == F.lit(channel)))
 
 
 def filter_channel(lines: DataFrame, channel: str = TICKER_CHANNEL, value: str = "value") -> DataFrame:
-    """Keep the lines that are frames of ``channel``; other columns unchanged."""
-    return spread(lines).where(is_ticker_frame(value, channel))
-
+    """Keep the lines that are frames of ``channel``; other columns unchanged.
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread decoding over all cores when the scan gives fewer partitions.
-
-    Decoding JSON is CPU-bound. A large feed already scans as many file
-    splits, so this only redistributes small inputs (a few files) and never
-    reshuffles a large one.
+    A frame is a complete JSON object whose top-level ``channel`` is exactly
+    ``channel``. Unreadable, truncated and empty lines are dropped.
     """
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
+    return _parsed_frames(lines, channel, value).drop("_line")
 
-def _data(value: str = "value") -> Column:
-    """The frame's ``data`` as an array of VARIANT values; NULL unless an array."""
-    return F.try_variant_get(_frame(value), "$.data", "array<variant>")
 
-
-def unwrap_frames(frames: DataFrame, first_only: bool = True, value: str = "value") -> DataFrame:
-    """One row per tick element of each frame, as VARIANT column ``tick_v``.
+def unwrap_frames(lines: DataFrame, first_only: bool = True, value: str = "value",
+                  channel: str = TICKER_CHANNEL) -> DataFrame:
+    """One row per tick element of each frame of ``channel``, as VARIANT column ``tick_v``.
 
     ``first_only`` keeps element 0 and discards the rest; otherwise every
     element is kept with its 0-based ``pos``. Frames whose data is missing,
     null, not an array or empty give no row.
     """
-    keep = [c for c in frames.columns if c != value]
-    with_data = frames.select(*keep, _data(value).alias("_data"))
+    keep = [c for c in lines.columns if c != value]
+    data = F.try_variant_get("_line", "$[0].data", "array<variant>")
     if first_only:
-        return (with_data.where(F.size("_data") > 0)
-                .select(*keep, F.lit(0).alias("pos"), F.get(F.col("_data"), 0).alias("tick_v")))
-    return with_data.select(*keep, F.posexplode("_data").alias("pos", "tick_v"))
+        data = F.slice(data, 1, 1)
+    return _parsed_frames(lines, channel, value).select(*keep, F.posexplode(data).alias("pos", "tick_v"))
 
 
 def tick_text(tick_v: str = "tick_v") -> Column:
@@ -179,7 +158,7 @@ def ingest_frames(lines: DataFrame, value: str = "value") -> DataFrame:
 
     A line gives a row only when its first data element is a JSON object.
     """
-    first = unwrap_frames(filter_channel(lines, value=value), first_only=True, value=value)
+    first = unwrap_frames(lines, first_only=True, value=value)
     first = first.where(_fields(F.col("tick_v")).isNotNull())
     return decode_ticks(first).drop("pos")
 

@@ -1,9 +1,8 @@
 """One-minute bars closed on the tick stream, each emitted once.
 
 A bar is final once the watermark for the next arrival batch reaches the end
-of its minute: no later on-time tick can fall into it. Pending bars (at most a
-few minutes per symbol) are the only state; a copy of a tick changes no close,
-so bars need no sequence-number state.
+of its minute: no later on-time tick can fall into it. State holds pending bars
+(at most a few minutes per symbol) and the log of sequence numbers kept so far.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tickdeck.operators.bars import close_bars
 from tickdeck.operators.latest import latest_by
 from tickdeck.streaming.epochs import EpochFolders, EpochLog
-from tickdeck.streaming.keep import DELAY_SECONDS, kept_ticks, seen_max
+from tickdeck.streaming.keep import DELAY_SECONDS, SeenSeqs, kept_ticks, seen_max
 
 BAR_COLUMNS = ["symbol", "bar_start", "seq", "timestamp", "last"]
 BAR_SECONDS = 60
@@ -41,6 +40,7 @@ class MinuteBars:
         self.delay = delay_seconds
         self.log = EpochLog(spark, f"{root}/commits", "max_us long")
         self.state = EpochFolders(spark, f"{root}/state")
+        self.seen = SeenSeqs(spark, f"{root}/seen")
         self.out = EpochFolders(spark, f"{root}/out")
 
     def _advance(self, pending, candidates, final_until_us, epoch, max_us):
@@ -53,10 +53,12 @@ class MinuteBars:
         prev = self.log.latest_before(epoch)
         carried = None if prev is None else prev["max_us"]
         pending = None if prev is None else self.state.read(prev["epoch"])
-        candidates = close_bars(kept_ticks(batch, carried, None, self.delay))
+        kept = kept_ticks(batch, carried, self.seen.before(batch, epoch), self.delay).persist()
+        self.seen.add(kept, epoch)
         new_max = seen_max(batch, carried)
         final_until = None if new_max is None else new_max - self.delay * 1_000_000
-        self._advance(pending, candidates, final_until, epoch, new_max)
+        self._advance(pending, close_bars(kept), final_until, epoch, new_max)
+        kept.unpersist()
 
     def flush(self) -> None:
         last = self.log.latest_before()

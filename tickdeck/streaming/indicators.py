@@ -24,7 +24,7 @@ from tickdeck.operators.indicators import tick_indicators
 from tickdeck.operators.latest import latest_by
 from tickdeck.schema import INDICATOR_ROW
 from tickdeck.streaming.epochs import EpochFolders, EpochLog
-from tickdeck.streaming.keep import DELAY_SECONDS, kept_ticks, seen_max
+from tickdeck.streaming.keep import DELAY_SECONDS, SeenSeqs, kept_ticks, seen_max
 
 LOOKBACK_SECONDS = 120
 STATE_COLUMNS = ["seq", "symbol", "bid", "bid_qty", "ask", "ask_qty", "last", "volume", "vwap", "low",
@@ -41,6 +41,7 @@ class LiveIndicators:
         self.lookback = lookback_seconds
         self.log = EpochLog(spark, f"{root}/commits", "max_us long")
         self.state = EpochFolders(spark, f"{root}/state")
+        self.seen = SeenSeqs(spark, f"{root}/seen")
         self.out = EpochFolders(spark, f"{root}/out")
 
     def _previous(self, epoch: int):
@@ -77,12 +78,14 @@ class LiveIndicators:
     def process(self, batch: DataFrame, epoch: int) -> None:
         """``foreachBatch`` body for one micro-batch of ticks."""
         carried_max, held = self._previous(epoch)
-        known = None if held is None else held.where(~F.col("emitted")).select("seq")
-        kept = kept_ticks(batch, carried_max, known, self.delay).withColumn("emitted", F.lit(False))
+        kept = kept_ticks(batch, carried_max, self.seen.before(batch, epoch), self.delay)
+        kept = kept.withColumn("emitted", F.lit(False)).persist()
+        self.seen.add(kept, epoch)
         held = kept.select(*STATE_COLUMNS) if held is None else held.unionByName(kept.select(*STATE_COLUMNS))
         new_max = seen_max(batch, carried_max)
         final_until = None if new_max is None else new_max - self.delay * 1_000_000
         self._advance(held, final_until, epoch, new_max)
+        kept.unpersist()
 
     def flush(self) -> None:
         """End of a finite stream: finalise every pending row as one more epoch."""
@@ -92,10 +95,6 @@ class LiveIndicators:
         carried_max, held = self._previous(last["epoch"] + 1)
         self._advance(held, 2**62, last["epoch"] + 1, carried_max)
 
-    def out_schema(self):
-        """Schema of the output folders (indicator rows and their epoch)."""
-        return self.out.read_committed(self.log).schema
-
     def results(self) -> DataFrame | None:
         rows = self.out.read_committed(self.log)
         return None if rows is None else rows.select(*INDICATOR_ROW)

@@ -7,18 +7,52 @@ applied per ``batch_id`` inside it, seeded with the greatest event time
 carried from earlier micro-batches. The result does not depend on how many
 arrival batches a trigger reads.
 
+A redelivered ``seq`` may return long after its first arrival. ``SeenSeqs`` logs
+the numbers each micro-batch kept, filed by number range, so a micro-batch reads
+only the ranges it holds itself.
+
 Times are carried as epoch microseconds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdeck.operators.clean import with_epoch_seconds
 from tickdeck.functions.numeric import finite_or_null
+from tickdeck.streaming.epochs import path_missing
 
 DELAY_SECONDS = 120
+# Sequence numbers per folder of the log of kept ticks.
+SEQS_PER_FOLDER = 10_000_000
+
+
+class SeenSeqs:
+    """Sequence numbers kept so far, under ``<path>/seq_range=<r>/epoch=<e>``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def before(self, batch: DataFrame, epoch: int) -> DataFrame | None:
+        """Numbers that epochs before ``epoch`` kept, in the ranges that ``batch`` holds."""
+        ranges = [r[0] for r in batch.select(F.floor(F.col("seq") / SEQS_PER_FOLDER)).distinct().collect()]
+        folders = ",".join(str(r) for r in ranges if r is not None)
+        try:
+            seen = (self.spark.read.schema("seq long, seq_range long, epoch long").option("basePath", self.path)
+                    .parquet(f"{self.path}/seq_range={{{folders}}}"))
+        except Exception as err:
+            if path_missing(err):
+                return None
+            raise
+        return seen.where(F.col("epoch") < int(epoch)).select("seq")
+
+    def add(self, kept: DataFrame, epoch: int) -> None:
+        """Log the numbers of ``kept``; a retried epoch overwrites its own folders."""
+        (kept.select("seq", F.floor(F.col("seq") / SEQS_PER_FOLDER).alias("seq_range"), F.lit(int(epoch)).alias("epoch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("seq_range", "epoch").parquet(self.path))
 
 
 def _lit_micros(value):
@@ -58,8 +92,8 @@ def kept_ticks(batch: DataFrame, carried_max_us: int | None, known_seqs: DataFra
     """Clean, on-time, first deliveries: what the live jobs compute on.
 
     Drops late rows, rows without symbol or time, and every copy of a ``seq``
-    after its first arrival (within this trigger by arrival order, and against
-    ``known_seqs`` still held in state). ``last`` is read through the NaN rule
+    after its first arrival (within this trigger by arrival order, and those in
+    ``known_seqs``, kept by earlier ones). ``last`` is read through the NaN rule
     and ``sec`` added.
     """
     # Rows without a symbol still move the watermark.
@@ -69,9 +103,3 @@ def kept_ticks(batch: DataFrame, carried_max_us: int | None, known_seqs: DataFra
     if known_seqs is not None:
         rows = rows.join(known_seqs, "seq", "left_anti")
     return with_epoch_seconds(rows.withColumn("last", finite_or_null("last")))
-
-
-def with_lateness(ticks: DataFrame, delay_seconds: int = DELAY_SECONDS, ts: str = "timestamp") -> DataFrame:
-    """Spark's own event-time watermark on a tick stream, for stateful consumers
-    that read one arrival batch per trigger (e.g. ``groupBy(window(...))``)."""
-    return ticks.withWatermark(ts, f"{int(delay_seconds)} seconds")
