@@ -226,7 +226,7 @@ def test_result_does_not_depend_on_the_trigger(spark, job_class):
 def test_every_micro_batch_is_reported(spark, tmp_path):
     spark.range(120).repartition(120, "id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
-    reports = run_until_drained(stream, lambda rows, epoch: None, str(tmp_path / "checkpoint"))
+    reports = run_until_drained(stream, lambda rows, epoch: rows.count(), str(tmp_path / "checkpoint"))
     assert len(reports) > 100
     assert sum(r["numInputRows"] for r in reports) == 120
 
