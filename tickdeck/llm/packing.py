@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ from tickdeck.llm.storage import read_documents, saved, shared
 CAPACITY = 1024
 END_TOKEN = 2
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 200_000
+CACHED_WORDS = 400_000
 
 
 class Words(dict):
@@ -42,26 +43,28 @@ class Words(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
+        found = self.encoding.encode_ordinary(word)
+        ids = self[word] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
 
 def tokenizer(ranks: bytes):
     """A function from text to token ids (bytes of 32-bit numbers) for a byte-level vocabulary of ranks.
 
-    No token reaches from one word over a single space into the next, so a text
-    is encoded word by word, and frequent words only once.
+    No token reaches from one word over a single space or line end into the
+    next, so a text is encoded word by word, and frequent words only once.
     """
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
     words = Words(tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={}))
-    beside = re.compile(r"\s |\s\Z| \s|\A ")
+    other_space = re.compile(r"[^\S \n]")
 
     def encode(text: str) -> bytes:
-        if beside.search(text):  # white space of several characters is one unit: cut only where a word follows a single space
+        # White space of several characters can be one unit, but for two line ends before a word.
+        if any(run in text for run in ("  ", " \n", "\n ", "\n\n\n", "\0")) or text.endswith("\n\n") or other_space.search(text):
             parts = re.split(r"(?<=\S)(?= \S)", text)
-            return b"".join(map(words.__getitem__, parts))
-        first, *rest = text.split(" ")
-        return words[first] + b"".join([words[" " + word] for word in rest])
+        else:
+            parts = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        return b"".join(map(words.__getitem__, parts))
 
     return encode
 
