@@ -104,6 +104,42 @@ def test_decoder_matches_plain_python(spark, data_dir, scale):
     for line_id, value in zip(lines.line_id, lines.value):
         if line_id in by_line:
             assert strict_json(value)["data"][0] == by_line[line_id]
+    frames = [(line_id, strict_json(value).get("data")) for line_id, value in zip(lines.line_id, lines.value) if line_id in set(kept)]
+    every = [(line_id, pos, e) for line_id, data in frames if isinstance(data, list) for pos, e in enumerate(data)]
+    found = [(r["line_id"], r["pos"], json.loads(r["tick"])) for r in feed.frame_all_ticks(spark, tables).collect()]
+    assert sorted(found, key=lambda r: r[:2]) == sorted(every, key=lambda r: r[:2])
+
+
+def test_feed_indicators_equal_plain_python(spark, tmp_path):
+    # Made-up ticks (line, symbol, second, price): two in one second, a repeated line, one without a price.
+    ticks = [(0, "A", 0, 10.0), (1, "A", 20, 13.0), (2, "A", 20, 11.0), (2, "A", 20, 11.0), (3, "A", 70, None),
+             (4, "A", 75, 12.0), (5, "A", 76, 11.5), (6, "B", 75, 5.0)]
+    start = dt.datetime(2025, 6, 2, 10)
+    lines = [(k, start, "c", json.dumps({"channel": "ticker", "data": [
+        {"symbol": s, "last": price, "timestamp": (start + dt.timedelta(seconds=at)).isoformat() + "Z"}]})) for k, s, at, price in ticks]
+    spark.createDataFrame(lines, "line_id long, received_at timestamp, conn_id string, value string").write.parquet(
+        str(tmp_path / "ticker_frames.parquet"))
+    got = feed.feed_indicators(spark, str(tmp_path)).collect()
+    assert sorted(r["line_id"] for r in got) == [t[0] for t in ticks]
+
+    moves, before = [], {}
+    for _, symbol, at, price in ticks:
+        last = before.get(symbol)
+        moves.append((symbol, at, 0.0 if price is None or last is None else price - last))
+        before[symbol] = price
+
+    def mean(rows, symbol, at, seconds):
+        own = [v for s, t, v in rows if s == symbol and at - seconds <= t <= at and v is not None]
+        return sum(own) / len(own) if own else None
+
+    prices = [t[1:] for t in ticks]
+    for row in got:
+        _, symbol, at, _ = next(t for t in ticks if t[0] == row["line_id"])
+        for name, seconds in (("ma30s", 30), ("ma1m", 60), ("ma3m", 120)):
+            assert row[name] == pytest.approx(mean(prices, symbol, at, seconds)), (row, name)
+        gain = mean([(s, t, max(v, 0)) for s, t, v in moves], symbol, at, 60)
+        loss = mean([(s, t, max(-v, 0)) for s, t, v in moves], symbol, at, 60)
+        assert row["rsi1m"] == pytest.approx(100 - 100 / (1 + gain / loss) if loss else 100)
 
 
 def test_finite_price_coercion_rules(spark):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 OWN, HALO, ANCHOR = 0, 1, 2
 
-DEFAULT_BUCKET_SECONDS = 3600
+DEFAULT_BUCKET_SECONDS = 600
 
 _SEQ_SHIFT = Decimal(2 ** 63)
 _KEY_BASE = Decimal(10 ** 20)

@@ -32,6 +32,13 @@ def _slim_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_ticks(read_ticks(spark, tables_dir).select("seq", "symbol", "last", "timestamp", "received_at"))
 
 
+def _stored(bars: DataFrame) -> DataFrame:
+    """Write bars once and read them back: several steps use them, and each would run the ticks' windows again."""
+    path = new_work_dir(bars.sparkSession, "bars")
+    bars.write.parquet(path)
+    return bars.sparkSession.read.schema(bars.schema).parquet(path)
+
+
 def minute_close_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and UTC minute, the closing tick with a valid price."""
     use_utc(spark)
@@ -41,14 +48,14 @@ def minute_close_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bar, the mean of the last 5, 10 and 30 closes of its symbol."""
     use_utc(spark)
-    bars = close_bars(_slim_ticks(spark, tables_dir)).select("symbol", "bar_start", "last")
+    bars = _stored(close_bars(_slim_ticks(spark, tables_dir)).select("symbol", "bar_start", "last"))
     return bar_averages(bars).select("symbol", "bar_start", "last", "ma5", "ma10", "ma30")
 
 
 def bar_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bar, the 5, 10 and 30 bar exponential moving averages of closes."""
     use_utc(spark)
-    bars = close_bars(_slim_ticks(spark, tables_dir)).select("symbol", "bar_start", "last")
+    bars = _stored(close_bars(_slim_ticks(spark, tables_dir)).select("symbol", "bar_start", "last"))
     return bar_emas(bars).select("symbol", "bar_start", "last", "ema5", "ema10", "ema30")
 
 
@@ -60,7 +67,7 @@ def series(ticks: DataFrame, readings: bool = False) -> DataFrame:
     ``panel`` does not read the finished series twice.
     """
     rows = indicators(clean_ticks(ticks.select("seq", "symbol", "last", "timestamp", "received_at")))
-    bars = close_bars(rows, carry=("rsi1m",))
+    bars = _stored(close_bars(rows, carry=("rsi1m",)))
     if readings:
         bars = with_previous_and_count(bars, "symbol", "bar_start", "last")
     bars = bar_emas(bar_averages(bars))
