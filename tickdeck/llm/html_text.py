@@ -3,7 +3,9 @@
 Every paragraph gives points for its length and its commas to the elements
 around it, fewer the farther they are, and fewer the more of its text is links.
 The best container is the page's article. It is kept with those of its siblings
-that score well themselves.
+that score well themselves. If the page does not mark its article, paragraphs and
+loose text beside the container belong to it too if they read like prose, and
+headings if they lead to text that is kept.
 """
 
 from __future__ import annotations
@@ -40,6 +42,10 @@ ASIDE_NAMES = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|ban
     |sidebar|aside|complementary|widgets?|menu|navbar|navigation|nav|breadcrumbs?|pagination|pager|toolbar|footer|header|masthead|contentinfo
     |comments?|disqus|repl(?:y|ies)|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search)(?![a-z])""",
                          re.I | re.X)
+# Elements whose points go to the element around them.
+PASSAGE = re.compile(r"p|pre|h\d|li|dd|dt|td|th|blockquote")
+SENTENCE_END = re.compile(r"""[.!?:…。！？]["'”’»)\]]*$""")
+PROSE_LENGTH = 80
 CONTENT_NAMES = re.compile(r"article|content(?!info)|main|story|post(?!er)|entry|has-|with-", re.I)
 
 
@@ -144,7 +150,7 @@ def main_text(page: str) -> str:
             element = element.parent
         holders.append(element)
         points = (1 + text.count(",") + len(text) / 100) * (1 - links)
-        near = element.parent if element.parent and re.fullmatch(r"p|pre|h\d|li|dd|dt|td|th|blockquote", element.tag) else element
+        near = element.parent if element.parent and PASSAGE.fullmatch(element.tag) else element
         above, share = near, 1.0
         while above:
             above.score += points * share
@@ -156,24 +162,33 @@ def main_text(page: str) -> str:
         value = element.score * (1 - element.links / max(1, element.size))
         if value > most or value == most and element.tag in ("article", "main"):
             best, most = element, value
-    for element in _upwards(best):
-        if element.tag in ("article", "main"):
-            best = element
-            break
-    kept = []
-    for (_, text, links), holder in zip(blocks, holders):
-        child = None
+    marked = next((e for e in _upwards(best) if e.tag in ("article", "main")), None)
+    best = marked or best
+    while not marked and best.parent and best.parent.size == best.size:  # a wrapper with no other text
+        best = best.parent
+    kept, follows = [], False
+    for (_, text, links), holder in zip(reversed(blocks), reversed(holders)):
+        child, keep = None, False
         for element in _upwards(holder):
             if element is best:
-                kept.append(text)
+                keep = True
                 break
             if element is best.parent:
                 # A sibling of the best container, or text beside it.
-                if links < 0.5 and (child.score if child else 0) >= max(2.0, 0.2 * most):
-                    kept.append(text)
+                keep = links < 0.5 and (child.score if child else 0) >= max(2.0, 0.2 * most)
+                if not keep and not marked and (child is None or child is holder and PASSAGE.fullmatch(child.tag)):
+                    keep = _is_prose(text, links) or bool(child and child.tag[0] == "h" and follows and links < 0.5)
                 break
             child = element
-    return "\n\n".join(kept)
+        if keep:
+            kept.append(text)
+        follows = keep
+    return "\n\n".join(reversed(kept))
+
+
+def _is_prose(text: str, links: float) -> bool:
+    """Whether a text is long and mostly not links, or a short sentence without any."""
+    return links < 0.5 if len(text) >= PROSE_LENGTH else not links and bool(SENTENCE_END.search(text))
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:
