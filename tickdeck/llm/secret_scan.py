@@ -5,7 +5,8 @@ A linear-chain conditional random field then tags every token as the beginning
 of a secret, inside one, or outside, from the token's shape, the words around it
 and the kind of file. It learns from a bounded sample of the corpus in which the
 patterns mark the secrets, with made-up credentials written in further formats.
-What it tags outside the patterns' spans is added to them.
+What it tags outside the patterns' spans is added to them, also if it is only the
+rest of a secret that a pattern found in part.
 """
 
 from __future__ import annotations
@@ -297,6 +298,16 @@ def _likelihood_gradients(tagger, shape, context, tag, real) -> list[np.ndarray]
     return [count(shape.ravel(), flat, SHAPES) + 1e-5 * shapes, d_context + 1e-4 * words, d_moves + 1e-5 * moves]
 
 
+def uncovered(start: int, end: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The parts from ``start`` to ``end`` that lie in none of the sorted spans."""
+    parts = []
+    for a, b in spans:
+        if start < min(a, end):
+            parts.append((start, min(a, end)))
+        start = max(start, b)
+    return parts + [(start, end)] * (start < end)
+
+
 def all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """``kind, start, end`` in code points of the secrets of each text, by start, then kind."""
     texts = pc.fill_null(texts, "")
@@ -308,10 +319,9 @@ def all_spans(texts: pa.Array, tagger: Tagger) -> list[list[tuple[str, int, int]
             text = texts[k].as_py()
             raw = text.encode() if tagged else b""
             found = pattern_spans(text)
+            patterns = sorted((a, b) for _, a, b in found)
             for a, b in tagged:
-                a, b = len(raw[:a].decode()), len(raw[:b].decode())
-                if all(b <= x or y <= a for _, x, y in found):
-                    found.append(("tagged", a, b))
+                found += [("tagged", *rest) for rest in uncovered(len(raw[:a].decode()), len(raw[:b].decode()), patterns)]
             found.sort(key=lambda s: (s[1], KINDS.index(s[0])))
         spans.append(found)
     return spans
@@ -337,10 +347,10 @@ def find_secrets(docs: DataFrame, tagger: Tagger, doc_id: str = "doc_id", text:
 
 
 def mask(text: str, spans: list[tuple[str, int, int]], mark: str = "[secret]") -> str:
-    """The text with every secret value replaced; the name before an assigned one stays."""
+    """The text with every secret value replaced; the name before an assigned one stays. Touching values share a mark."""
     out, last = [], 0
     for a, b in sorted((b - len(ASSIGN.match(text, a)[2]) if kind == "assign" else a, b) for kind, a, b in spans):
-        if a >= last:
+        if a > last or not out:
             out += [text[last:a], mark]
         last = max(last, b)
     return "".join([*out, text[last:]])
