@@ -108,6 +108,11 @@ def fit(sample: pd.DataFrame) -> LanguageModel:
     return LanguageModel(list(languages), family, weights, bias)
 
 
+def has_letters():
+    """Whether ``text`` holds a letter; false for null."""
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``lang_score`` for every whole text; columns of these names are replaced.
 
@@ -124,11 +129,10 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             numbers, scores = (np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, int), np.zeros(0))
             yield pa.StructArray.from_arrays([names.take(pa.array(numbers)), pa.array(scores, pa.float64())], ["lang_pred", "lang_score"])
 
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     found = run(F.col("text"))
     return docs.withColumn("lang_pred", found).withColumns({
-        "lang_score": F.when(lettered, F.col("lang_pred.lang_score")).otherwise(0.0),
-        "lang_pred": F.when(lettered, F.col("lang_pred.lang_pred")).otherwise(UNKNOWN)})
+        "lang_score": F.when(has_letters(), F.col("lang_pred.lang_score")).otherwise(0.0),
+        "lang_pred": F.when(has_letters(), F.col("lang_pred.lang_pred")).otherwise(UNKNOWN)})
 
 
 def fitted_model(docs: DataFrame) -> LanguageModel:
@@ -138,9 +142,9 @@ def fitted_model(docs: DataFrame) -> LanguageModel:
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` without those whose language cannot be told; a missing ``lang`` is filled in."""
-    told = identify(docs, model).filter(F.col("lang_pred") != UNKNOWN)
-    return told.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """``docs`` without null texts and texts without letters; a missing ``lang`` is filled in if the model knows any language."""
+    told = identify(docs.filter(has_letters()), model)
+    return told.withColumn("lang", F.coalesce("lang", F.nullif("lang_pred", F.lit(UNKNOWN)))).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
