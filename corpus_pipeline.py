@@ -37,7 +37,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences."""
-    return packing.packed_documents(docs, packing.read_ranks())
+    return packing.packed_documents(docs, packing.read_vocabulary())
 
 
 STAGES = [

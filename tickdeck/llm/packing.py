@@ -11,10 +11,12 @@ pieces of each length and looks up their places in the plan.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 import struct
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -48,17 +50,28 @@ class Words(dict):
         return ids
 
 
-def tokenizer(ranks: bytes):
-    """A function from text to token ids (bytes of 32-bit numbers) for a byte-level vocabulary of ranks.
+@dataclass
+class Vocabulary:
+    ranks: bytes  # a line for each byte-level token: base64, then its id
+    added: dict[str, int]  # ids of texts that are always one token, such as <|endoftext|>
 
-    No token reaches from one word over a single space or line end into the
-    next, so a text is encoded word by word, and frequent words only once.
+
+def tokenizer(vocabulary: Vocabulary):
+    """A function from text to token ids (bytes of 32-bit numbers) for a byte-level vocabulary.
+
+    Added tokens cut a text first. No other token reaches from one word over a
+    single space or line end into the next, so what lies between them is encoded
+    word by word, and frequent words only once.
     """
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.ranks.splitlines())}
+    added = {token: struct.pack("<I", number) for token, number in vocabulary.added.items()}
+    cuts = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
     words = Words(tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=table, special_tokens={}))
     other_space = re.compile(r"[^\S \n]")
 
     def encode(text: str) -> bytes:
+        if any(token in text for token in added):
+            return b"".join(added[part] if part in added else encode(part) for part in cuts.split(text))
         # White space of several characters can be one unit, but for two line ends before a word.
         if any(run in text for run in ("  ", " \n", "\n ", "\n\n\n", "\0")) or text.endswith("\n\n") or other_space.search(text):
             parts = re.split(r"(?<=\S)(?= \S)", text)
@@ -69,14 +82,14 @@ def tokenizer(ranks: bytes):
     return encode
 
 
-def pieces(docs: DataFrame, ranks: bytes, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
+def pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, end_token: int = END_TOKEN) -> DataFrame:
     """``doc_id, piece, start, length, ids``: every document's token ids and the end token, cut only if over ``capacity``.
 
     A cut document has pieces of ``capacity`` ids; its first piece has what is
     left over. ``ids`` are little-endian 32-bit numbers. A null or empty text
     has the end token alone. Other columns are ignored.
     """
-    received = shared(docs.sparkSession, ranks)
+    received = shared(docs.sparkSession, vocabulary)
     end = np.array([end_token], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,18 +201,22 @@ def pack(lengths: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return placed.select(*own.columns, "_place.sequence_id", "_place.offset")
 
 
-def packed_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
+def packed_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """All documents' pieces with a checksum of their ids and their place in the sequences."""
-    cut = pieces(docs, ranks).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    cut = pieces(docs, vocabulary).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(saved(cut, "packing"))
 
 
-def read_ranks(path: str | None = None) -> bytes:
-    """A vocabulary file of ranks; by default the byte-level one in the folder ``TOKENIZER_DIR``."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        return file.read()
+def read_vocabulary(path: str | None = None) -> Vocabulary:
+    """A file of ranks, and the added tokens from the tokenizer's JSON file beside it.
+
+    By default these are the byte-level ones in the folder ``TOKENIZER_DIR``.
+    """
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(path, "rb") as ranks, open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as settings:
+        return Vocabulary(ranks.read(), {token["content"]: token["id"] for token in json.load(settings)["added_tokens"]})
 
 
 def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens."""
-    return packed_documents(read_documents(spark, tables_dir), read_ranks())
+    return packed_documents(read_documents(spark, tables_dir), read_vocabulary())
