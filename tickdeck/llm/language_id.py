@@ -1,15 +1,16 @@
 """Language identification in two steps: the family first, then the language in it.
 
 Texts are counted as hashed three-byte pieces of lower-cased letters. A linear
-support vector machine for each family (one against the rest) picks the family,
-and one for each language of that family, trained only against its relatives,
-picks the language. All are trained in numpy on a bounded sample.
+support vector machine for each family (one against the rest) picks the family.
+In it, one for each pair of languages votes for one of the two, and most votes
+win. All are trained in numpy on a bounded sample.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -55,21 +56,29 @@ def pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class LanguageModel:
     languages: list[str]
     family: np.ndarray  # number of each language's family
-    weights: np.ndarray  # by piece: families, then languages
+    pairs: np.ndarray  # numbers of every two related languages
+    weights: np.ndarray  # by piece: families, then pairs
     bias: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of each text's language, and a score from 0 to 1."""
         numbers, at = pieces(texts)
         count = np.maximum(1, sums_by_text((numbers > 0).astype(np.int64), at))[:, None]
-        margins = sums_by_text(self.weights[numbers], at) / count + self.bias
+        sums = [sums_by_text(self.weights[:, k : k + 8][numbers], at) for k in range(0, len(self.bias), 8)]  # few at once, for memory
+        margins = np.concatenate(sums, axis=1) / count + self.bias
         families = margins[:, : self.family.max() + 1]
         family = np.argmax(families, axis=1)
-        own = np.where(self.family == family[:, None], margins[:, families.shape[1] :], -np.inf)
-        language = np.argmax(own, axis=1)
+        votes = np.where(self.family == family[:, None], 0.0, -np.inf)
+        least = np.full(votes.shape, np.inf)  # a language's margin over its closest relative
+        for (a, b), margin in zip(self.pairs, margins[:, families.shape[1] :].T):
+            votes[:, a] += margin >= 0
+            votes[:, b] += margin < 0
+            least[:, a] = np.minimum(least[:, a], margin)
+            least[:, b] = np.minimum(least[:, b], -margin)
+        sure = np.where(np.isinf(least), 1, sigmoid(2 * np.where(np.isinf(least), 0, least)))
+        language = np.argmax(votes + sure / 2, axis=1)  # of languages with as many votes, the surest
         rows = np.arange(len(language))
-        alone = (self.family == family[:, None]).sum(axis=1) == 1
-        return language, sigmoid(2 * families[rows, family]) * np.where(alone, 1, sigmoid(2 * own[rows, language]))
+        return language, sigmoid(2 * families[rows, family]) * sure[rows, language]
 
 
 def fit_one_against_rest(x: np.ndarray, classes: np.ndarray, count: int, steps: int = 120) -> tuple[np.ndarray, np.ndarray]:
@@ -89,23 +98,21 @@ def fit(sample: pd.DataFrame) -> LanguageModel:
     """Train on ``text, lang`` rows. From an empty sample comes a model that only knows ``und``."""
     codes, languages = pd.factorize(sample["lang"], sort=True)
     if not len(languages):
-        return LanguageModel([UNKNOWN], np.zeros(1, int), np.zeros((1 << PIECE_BITS, 2), np.float32), np.zeros(2, np.float32))
+        return LanguageModel([UNKNOWN], np.zeros(1, int), np.zeros((0, 2), int), np.zeros((1 << PIECE_BITS, 1), np.float32), np.zeros(1, np.float32))
     family, names = pd.factorize(np.array([FAMILY_OF.get(x, x) for x in languages], object))
     x = piece_shares(pa.array(sample["text"], pa.string()), LETTERS, PIECE_BITS)
     scale = even_scale(x)
     x *= scale
-    weights = np.zeros((x.shape[1], len(names) + len(languages)), np.float32)
+    pairs = np.array([p for p in combinations(range(len(languages)), 2) if family[p[0]] == family[p[1]]], int).reshape(-1, 2)
+    weights = np.zeros((x.shape[1], len(names) + len(pairs)), np.float32)
     bias = np.zeros(weights.shape[1], np.float32)
     weights[:, : len(names)], bias[: len(names)] = fit_one_against_rest(x, family[codes], len(names))
-    for number in range(len(names)):
-        own = np.flatnonzero(family == number)
-        if len(own) > 1:
-            rows = np.isin(codes, own)
-            w, b = fit_one_against_rest(x[rows], np.searchsorted(own, codes[rows]), len(own))
-            weights[:, len(names) + own], bias[len(names) + own] = w, b
+    for k, pair in enumerate(pairs, len(names)):
+        rows = np.isin(codes, pair)
+        weights[:, k : k + 1], bias[k : k + 1] = fit_one_against_rest(x[rows], np.searchsorted(pair, codes[rows]), 1)
     weights *= scale[:, None]
     weights[0] = 0
-    return LanguageModel(list(languages), family, weights, bias)
+    return LanguageModel(list(languages), family, pairs, weights, bias)
 
 
 def has_letters():
