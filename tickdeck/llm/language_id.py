@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from tickdeck.llm.arrays import hashed_pieces, piece_shares, slices, sums_by_text
 from tickdeck.llm.fitting import Adam, even_scale, sigmoid
-from tickdeck.llm.storage import bounded_sample, held_out, read_documents, shared
+from tickdeck.llm.storage import balanced_sample, held_out, read_documents, shared
 
 UNKNOWN = "und"
 PIECE_BITS = 12
 SAMPLE_ROWS = 4000
-"""Documents the classifiers are fitted on, at most."""
+"""About how many documents the classifiers are fitted on; frequent languages have equally many."""
 
 # Closely related languages by family (ISO 639-1); a language not listed is a family of its own.
 FAMILIES = {
@@ -145,7 +145,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def fitted_model(docs: DataFrame) -> LanguageModel:
     """A model of the documents' own languages; the fourth of them that is held out is never read for it."""
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out("doc_id", 4, 2))
-    return fit(bounded_sample(known.select("doc_id", "text", "lang"), SAMPLE_ROWS).toPandas())
+    return fit(balanced_sample(known.select("doc_id", "text", "lang"), "lang", SAMPLE_ROWS).toPandas())
 
 
 def with_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

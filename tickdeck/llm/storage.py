@@ -48,6 +48,24 @@ def bounded_sample(df: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
     return df.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 31)) < share).limit(rows)
 
 
+def balanced_sample(df: DataFrame, column: str, rows: int, least: int = 20, key: str = "doc_id") -> DataFrame:
+    """About ``rows`` rows, with all rows of rare values of ``column`` and equally many of each frequent one.
+
+    A value keeps about ``least`` rows or more, even if the sample grows by it.
+    """
+    counts = sorted(df.groupBy(column).count().collect(), key=lambda r: r["count"])
+    left, most = rows, least
+    for k, (_, count) in enumerate(counts):
+        most = max(least, left // (len(counts) - k))
+        left = max(0, left - min(count, most))
+    cut = [(F.lit(value), F.lit(int(most / count * (1 << 31)))) for value, count in counts if count > most]
+    if not cut:
+        return df
+    share = F.coalesce(F.create_map(*[x for pair in cut for x in pair])[F.col(column)], F.lit(1 << 31))
+    bound = sum(min(count, most) for _, count in counts)
+    return df.filter(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 31)) < share).limit(2 * bound)
+
+
 def expect_long_texts(spark: SparkSession) -> None:
     """Send at most 1,000 rows at once to Python: whole documents are long, and a batch is held several times over."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
