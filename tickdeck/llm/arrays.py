@@ -96,15 +96,36 @@ def hash_runs(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return _mixed(np.add.reduceat(_VALUES[data] * up[: len(data)], starts) * down[starts])
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+# First characters of scripts written without spaces, each followed by the first one behind them:
+# Thai to Tibetan, Myanmar, Khmer, kana and Han, then Han and kana in further blocks.
+UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x3000, 0xA000, 0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x1B000, 0x1B170, 0x20000, 0x40000])
+
+
+def unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts without spaces begin, and where they end."""
+    lead = np.flatnonzero(data >= 0xE0)
+    code, long = data[lead].astype(np.int64) & 15, data[lead] >= 0xF0
+    for k in (1, 2):
+        code = code << 6 | data[lead + k] & 63
+    code[long] = code[long] << 6 | data[lead[long] + 3] & 63
+    own = np.searchsorted(UNSPACED, code, side="right") % 2 == 1
+    return np.concatenate([lead[own], (lead + 3 + long)[own]])
+
+
+def word_hashes(texts: pa.Array, split_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of every text, and each text's first word.
 
     Words are runs of letters, digits and non-ASCII characters, compared
-    without case. The second array has one more entry than there are texts.
+    without case. With ``split_unspaced``, each character of a script without
+    spaces is a word. The second array has one more entry than there are texts.
     """
     data, at = utf8(texts)
     data = lower_latin(data)
-    starts = run_starts(_VALUES[data] != 0, at)
+    inside = _VALUES[data] != 0
+    starts = run_starts(inside, at)
+    if split_unspaced and len(edges := unspaced_edges(data)):
+        edges = edges[edges < len(data)]
+        starts = np.union1d(starts, edges[inside[edges]])
     return hash_runs(data, starts), np.searchsorted(starts, at)
 
 

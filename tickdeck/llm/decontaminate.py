@@ -1,6 +1,8 @@
 """Find benchmark items inside documents, however long the documents are.
 
-An item is found if a document holds at least 80% of its five-word shingles. If
+An item is found if a document holds at least 80% of its five-word shingles. In
+scripts without spaces, every character counts as a word. An item of fewer than
+five words has all its words in a row as its only shingle. If
 so, at most a fifth of the item's shingles are missing, and one of its smallest
 shingle hashes must be in the document as soon as there are more of them than may
 be missing. Items are therefore partitioned by size, and each partition has its
@@ -27,9 +29,8 @@ FILTER_BITS = 24
 """The filter sent to every task has 2^24 bits (2 MB), whatever the number of items."""
 
 
-def shingle_hashes(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+def shingle_hashes(words: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and the number of the text each is from."""
-    words, at = word_hashes(texts)
     starts = np.arange(max(0, len(words) - size + 1))
     text = np.searchsorted(at, starts, side="right") - 1
     own = np.flatnonzero(starts + size <= at[text + 1]) if len(starts) else starts
@@ -40,28 +41,32 @@ def shingle_hashes(texts: pa.Array, size: int = SHINGLE_WORDS) -> tuple[np.ndarr
 
 
 def item_shingles(items: DataFrame, containment: float = CONTAINMENT, size: int = SHINGLE_WORDS) -> DataFrame:
-    """``item_id, shingle, n_shingles, is_minimum``: the distinct shingles of every item, its minimum hashes marked.
+    """``item_id, shingle, n_shingles, is_minimum, n_words``: the distinct shingles of every item, its minimum hashes marked.
 
     Items of 2^k to 2^(k+1)-1 shingles form a partition and keep as many
-    minimum hashes as its largest item needs. An item of fewer than ``size``
-    words has no shingle and is never found.
+    minimum hashes as its largest item needs. Shingles have ``size`` words, or all
+    words of a shorter item. An item without any word is never found.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            hashes, text = shingle_hashes(part.column("text"), size)
+            words, at = word_hashes(part.column("text"), split_unspaced=True)
+            lengths = np.minimum(np.diff(at), size)
+            found = [(h[own], t[own]) for n in range(1, size + 1) for h, t in [shingle_hashes(words, at, n)] for own in [lengths[t] == n]]
+            hashes, text = (np.concatenate(c) for c in zip(*found))
             ids, rows = part.column("item_id").to_numpy(zero_copy_only=False), []
             for k in np.unique(text):
                 own = np.unique(hashes[text == k])
                 largest = (1 << int(len(own)).bit_length()) - 1
                 minima = int((1 - containment) * largest + 1e-9) + 1
-                rows.append((np.full(len(own), ids[k]), own.view(np.int64), np.full(len(own), len(own)), np.arange(len(own)) < minima))
+                rows.append((np.full(len(own), ids[k]), own.view(np.int64), np.full(len(own), len(own)), np.arange(len(own)) < minima,
+                             np.full(len(own), lengths[k])))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                                 ["item_id", "shingle", "n_shingles", "is_minimum"])
+                                                 ["item_id", "shingle", "n_shingles", "is_minimum", "n_words"])
 
     own = items.select(F.col("item_id").cast("long").alias("item_id"), "text").filter("item_id is not null")
-    return own.mapInArrow(run, "item_id long, shingle long, n_shingles long, is_minimum boolean")
+    return own.mapInArrow(run, "item_id long, shingle long, n_shingles long, is_minimum boolean, n_words long")
 
 
 def hash_filter(shingles: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
@@ -87,15 +92,16 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     each reported, equal rows of ``items`` once. Other columns are ignored.
     """
     shingles = saved(item_shingles(items, containment, size).groupBy("item_id", "shingle").agg(
-        F.max("n_shingles").alias("n_shingles"), F.max("is_minimum").alias("is_minimum")), "items")
+        F.max("n_shingles").alias("n_shingles"), F.max("is_minimum").alias("is_minimum"), F.max("n_words").alias("n_words")), "items")
+    sizes = [r["n_words"] for r in shingles.select("n_words").distinct().collect()] or [size]
     received = shared(docs.sparkSession, (hash_filter(shingles), hash_filter(shingles.filter("is_minimum"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         any_shingle, minimum = received()
         for part in slices(batches):
-            hashes, text = shingle_hashes(part.column("text"), size)
-            near = np.flatnonzero(passes(any_shingle, hashes))
-            hashes, text = hashes[near], text[near]
+            words, at = word_hashes(part.column("text"), split_unspaced=True)
+            near = [(h[own], t[own]) for n in sizes for h, t in [shingle_hashes(words, at, n)] for own in [passes(any_shingle, h)]]
+            hashes, text = (np.concatenate(c) for c in zip(*near))
             candidates = np.zeros(part.num_rows, bool)
             candidates[text[passes(minimum, hashes)]] = True
             own = candidates[text]
