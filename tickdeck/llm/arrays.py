@@ -112,21 +112,39 @@ def unspaced_edges(data: np.ndarray) -> np.ndarray:
     return np.concatenate([lead[own], (lead + 3 + long)[own]])
 
 
-def word_hashes(texts: pa.Array, split_unspaced: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def _word_bounded(data: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of about ``SLICE_BYTES`` that together cover all bytes and end between words."""
+    start = 0
+    while start < len(data):
+        stop = min(len(data), start + SLICE_BYTES)
+        while stop < len(data) and _VALUES[data[stop]]:
+            ahead = np.flatnonzero(_VALUES[data[stop : stop + 4096]] == 0)
+            stop = min(len(data), stop + (int(ahead[0]) if len(ahead) else 4096))
+        yield start, stop
+        start = stop
+
+
+def word_hashes(texts: pa.Array, split_unspaced: bool = False, fold_accents: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word of every text, and each text's first word.
 
     Words are runs of letters, digits and non-ASCII characters, compared
-    without case. With ``split_unspaced``, each character of a script without
-    spaces is a word. The second array has one more entry than there are texts.
+    without case (of A-Z only, unless ``fold_accents``). With ``split_unspaced``,
+    each character of a script without spaces is a word. The second array has one
+    more entry than there are texts. Long texts are worked on in parts.
     """
     data, at = utf8(texts)
-    data = lower_latin(data)
-    inside = _VALUES[data] != 0
-    starts = run_starts(inside, at)
-    if split_unspaced and len(edges := unspaced_edges(data)):
-        edges = edges[edges < len(data)]
-        starts = np.union1d(starts, edges[inside[edges]])
-    return hash_runs(data, starts), np.searchsorted(starts, at)
+    hashes, positions = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for begin, end in _word_bounded(data, at):
+        part = lower_latin(data[begin:end]) if fold_accents else data[begin:end]
+        inside = _VALUES[part] != 0
+        inner = at[np.searchsorted(at, begin) : np.searchsorted(at, end)] - begin
+        starts = run_starts(inside, np.append(inner, end - begin))
+        if split_unspaced and len(edges := unspaced_edges(part)):
+            edges = edges[edges < len(part)]
+            starts = np.union1d(starts, edges[inside[edges]])
+        hashes.append(hash_runs(part, starts))
+        positions.append(starts + begin)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(positions), at)
 
 
 def all_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
