@@ -22,21 +22,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from ``spark.checkpoint.dir`` or from the SparkContext's checkpoint
-    directory. A cluster must set one; the library never invents a local path.
+    directory. Where neither is set, a folder in the warehouse is used, which
+    all executors share as well; the library never picks a machine-local path.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(or call SparkContext.setCheckpointDir) before running jobs that "
-            "write state or intermediate tables"
-        )
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
