@@ -36,43 +36,71 @@ LEFT_OUT = set("aside button dialog footer form head menu nav search select".spl
 # An opening tag closes an open element of these kinds first.
 CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
-ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
-ASIDE_NAMES = re.compile(r"""(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay
-    |sidebar|aside|complementary|widgets?|menu|navbar|navigation|nav|breadcrumbs?|pagination|pager|toolbar|footer|header|masthead|contentinfo
-    |comments?|disqus|repl(?:y|ies)|respond|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search)(?![a-z])""",
-                         re.I | re.X)
+# Names of elements beside the text. A name counts only if all its parts are such words or neutral ones.
+ASIDE = set("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices
+    alert popup modal overlay comment comments commentlist disqus replies respond newsletter subscribe subscription signup""".split())
+# Within an article these also occur as ids of its own sections, so there only a class or role counts.
+AROUND = set("""sidebar aside complementary widget widgets menu navbar navigation nav breadcrumb breadcrumbs pagination pager toolbar footer
+    contentinfo share sharing social related recommended login search""".split())
+HEADERS = {("header",), ("site", "header"), ("masthead",)}
+NEUTRAL = set("""site page post article blog entry user reader top bottom left right main primary secondary box block area bar container wrapper
+    wrap inner outer list links icons buttons form slot unit thread posts articles stories items""".split())
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[^\W\d_]+")
+CONTENT = {"article", "content", "main", "story", "post", "entry"}
+# Only containers are judged by their names, never a heading or paragraph.
+CONTAINERS = set("div section ul ol dl table figure details center fieldset span".split())
 # Elements whose points go to the element around them.
 PASSAGE = re.compile(r"p|pre|h\d|li|dd|dt|td|th|blockquote")
 SENTENCE_END = re.compile(r"""[.!?:…。！？]["'”’»)\]]*$""")
 PROSE_LENGTH = 80
-CONTENT_NAMES = re.compile(r"article|content(?!info)|main|story|post(?!er)|entry|has-|with-", re.I)
 
 
 class Element:
-    __slots__ = ("tag", "parent", "left_out", "score", "size", "links")
+    """An element with the points, text length and link length of the text in it."""
+
+    __slots__ = ("tag", "parent", "left_out", "in_article", "block", "score", "size", "links", "part")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool):
         self.tag, self.parent, self.left_out = tag, parent, left_out
-        self.score, self.size, self.links = 0.0, 0, 0
+        self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
+        self.block: Element = self if tag in BLOCKS or not parent else parent.block
+        self.score, self.size, self.links = 0.0, 0, 0.0
+        self.part: Element | None = None
+
+
+def _names_aside(attribute: str, names: list[str], in_article: bool) -> bool:
+    """Whether one of an attribute's names says as a whole that an element stands beside the text."""
+    words = ASIDE if in_article and attribute == "id" else ASIDE | AROUND
+    for name in names:
+        parts = tuple(part.lower() for part in NAME_PART.findall(name))
+        if not in_article and parts in HEADERS or not words.isdisjoint(parts) and all(p in words or p in NEUTRAL for p in parts):
+            return True
+    return False
 
 
 def _left_out(tag: str, attributes: str, parent: Element) -> bool:
     if tag in LEFT_OUT:
         return True
     if tag == "header":
-        while parent.parent and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent.parent is None
+        return not parent.in_article
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    names = " ".join("".join(found) for found in ATTRIBUTE.findall(attributes))
-    return bool(names and ASIDE_NAMES.search(names) and not CONTENT_NAMES.search(names)) or bool(HIDDEN.search(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    if tag not in CONTAINERS:
+        return False
+    named = [(a.lower(), (x or y or z).split()) for a, x, y, z in ATTRIBUTE.findall(attributes)]
+    if any(name.lower() in CONTENT for _, names in named for name in names):
+        return False
+    return any(_names_aside(attribute, names, parent.in_article) for attribute, names in named)
 
 
-def text_blocks(page: str) -> tuple[Element, list[tuple[Element, str, float]]]:
-    """The root element, and every block of text with its element and the share of it that is links."""
-    root = top = Element("", None, False)
+def text_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, float]]]:
+    """All elements in page order, the root first, and every block of text with its element and the share of it that is links."""
+    top = Element("", None, False)
+    elements = [top]
     blocks, pieces, linked, in_link, open_tags = [], [], 0, 0, {}
 
     def finish() -> None:
@@ -135,51 +163,56 @@ def text_blocks(page: str) -> tuple[Element, list[tuple[Element, str, float]]]:
                 close(found)
         if tag not in EMPTY:
             top = Element(tag, top, top.left_out or _left_out(tag, token["more"], top))
+            elements.append(top)
             open_tags[tag] = open_tags.get(tag, 0) + 1
             in_link += tag == "a"
     finish()
-    return root, blocks
+    return elements, blocks
 
 
 def main_text(page: str) -> str:
     """The article of a page, its blocks in page order with an empty line between them; empty if there is none."""
-    root, blocks = text_blocks(page)
-    holders = []
+    elements, blocks = text_blocks(page)
+    if not blocks:
+        return ""
     for element, text, links in blocks:
-        while element.tag not in BLOCKS and element.parent:
-            element = element.parent
-        holders.append(element)
-        points = (1 + text.count(",") + len(text) / 100) * (1 - links)
-        near = element.parent if element.parent and PASSAGE.fullmatch(element.tag) else element
-        above, share = near, 1.0
-        while above:
-            above.score += points * share
-            above.size += len(text)
-            above.links += links * len(text)
-            above, share = above.parent, share * 0.5
-    best, most = root, -1.0
-    for element in {id(e): e for h in holders for e in _upwards(h)}.values():
-        value = element.score * (1 - element.links / max(1, element.size))
-        if value > most or value == most and element.tag in ("article", "main"):
-            best, most = element, value
-    marked = next((e for e in _upwards(best) if e.tag in ("article", "main")), None)
+        holder = element.block
+        near = holder.parent if holder.parent and PASSAGE.fullmatch(holder.tag) else holder
+        near.score += (1 + text.count(",") + len(text) / 100) * (1 - links)
+        near.size += len(text)
+        near.links += links * len(text)
+    for element in reversed(elements[1:]):  # children come after their parents
+        above = element.parent
+        above.score += element.score * 0.5
+        above.size += element.size
+        above.links += element.links
+    best, most = blocks[0][0].block, 0.0
+    for element in elements:
+        if element.size:
+            value = element.score * (1 - element.links / element.size)
+            if value > most or value == most and element.tag in ("article", "main"):
+                best, most = element, value
+    marked = best
+    while marked and marked.tag not in ("article", "main"):
+        marked = marked.parent
     best = marked or best
     while not marked and best.parent and best.parent.size == best.size:  # a wrapper with no other text
         best = best.parent
+    for element in elements:  # the best container or the sibling of it that an element lies in
+        if element is best or element.parent and element.parent is best.parent:
+            element.part = element
+        elif element.parent:
+            element.part = element.parent.part
     kept, follows = [], False
-    for (_, text, links), holder in zip(reversed(blocks), reversed(holders)):
-        child, keep = None, False
-        for element in _upwards(holder):
-            if element is best:
-                keep = True
-                break
-            if element is best.parent:
-                # A sibling of the best container, or text beside it.
-                keep = links < 0.5 and (child.score if child else 0) >= max(2.0, 0.2 * most)
-                if not keep and not marked and (child is None or child is holder and PASSAGE.fullmatch(child.tag)):
-                    keep = _is_prose(text, links) or bool(child and child.tag[0] == "h" and follows and links < 0.5)
-                break
-            child = element
+    for element, text, links in reversed(blocks):
+        holder = element.block
+        part = holder.part
+        keep = part is best
+        if not keep and (part or holder is best.parent):
+            # A sibling of the best container, or text beside it.
+            keep = links < 0.5 and (part.score if part else 0) >= max(2.0, 0.2 * most)
+            if not keep and not marked and (part is None or part is holder and PASSAGE.fullmatch(part.tag)):
+                keep = _is_prose(text, links) or bool(part and part.tag[0] == "h" and follows and links < 0.5)
         if keep:
             kept.append(text)
         follows = keep
@@ -191,12 +224,6 @@ def _is_prose(text: str, links: float) -> bool:
     return links < 0.5 if len(text) >= PROSE_LENGTH else not links and bool(SENTENCE_END.search(text))
 
 
-def _upwards(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
 def extract(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` with the main text of every whole page; null html counts as empty. Other columns are ignored."""
 
