@@ -11,7 +11,9 @@ import re
 import pandas as pd
 import pytest
 
+from tickdeck.operators.history import FeedHistory
 from tickdeck.plans import feed
+from tickdeck.session import new_work_dir
 
 ISO = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$")
 DOUBLES = ["bid", "bid_qty", "ask", "ask_qty", "last", "volume", "vwap", "low", "high", "change", "change_pct"]
@@ -142,6 +144,35 @@ def test_feed_indicators_equal_plain_python(spark, tmp_path):
         assert row["rsi1m"] == pytest.approx(100 - 100 / (1 + gain / loss) if loss else 100)
 
 
+def test_lines_with_more_than_one_object_are_no_frames(spark, tmp_path):
+    # Made-up lines: a whole frame with white space around it, then frames that other text follows.
+    tick = '{"symbol": "A", "last": 1, "timestamp": "2025-06-02T10:00:00%s"}'
+    frame = '{"channel": "ticker", "data": [' + tick % "Z" + "]}"
+    values = [f" \t{frame}\n", frame + "]", frame + "] more", frame + ",1", frame + frame, frame[:-1], "", "[" + frame + "]",
+              '{"channel": "ticker", "data": [' + tick % "\\n" + "]}"]
+    lines = [(k, dt.datetime(2025, 6, 2), "c", v) for k, v in enumerate(values)]
+    spark.createDataFrame(lines, "line_id long, received_at timestamp, conn_id string, value string").write.parquet(
+        str(tmp_path / "ticker_frames.parquet"))
+    assert {r["line_id"] for r in feed.ticker_channel_filter(spark, str(tmp_path)).collect()} == {0, 8}
+    ticks = {r["line_id"]: r for r in feed.tick_ingest(spark, str(tmp_path)).collect()}
+    assert not ticks[0]["corrupt"] and ticks[8]["corrupt"] and ticks[8]["timestamp"] is None
+    assert {r["line_id"]: r["outcome"] for r in feed.feed_history_load(spark, str(tmp_path)).collect()} == {
+        0: "LIVE", 8: "NO KEY", **dict.fromkeys(range(1, 8), "UNREADABLE")}
+
+
+def test_loading_lines_again_adds_nothing(spark, data_dir):
+    lines = spark.read.parquet(os.path.join(data_dir, "odd", "ticker_frames.parquet"))
+    history = FeedHistory(spark, new_work_dir(spark, "test_history"))
+    history.load(lines.where("line_id % 3 = 0"))
+    for _ in range(2):
+        history.load(lines)
+        assert history.outcomes().select("line_id").exceptAll(lines.select("line_id")).isEmpty()
+        assert history.outcomes().count() == lines.count()
+    rejected = history.rejected().select("line_id", "value")
+    assert rejected.exceptAll(lines.select("line_id", "value")).isEmpty() and not rejected.isEmpty()
+    assert history.ticks().where("event_date <> to_date(timestamp)").isEmpty()
+
+
 def test_finite_price_coercion_rules(spark):
     # Made-up feed lines exercising every coercion rule.
     values = ['1.5', '"2.5"', '" 3 "', '"1e2"', '"NaN"', '"Infinity"', 'null', 'true', '{}', '[]', '""', '"abc"',

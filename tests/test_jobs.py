@@ -10,7 +10,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tickdeck.plans import indicators, ticks
+from tests.compare import duckdb_result
+from tickdeck.plans import dashboard, indicators, ticks
 from tickdeck.schema import INDICATOR_ROW
 
 
@@ -50,6 +51,47 @@ def test_backfill_equals_full_run(spark, tables):
         assert all((x == y) or (math.isclose(x, y, rel_tol=1e-9)) or (x != x and y != y) for x, y in zip(a, b)), c
 
 
+def test_backfill_heeds_deliveries_outside_the_range(spark):
+    # Made-up ticks: seq 2 first arrives with a time before the range and seq 4 with one after it.
+    schema = ("seq long, symbol string, bid double, bid_qty double, ask double, ask_qty double, last double, volume double, vwap double, "
+              "low double, high double, change double, change_pct double, timestamp timestamp, received_at timestamp")
+    start = dt.datetime(2025, 6, 2, 10)
+
+    def tick(seq, second, price, arrival):
+        return (seq, "A", *[None] * 4, price, *[None] * 6, start + dt.timedelta(seconds=second), start + dt.timedelta(seconds=arrival))
+
+    rows = [tick(1, 5, 30.0, 5), tick(2, -500, 10.0, 6), tick(2, 10, 20.0, 7), tick(3, 12, 30.0, 12), tick(4, 900, 1.0, 13),
+            tick(4, 14, 2.0, 14), tick(5, -900, 50.0, 15), tick(5, 16, 7.0, 9)]
+    ticks = spark.createDataFrame(rows, schema)
+    part = indicators.backfill_rows(ticks, start, start + dt.timedelta(seconds=60)).collect()
+    full = indicators.indicator_rows(ticks).where(F.col("timestamp").between(start, start + dt.timedelta(seconds=59))).collect()
+    assert sorted(part) == sorted(full) and [r["seq"] for r in sorted(part)] == [1, 3, 5]
+
+
+def test_label_moves_cross_days(spark):
+    # Made-up bars of one symbol over several days with gaps, and of another with a price of 0.
+    rows = [("A", dt.datetime(2025, 6, 1 + k // 4, k % 4, 0), 100.0 + (k * 7) % 11, ("MIXED", "--")[k % 5 == 0], "HOLD") for k in range(60)]
+    rows += [("B", dt.datetime(2025, 6, 2, 0, k), float(k), "MIXED", "HOLD") for k in range(8)]
+    bars = spark.createDataFrame(rows, "symbol string, timestamp timestamp, last double, trend string, signal string")
+    expected = []
+    for own in (rows[:60], rows[60:]):
+        for k, bar in enumerate(own):
+            for h in (5, 10, 30):
+                if k + h < len(own) and bar[2]:
+                    expected += [(label, h, round((own[k + h][2] - bar[2]) / bar[2] * 100, 9)) for label in bar[3:] if label != "--"]
+    assert sorted((r[0], r[1], round(r[2], 9)) for r in dashboard.label_moves(bars).collect()) == sorted(expected)
+
+
+def test_backtest_equals_sql_within_its_tolerance(spark, tables):
+    got = {(r["label"], r["horizon"]): r for r in dashboard.signal_backtest(spark, tables).collect()}
+    expected = duckdb_result(dashboard.SIGNAL_BACKTEST_SQL, tables)
+    assert len(got) == len(expected) > 0
+    for r in expected.itertuples():
+        row, slack = got[r.label, r.horizon], max(1, 0.01 * r.n)
+        assert abs(row["n"] - r.n) <= slack and abs(row["up_share"] * row["n"] - r.up_share * r.n) <= slack
+        assert row["median_pct"] == pytest.approx(r.median_pct, abs=0.02)
+
+
 def test_json_lines_round_trip(spark, tables):
     lines = {r["seq"]: json.loads(r["line"]) for r in indicators.indicator_json_lines(spark, tables).collect()}
     rows = indicators.indicator_rows(spark.read.parquet(f"{tables}/ticks.parquet")).collect()

@@ -50,6 +50,8 @@ CASES = [
     ("ticker_channel_filter", feed.ticker_channel_filter, feed.TICKER_CHANNEL_FILTER_SQL, ["line_id"]),
     ("tick_parse", feed.tick_parse, feed.TICK_PARSE_SQL, ["line_id", "pos"]),
     ("tick_ingest", feed.tick_ingest, feed.TICK_INGEST_SQL, ["line_id"]),
+    ("feed_history_load", feed.feed_history_load, feed.FEED_HISTORY_LOAD_SQL, ["line_id"]),
+    ("summary_dashboard", dashboard.summary_dashboard, dashboard.SUMMARY_DASHBOARD_SQL, ["symbol"]),
     ("finite_price_coercion", feed.finite_price_coercion, feed.FINITE_PRICE_COERCION_SQL, ["line_id", "pos"]),
 ]
 

@@ -29,7 +29,7 @@ def finite_or_null(c) -> Column:
 
 # A plain decimal number: optional sign, digits with an optional point, an
 # optional exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def finite_from_text(raw) -> Column:

@@ -9,23 +9,25 @@ from it with column expressions and per-symbol windows over bars.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickdeck.functions import text
-from tickdeck.functions.labels import indicator_gap, rsi_zone, signal, trend
+from tickdeck.functions.labels import SIGNAL_MISSING, indicator_gap, rsi_zone, signal, trend
 from tickdeck.functions.numeric import clamp_rsi, is_finite, pct_change
-from tickdeck.operators.bars import bar_averages, bar_emas, close_bars, with_previous_and_count
+from tickdeck.operators.bars import bar_averages, bar_emas, close_bars, with_bar_halo, with_previous_and_count
 from tickdeck.operators.clean import clean_ticks
 from tickdeck.operators.indicators import tick_indicators as indicators
+from tickdeck.operators.latest import latest_by
 from tickdeck.plans.reference_sql import HISTORY_CTE, LABELS_CTE, SERIES_CTE
 from tickdeck.session import new_work_dir, use_utc
-from tickdeck.sources.tables import read_ticks
+from tickdeck.sources.tables import read_pairs, read_ticks
 
 SERIES_COLUMNS = ["symbol", "seq", "timestamp", "last", "ma5", "ma10", "ma30", "ema5", "ema10", "ema30", "rsi"]
 PANEL_COLUMNS = ["symbol", "timestamp", "last", "delta", "delta_pct", "is_up", "updates",
                  "gap5", "gap10", "gap30", "rsi_gauge", "rsi_zone", "trend", "signal"]
 HISTORY_POINTS = 120
+MISSING_LABEL = SIGNAL_MISSING[0]
 
 
 def _slim_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,14 +61,15 @@ def bar_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_emas(bars).select("symbol", "bar_start", "last", "ema5", "ema10", "ema30")
 
 
-def series(ticks: DataFrame, readings: bool = False) -> DataFrame:
-    """The dashboard series of raw ticks (columns ``SERIES_COLUMNS``).
+def series(ticks: DataFrame, readings: bool = False, symbols: DataFrame | None = None) -> DataFrame:
+    """The dashboard series of raw ticks (columns ``SERIES_COLUMNS``), of all symbols or those in ``symbols``.
 
     With ``readings`` it also carries ``_prev`` (previous close) and
     ``_count`` (bars so far), computed on the bars before the EMA step so
     ``panel`` does not read the finished series twice.
     """
-    rows = indicators(clean_ticks(ticks.select("seq", "symbol", "last", "timestamp", "received_at")))
+    clean = clean_ticks(ticks.select("seq", "symbol", "last", "timestamp", "received_at"))
+    rows = indicators(clean if symbols is None else clean.join(symbols, "symbol", "left_semi"))
     bars = _stored(close_bars(rows, carry=("rsi1m",)))
     if readings:
         bars = with_previous_and_count(bars, "symbol", "bar_start", "last")
@@ -255,6 +258,67 @@ def panel_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+SUMMARY_COLUMNS = ["symbol", "timestamp", "last", "change_pct", "volume", "low", "high", "rsi_zone", "trend", "signal"]
+
+
+def summary_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The summary page's table: every subscribed pair with its newest bar, 24-hour figures and labels.
+
+    The 24-hour figures are those of the bar's closing tick. A pair that never
+    traded still has its row, labelled as for missing values.
+    """
+    use_utc(spark)
+    pairs = read_pairs(spark, tables_dir).where("subscribed").select("symbol")
+    ticks = read_ticks(spark, tables_dir)
+    newest = _stored(latest_by(series(ticks, symbols=pairs), "symbol", ["timestamp"]))
+    closing = clean_ticks(ticks.select("seq", "symbol", "last", "timestamp", "received_at", "change_pct", "volume", "low", "high")
+                          .join(newest.select("seq"), "seq", "left_semi"))
+    rows = pairs.join(newest, "symbol", "left").join(closing.select("seq", "change_pct", "volume", "low", "high"), "seq", "left")
+    path = new_work_dir(spark, "summary_dashboard")
+    rows.select(
+        *SUMMARY_COLUMNS[:-3], rsi_zone("rsi").alias("rsi_zone"),
+        trend("last", "ma5", "ma10", "ema5", "ema10")["trend"].alias("trend"),
+        signal("last", "ma5", "ema5", "rsi")["signal"].alias("signal")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+BACKTEST_HORIZONS = (5, 10, 30)
+
+
+def label_moves(bars: DataFrame, horizons=BACKTEST_HORIZONS) -> DataFrame:
+    """How the price moved after each labelled bar: ``label, horizon, move`` in percent.
+
+    ``bars`` has ``symbol, timestamp, last, trend, signal``. A bar meets the bars it is
+    judged by at the later one: each day gets copies of the bars before it, so no
+    task needs more of a symbol than a day. A missing label (``--``) has no moves.
+    """
+    rows = with_bar_halo(bars, max(horizons), "symbol", "timestamp")
+    in_day = Window.partitionBy("symbol", "_seg").orderBy("timestamp")
+
+    def move(h: int) -> Column:
+        before = F.lag(F.struct("last", "trend", "signal"), h).over(in_day)
+        return F.struct(F.lit(h).alias("horizon"), F.array(before["trend"], before["signal"]).alias("labels"),
+                        pct_change(F.col("last") - before["last"], before["last"]).alias("move"))
+
+    moves = rows.select("_role", F.array(*[move(h) for h in horizons]).alias("m")).where("_role = 0").select(F.explode("m").alias("m"))
+    return (moves.where("m.move IS NOT NULL").select(F.explode("m.labels").alias("label"), "m.horizon", "m.move")
+            .where(F.col("label") != MISSING_LABEL))
+
+
+def signal_backtest(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Per trend and signal label: how prices moved 5, 10 and 30 bars later.
+
+    The median comes from a mergeable quantile sketch whose rank error is 1/``accuracy`` of the moves.
+    """
+    use_utc(spark)
+    bars = _stored(series(read_ticks(spark, tables_dir)).select(
+        "symbol", "timestamp", "last", trend("last", "ma5", "ma10", "ema5", "ema10")["trend"].alias("trend"),
+        signal("last", "ma5", "ema5", "rsi")["signal"].alias("signal")))
+    return label_moves(bars).groupBy("label", "horizon").agg(
+        F.count("*").alias("n"), F.percentile_approx("move", 0.5, accuracy).alias("median_pct"),
+        F.avg((F.col("move") > 0).cast("double")).alias("up_share"))
+
+
 def bar_close_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol, how large one-minute moves are: median, 90th and 99th percentile of the
     bars' percent change from the bar before. Each quantile is one of the changes."""
@@ -266,6 +330,22 @@ def bar_close_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, over a ``ticks`` view) for the jobs above.
+SUMMARY_DASHBOARD_SQL = f"""WITH {LABELS_CTE}, newest AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC) AS r FROM labelled)
+SELECT p.symbol, n."timestamp", n."last", c.change_pct, c.volume, c.low, c.high,
+       CASE WHEN rsi IS NULL OR NOT isfinite(rsi) THEN 'NO DATA' WHEN rsi >= 70 THEN 'OVERBOUGHT'
+            WHEN rsi <= 30 THEN 'OVERSOLD' ELSE 'NEUTRAL' END AS rsi_zone,
+       coalesce(trend, '--') AS trend, coalesce(signal, '--') AS signal
+FROM pairs p LEFT JOIN newest n ON p.symbol = n.symbol AND n.r = 1 LEFT JOIN clean c ON n.seq = c.seq WHERE p.subscribed"""
+SIGNAL_BACKTEST_SQL = f"""WITH {LABELS_CTE}, moves AS (
+    SELECT symbol, trend, signal, h AS horizon, CASE h WHEN 5 THEN lead("last", 5) OVER w WHEN 10 THEN lead("last", 10) OVER w
+           ELSE lead("last", 30) OVER w END AS later, "last"
+    FROM labelled, (VALUES (5), (10), (30)) AS horizons(h) WINDOW w AS (PARTITION BY symbol, h ORDER BY "timestamp")
+), labels AS (
+    SELECT unnest([trend, signal]) AS label, horizon, (later - "last") / "last" * 100 AS move
+    FROM moves WHERE later IS NOT NULL AND "last" <> 0)
+SELECT label, horizon, count(*) AS n, quantile_disc(move, 0.5) AS median_pct, avg((move > 0)::DOUBLE) AS up_share
+FROM labels WHERE label <> '--' GROUP BY ALL"""
 BAR_CLOSE_QUANTILES_SQL = f"""WITH {SERIES_CTE}, moves AS (
     SELECT symbol, CASE WHEN lag("last") OVER w <> 0 THEN ("last" - lag("last") OVER w) / lag("last") OVER w * 100 END AS r
     FROM series WINDOW w AS (PARTITION BY symbol ORDER BY "timestamp"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickdeck.functions.numeric import finite_or_null
 from tickdeck.operators.clean import with_epoch_seconds
+from tickdeck.operators.history import FeedHistory
 from tickdeck.operators.indicators import tick_indicators as indicators
 from tickdeck.schema import INDICATOR_COLUMNS, TICK_FIELDS
 from tickdeck.session import new_work_dir, use_utc
@@ -69,6 +70,17 @@ def tick_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def feed_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the stored lines into a dated tick history; every line's outcome and, if it gave a tick, its event date.
+
+    A history that is loaded nightly keeps its folder, and lines it holds already are left out.
+    """
+    use_utc(spark)
+    history = FeedHistory(spark, new_work_dir(spark, "feed_history_load"))
+    history.load(read_ticker_frames(spark, tables_dir))
+    return history.outcomes()
+
+
 def feed_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The live job end to end on stored lines: decode, then per-tick indicators.
 
@@ -76,8 +88,7 @@ def feed_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every decoded row counts (repeated lines too); rows without symbol or
     time are dropped. The indicator table is written and read back.
     """
-    use_utc(spark)
-    ticks = ingest(read_ticker_frames(spark, tables_dir))
+    ticks = tick_ingest(spark, tables_dir)  # stored first, as the indicators read the ticks twice
     kept = ticks.where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
     kept = with_epoch_seconds(kept.withColumn("last", finite_or_null("last")))
     rows = indicators(kept, seq="line_id").select("line_id", *TICK_FIELDS, *INDICATOR_COLUMNS)
@@ -128,6 +139,20 @@ TICK_PARSE_SQL = f"WITH {TICKER_LINES_CTE}\nSELECT line_id, pos,\n       {_DECOD
 TICK_INGEST_SQL = (f"WITH {TICKER_LINES_CTE}\nSELECT line_id, received_at,\n       {_DECODED},\n       {_CORRUPT}\n"
                    f"FROM elements WHERE pos = 0 AND {_IS_OBJECT}")
 _PLAIN_DECIMAL_SQL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+FEED_HISTORY_LOAD_SQL = f"""WITH judged AS (
+    SELECT line_id, CASE WHEN json_valid(value) THEN value END AS v FROM ticker_frames
+), firsts AS (SELECT line_id, v, CASE WHEN json_type(v, '$.data') = 'ARRAY' THEN json_extract(v, '$.data[0]') END AS el FROM judged
+), decoded AS (SELECT line_id, v, el, {_DECODED} FROM firsts
+), outcomes AS (
+    SELECT line_id, "timestamp", CASE
+        WHEN v IS NULL OR json_type(v) <> 'OBJECT' THEN 'UNREADABLE'
+        WHEN coalesce(json_type(v, '$.channel') <> 'VARCHAR' OR json_extract_string(v, '$.channel') <> 'ticker', true) THEN 'OTHER CHANNEL'
+        WHEN coalesce(json_type(el) <> 'OBJECT', true) THEN 'NO TICK'
+        WHEN symbol IS NULL OR "timestamp" IS NULL THEN 'NO KEY'
+        WHEN "last" IS NULL OR NOT isfinite("last") THEN 'INVALID PAYLOAD' ELSE 'LIVE' END AS outcome
+    FROM decoded
+)
+SELECT line_id, outcome, CASE WHEN outcome = 'LIVE' THEN ("timestamp" AT TIME ZONE 'UTC')::DATE END AS event_date FROM outcomes"""
 FINITE_PRICE_COERCION_SQL = f"""WITH {TICKER_LINES_CTE}, raw AS (
     SELECT line_id, pos,
         CASE WHEN json_type(el, '$.last') IN {_NUMERIC} THEN json_extract(el, '$.last')::DOUBLE

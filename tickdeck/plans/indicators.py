@@ -138,6 +138,25 @@ def indicator_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_rows(rows.select("batch_id", *INDICATOR_ROW))
 
 
+def clean_ticks_between(ticks: DataFrame, lower, upper) -> DataFrame:
+    """The clean ticks with ``lower <= timestamp < upper`` (NULL for no bound), as a full run finds them.
+
+    Which delivery of a seq counts depends on all of them: one in the range
+    gives way to an earlier one that lies outside. Of the ticks outside, only
+    arrivals of the seqs in the range are looked up.
+    """
+    inside = F.lit(True)
+    if lower is not None:
+        inside = inside & (F.col("timestamp") >= lower)
+    if upper is not None:
+        inside = inside & (F.col("timestamp") < upper)
+    own = clean_ticks(ticks.where(inside))
+    outside = (ticks.where(~inside & F.col("symbol").isNotNull()).select("seq", "received_at")
+               .join(own.select("seq"), "seq", "left_semi").groupBy("seq").agg(F.min("received_at").alias("_earlier")))
+    return (own.join(outside, "seq", "left").where("_earlier IS NULL OR _earlier >= received_at").drop("_earlier")
+            .select(*own.columns))
+
+
 # History searched first for the tick before a backfill range.
 ANCHOR_SEARCH_SECONDS = 86_400
 
@@ -155,14 +174,13 @@ def backfill_rows(ticks: DataFrame, start, end, lookback_seconds: int = 120, **o
     search_from = lower - F.expr(f"INTERVAL {ANCHOR_SEARCH_SECONDS} SECONDS")
     # Ticks of one second share their frames, so the last second is read whole.
     upper = F.timestamp_seconds(F.ceil(F.unix_micros(end_ts) / 1_000_000))
-    window = clean_ticks(ticks.where((F.col("timestamp") >= lower) & (F.col("timestamp") < upper)))
+    window = clean_ticks_between(ticks, lower, upper)
     newest = ["timestamp", "seq"]
-    recent = ticks.where((F.col("timestamp") >= search_from) & (F.col("timestamp") < lower))
-    found = latest_by(clean_ticks(recent), "symbol", newest)
+    found = latest_by(clean_ticks_between(ticks, search_from, lower), "symbol", newest)
     missing = window.select("symbol").distinct().join(found.select("symbol"), "symbol", "left_anti")
     if missing.limit(1).count() > 0:
-        older = ticks.where(F.col("timestamp") < search_from).join(missing, "symbol", "left_semi")
-        found = found.unionByName(latest_by(clean_ticks(older), "symbol", newest))
+        older = clean_ticks_between(ticks, None, search_from).join(missing, "symbol", "left_semi")
+        found = found.unionByName(latest_by(older, "symbol", newest))
     rows = indicators(window.unionByName(found), **options)
     return rows.where((F.col("timestamp") >= start_ts) & (F.col("timestamp") < end_ts)).select(*INDICATOR_ROW)
 

@@ -23,14 +23,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickdeck.functions.numeric import finite_from_text, finite_or_null
+from tickdeck.functions.numeric import finite_from_text, finite_or_null, is_finite
 from tickdeck.schema import TICK_DOUBLES, TICK_FIELDS
 
 TICKER_CHANNEL = "ticker"
 
 _NUMBER_TYPE = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL)"
 _SPECIAL_DOUBLES = ["NaN", "Infinity", "-Infinity"]
-_ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+_ISO_8601 = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -39,18 +39,30 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
     return reader.format("text").load(path)
 
 
-def _parsed_frames(lines: DataFrame, channel: str, value: str) -> DataFrame:
-    """The lines that are frames of ``channel``, with their JSON as VARIANT column ``_line``.
+def _parsed_lines(lines: DataFrame, value: str) -> DataFrame:
+    """All lines with their JSON object as VARIANT column ``_line``, NULL unless the line is exactly one object.
 
-    The parser stops after the first value, so each line is read as the only
-    element of an array: a second element means that text follows the object.
-    Passing the value through ``explode`` keeps the optimizer from repeating the
-    parse in the filter and in every later column.
+    The parser stops after the first value, whatever follows. Each line is
+    therefore read as the first of two elements of an array, the second being
+    a hash of the line: text behind the object would end the array early or
+    take the place of the hash. Passing the value through ``explode`` keeps the
+    optimizer from repeating the parse in every later column.
     """
-    line = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit("]")))
-    parsed = lines.select("*", F.explode(F.array(line)).alias("_line"))
-    alone = F.try_variant_get("_line", "$[1]", "variant").isNull()
-    return parsed.where(alone & (F.try_variant_get("_line", "$[0].channel", "string") == F.lit(channel)))
+    mark = F.xxhash64(value)
+    both = F.try_parse_json(F.concat(F.lit("["), F.col(value), F.lit(","), mark.cast("string"), F.lit("]")))
+    parsed = lines.select("*", F.explode(F.array(both)).alias("_both"))
+    first = F.try_variant_get("_both", "$[0]", "variant")
+    whole = (F.try_variant_get("_both", "$[1]", "bigint") == mark) & _type(first).startswith("OBJECT")
+    return parsed.select(*lines.columns, F.explode(F.array(F.when(whole, first))).alias("_line"))
+
+
+def _parsed_frames(lines: DataFrame, channel: str, value: str) -> DataFrame:
+    """The lines that are frames of ``channel``, with their JSON as VARIANT column ``_line``."""
+    return _parsed_lines(lines, value).where(_is_channel(channel))
+
+
+def _is_channel(channel: str) -> Column:
+    return F.coalesce(F.try_variant_get("_line", "$.channel", "string") == F.lit(channel), F.lit(False))
 
 
 def filter_channel(lines: DataFrame, channel: str = TICKER_CHANNEL, value: str = "value") -> DataFrame:
@@ -71,7 +83,7 @@ def unwrap_frames(lines: DataFrame, first_only: bool = True, value: str = "value
     null, not an array or empty give no row.
     """
     keep = [c for c in lines.columns if c != value]
-    data = F.try_variant_get("_line", "$[0].data", "array<variant>")
+    data = F.try_variant_get("_line", "$.data", "array<variant>")
     if first_only:
         data = F.slice(data, 1, 1)
     return _parsed_frames(lines, channel, value).select(*keep, F.posexplode(data).alias("pos", "tick_v"))
@@ -163,6 +175,30 @@ def ingest_frames(lines: DataFrame, value: str = "value") -> DataFrame:
     return decode_ticks(first).drop("pos")
 
 
+LIVE, INVALID_PAYLOAD = "LIVE", "INVALID PAYLOAD"
+UNREADABLE, OTHER_CHANNEL, NO_TICK, NO_KEY = "UNREADABLE", "OTHER CHANNEL", "NO TICK", "NO KEY"
+
+
+def judged_lines(lines: DataFrame, value: str = "value", channel: str = TICKER_CHANNEL) -> DataFrame:
+    """Every line with its first tick's typed fields, ``corrupt`` and ``outcome``; no line is dropped.
+
+    ``outcome`` is the first that applies: UNREADABLE (not exactly one JSON
+    object), OTHER CHANNEL, NO TICK (``data`` does not begin with an object), NO KEY
+    (no symbol or event time), INVALID PAYLOAD (no finite ``last``) or LIVE.
+    Fields are NULL where there is no tick.
+    """
+    first = F.get(F.try_variant_get("_line", "$.data", "array<variant>"), F.lit(0))
+    parsed = _parsed_lines(lines, value).select(
+        *lines.columns, F.col("_line").isNotNull().alias("_whole"), _is_channel(channel).alias("_own"),
+        F.when(_is_channel(channel), first).alias("tick_v"))
+    has_tick = _fields(F.col("tick_v")).isNotNull()
+    rows = decode_ticks(parsed.withColumn("_tick", has_tick))
+    outcome = (F.when(~F.col("_whole"), UNREADABLE).when(~F.col("_own"), OTHER_CHANNEL).when(~F.col("_tick"), NO_TICK)
+               .when(F.col("symbol").isNull() | F.col("timestamp").isNull(), NO_KEY)
+               .when(~is_finite("last"), INVALID_PAYLOAD).otherwise(LIVE))
+    return rows.withColumn("outcome", outcome).drop("_whole", "_own", "_tick")
+
+
 def last_price_value(tick_v: str = "tick_v") -> Column:
     """The element's ``last`` coerced to a finite double, else NULL.
 

@@ -7,7 +7,9 @@ jobs select only what they use and the Parquet scan reads only those columns.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,6 +21,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stored_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job adds to, without rows before the first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed ticks as delivered: one row per delivery, copies included."""
     return read_table(spark, tables_dir, "ticks")
