@@ -223,6 +223,63 @@ def test_result_does_not_depend_on_the_trigger(spark, job_class):
     pd.testing.assert_frame_equal(together, apart)
 
 
+def test_copies_of_dropped_ticks_stay_out(spark):
+    """Made-up ticks: the first copies of 2 (late), 3 (no symbol) and 4 (no time) are dropped, so later copies are too."""
+    rows = [_tick(1, "A", 300, 1.0, 0), _tick(2, "A", 100, 2.0, 1), _tick(3, None, 310, 3.0, 1), _tick(5, "A", 320, 5.0, 1),
+            (4, "A", *[None] * 4, 4.0, *[None] * 7, T0, 1), *[_tick(k, "A", 900 + k, 9.0, 2 + k) for k in (2, 3, 4, 5, 6)]]
+    ticks = spark.createDataFrame(rows, SCHEMA)
+    assert sorted(r["seq"] for r in first_on_time_deliveries(ticks).collect()) == [1, 5, 6]
+    for width in (20, 1):
+        root = new_work_dir(spark, "test_copies")
+        job = LiveIndicators(spark, f"{root}/job")
+        replay_batches(ticks, root, job.process, width)
+        job.flush()
+        assert sorted((r["seq"], r["last"]) for r in job.results().collect()) == [(1, 1.0), (5, 5.0), (6, 9.0)]
+
+
+def test_null_and_nan_fields_pass_through(spark):
+    row = list(_tick(1, "A", 1, 1.5, 0))
+    row[2], row[3], row[4] = float("nan"), None, 0.1 + 0.2
+    job = LiveIndicators(spark, new_work_dir(spark, "test_fields"))
+    job.process(spark.createDataFrame([tuple(row)], SCHEMA), 0)
+    job.flush()
+    got = job.results().selectExpr("isnan(bid) AS nan", "bid_qty IS NULL AS missing", "ask").first()
+    assert got["nan"] and got["missing"] and got["ask"] == 0.1 + 0.2
+
+
+def test_feed_stream_keeps_the_newest_row_of_every_symbol(spark, data_dir):
+    import os
+
+    from tickdeck.operators.clean import with_epoch_seconds
+    from tickdeck.operators.lateness import batch_watermarks
+    from tickdeck.operators.latest import latest_by
+    from tickdeck.functions.numeric import finite_or_null
+    from tickdeck.plans import feed, streams
+
+    tables = os.path.join(data_dir, "odd")
+    rows = feed.tick_ingest(spark, tables).withColumn("batch_id", F.floor(F.unix_seconds("received_at") / 5))
+    kept = (rows.join(batch_watermarks(rows), "batch_id").where("symbol IS NOT NULL AND timestamp IS NOT NULL")
+            .where("watermark IS NULL OR timestamp > watermark").withColumn("last", finite_or_null("last")))
+    expected = latest_by(tick_indicators(with_epoch_seconds(kept), seq="line_id"), "symbol", ["timestamp", "line_id"])
+    got = streams.feed_to_store_stream(spark, tables)
+    assert kept.count() < rows.count() and got.count() > 1
+    _assert_rows_equal(got, expected.select(*got.columns), ["symbol"])
+
+
+def test_repaired_history_equals_the_full_run(spark, ticks):
+    from tickdeck.plans.indicators import read_indicator_table, repair_indicator_table, write_indicator_table
+
+    full = tick_indicators(clean_ticks(ticks)).select(*INDICATOR_ROW)
+    live = tick_indicators(clean_ticks(first_on_time_deliveries(ticks))).select(*INDICATOR_ROW)
+    path = new_work_dir(spark, "test_repair")
+    write_indicator_table(live, path)
+    found = repair_indicator_table(spark, path, full).groupBy("problem").count().collect()
+    missing = full.count() - live.count()
+    assert {r["problem"]: r["count"] for r in found}["missing"] == missing > 0 and len(found) == 2
+    _assert_rows_equal(read_indicator_table(spark, path), full, ["seq"])
+    assert repair_indicator_table(spark, path, full).isEmpty()
+
+
 def test_every_micro_batch_is_reported(spark, tmp_path):
     spark.range(120).repartition(120, "id").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "in"))
     stream = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))

@@ -7,7 +7,6 @@ from decimal import ROUND_HALF_UP, Decimal
 from tickdeck.functions import text
 from tickdeck.operators.lateness import first_on_time_deliveries
 from tickdeck.sources.feed import filter_channel
-from tickdeck.streaming.keep import kept_ticks
 
 
 def test_amounts_round_the_shortest_decimal_once(spark):
@@ -30,4 +29,3 @@ def test_rows_without_symbol_move_the_watermark(spark):
         timestamp'2025-06-02 01:00:00' AS received_at, batch_id
         FROM VALUES (1L, CAST(NULL AS STRING), 10, 1L), (2L, 'A/B', 5, 2L), (3L, 'A/B', 9, 2L) AS t(seq, symbol, minute, batch_id)""")
     assert [r["seq"] for r in first_on_time_deliveries(rows).collect()] == [3]
-    assert [r["seq"] for r in kept_ticks(rows, None).collect()] == [3]

@@ -42,22 +42,13 @@ def late_rows(rows: DataFrame, delay_seconds: int = 120, batch: str = "batch_id"
     return rows.join(batch_watermarks(rows, delay_seconds, batch, ts), batch).where(F.col(ts) <= F.col("watermark"))
 
 
-def on_time_rows(rows: DataFrame, delay_seconds: int = 120, batch: str = "batch_id",
-                 ts: str = "timestamp") -> DataFrame:
-    """Rows a watermark keeps: with a time after their batch's watermark (or
-    in a batch without one). Rows without a time are not kept."""
-    on_time = F.col("watermark").isNull() | (F.col(ts) > F.col("watermark"))
-    return (rows.join(batch_watermarks(rows, delay_seconds, batch, ts), batch)
-            .where(F.col(ts).isNotNull() & on_time).select(*rows.columns))
-
-
 def first_on_time_deliveries(ticks: DataFrame, delay_seconds: int = 120) -> DataFrame:
     """What the live stream keeps, computed on a stored table.
 
-    Rows with symbol and time, not behind their arrival batch's watermark,
-    and only the first arrival of each ``seq`` (by batch, then arrival time).
+    Only the first arrival of each ``seq`` counts (by batch, then arrival time), and only if
+    it has a symbol and a time after its arrival batch's watermark. All rows move the watermark.
     """
-    # Rows without a symbol still move the watermark.
-    kept = on_time_rows(ticks, delay_seconds).where(F.col("symbol").isNotNull() & F.col("timestamp").isNotNull())
     first = Window.partitionBy("seq").orderBy("batch_id", "received_at")
-    return kept.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1).drop("_n")
+    on_time = F.col("watermark").isNull() | (F.col("timestamp") > F.col("watermark"))
+    return (ticks.withColumn("_n", F.row_number().over(first)).where("_n = 1 AND symbol IS NOT NULL AND timestamp IS NOT NULL")
+            .join(batch_watermarks(ticks, delay_seconds), "batch_id").where(on_time).select(*ticks.columns))

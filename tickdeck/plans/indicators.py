@@ -7,7 +7,9 @@ time bucket (``tickdeck.operators.indicators``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdeck.functions.labels import rsi_zone
@@ -17,7 +19,7 @@ from tickdeck.operators.clean import clean_ticks
 from tickdeck.operators.indicators import price_delta, tick_indicators as indicators
 from tickdeck.operators.latest import latest_by
 from tickdeck.plans.reference_sql import INDICATORS_CTE
-from tickdeck.schema import INDICATOR_ROW
+from tickdeck.schema import INDICATOR_COLUMNS, INDICATOR_ROW
 from tickdeck.session import new_work_dir, use_utc
 from tickdeck.sources.tables import read_ticks
 
@@ -46,9 +48,9 @@ def indicator_rows(ticks: DataFrame, **options) -> DataFrame:
 
 
 def write_indicator_table(rows: DataFrame, path: str) -> None:
-    """Store indicator rows partitioned by UTC event date, for pruned reads."""
+    """Store indicator rows by UTC event date, for pruned reads; dates without rows stay as they are."""
     (rows.withColumn(INDICATOR_DATE, F.to_date("timestamp"))
-     .write.mode("overwrite").partitionBy(INDICATOR_DATE).parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(INDICATOR_DATE).parquet(path))
 
 
 def read_indicator_table(spark: SparkSession, path: str) -> DataFrame:
@@ -66,6 +68,36 @@ def tick_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_indicator_table(spark, path)
 
 
+SAME_WITHIN = 1e-9
+
+
+def _differs(a: Column, b: Column) -> Column:
+    """Whether one number is missing or they are further apart than rounding explains."""
+    apart = F.abs(a - b) > SAME_WITHIN * F.greatest(F.abs(a), F.abs(b))
+    return F.coalesce(apart, a.isNull() != b.isNull())
+
+
+def repair_indicator_table(spark: SparkSession, path: str, full: DataFrame) -> DataFrame:
+    """Put the rows of ``full`` over those that the table at ``path`` lacks or contradicts; returns them with ``problem``.
+
+    Rows are matched by ``seq`` and compared by their indicators. Only the dates that hold a difference are written
+    anew, each at once. A second run finds nothing to correct.
+    """
+    stored = spark.read.parquet(path)
+    live = stored.select("seq", F.col(INDICATOR_DATE).alias("_date"), F.struct(*INDICATOR_COLUMNS).alias("_live"))
+    wrong = reduce(lambda a, b: a | b, [_differs(F.col(c), F.col(f"_live.{c}")) for c in INDICATOR_COLUMNS])
+    problem = F.when(F.col("_live").isNull(), "missing").when(wrong, "wrong")
+    found_path, dates_path = new_work_dir(spark, "repairs"), new_work_dir(spark, "repaired_dates")
+    full.join(live, "seq", "left").withColumn("problem", problem).where("problem IS NOT NULL").drop("_live").write.parquet(found_path)
+    found = spark.read.parquet(found_path)
+    dates = [r[0] for r in found.select(F.explode(F.array("_date", F.to_date("timestamp"))).alias("d")).where("d IS NOT NULL").distinct().collect()]
+    if dates:
+        kept = stored.where(F.col(INDICATOR_DATE).isin(dates)).join(found.select("seq"), "seq", "left_anti").select(*INDICATOR_ROW)
+        kept.unionByName(found.select(*INDICATOR_ROW)).write.parquet(dates_path)  # the table cannot be read while it is written
+        write_indicator_table(spark.read.parquet(dates_path), path)
+    return found.drop("_date")
+
+
 def tick_price_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clean tick: change of last price from the symbol's previous tick."""
     use_utc(spark)

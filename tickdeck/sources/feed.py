@@ -165,14 +165,18 @@ def parse_ticks(lines: DataFrame, value: str = "value") -> DataFrame:
     return decode_ticks(lines.select(*keep, F.try_parse_json(F.col(value)).alias("tick_v")))
 
 
+def tick_elements(lines: DataFrame, value: str = "value") -> DataFrame:
+    """The first tick of each ticker frame whose data begins with a JSON object, as VARIANT column ``tick_v``."""
+    first = unwrap_frames(lines, first_only=True, value=value)
+    return first.where(_fields(F.col("tick_v")).isNotNull()).drop("pos")
+
+
 def ingest_frames(lines: DataFrame, value: str = "value") -> DataFrame:
     """The live ingest: ticker frames -> first tick -> typed tick with ``corrupt``.
 
     A line gives a row only when its first data element is a JSON object.
     """
-    first = unwrap_frames(lines, first_only=True, value=value)
-    first = first.where(_fields(F.col("tick_v")).isNotNull())
-    return decode_ticks(first).drop("pos")
+    return decode_ticks(tick_elements(lines, value))
 
 
 LIVE, INVALID_PAYLOAD = "LIVE", "INVALID PAYLOAD"

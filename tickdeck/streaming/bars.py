@@ -1,72 +1,20 @@
-"""One-minute bars closed on the tick stream, each emitted once.
-
-A bar is final once the watermark for the next arrival batch reaches the end
-of its minute: no later on-time tick can fall into it. State holds pending bars
-(at most a few minutes per symbol) and the log of sequence numbers kept so far.
-"""
+"""One-minute bars closed on the tick stream, each emitted once, when the watermark has passed its minute."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickdeck.operators.bars import close_bars
-from tickdeck.operators.latest import latest_by
-from tickdeck.streaming.epochs import EpochFolders, EpochLog
-from tickdeck.streaming.keep import DELAY_SECONDS, SeenSeqs, kept_ticks, seen_max
+from tickdeck.streaming.arrivals import TickStream
 
 BAR_COLUMNS = ["symbol", "bar_start", "seq", "timestamp", "last"]
-BAR_SECONDS = 60
-
-
-def finalise_bars(pending: DataFrame, candidates: DataFrame, final_until_us: int | None,
-                  columns: list[str], width: int = BAR_SECONDS) -> tuple[DataFrame, DataFrame]:
-    """Merge new closing candidates into pending bars; split into (final, still pending)."""
-    both = candidates.select(*columns) if pending is None else pending.select(*columns).unionByName(
-        candidates.select(*columns))
-    bars = latest_by(both, ["symbol", "bar_start"], ["timestamp", "seq"])
-    if final_until_us is None:
-        return bars.where(F.lit(False)), bars
-    ends = (F.unix_seconds("bar_start") + width) * 1_000_000
-    final = ends <= F.lit(final_until_us)
-    return bars.where(final), bars.where(~final)
-
-
-class MinuteBars:
-    """State and output folders of one minute-bar stream under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, delay_seconds: int = DELAY_SECONDS):
-        self.spark = spark
-        self.delay = delay_seconds
-        self.log = EpochLog(spark, f"{root}/commits", "max_us long")
-        self.state = EpochFolders(spark, f"{root}/state")
-        self.seen = SeenSeqs(spark, f"{root}/seen")
-        self.out = EpochFolders(spark, f"{root}/out")
-
-    def _advance(self, pending, candidates, final_until_us, epoch, max_us):
-        final, rest = finalise_bars(pending, candidates, final_until_us, BAR_COLUMNS)
-        self.out.write(final, epoch)
-        self.state.write(rest, epoch)
-        self.log.commit(epoch, max_us)
-
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        prev = self.log.latest_before(epoch)
-        carried = None if prev is None else prev["max_us"]
-        pending = None if prev is None else self.state.read(prev["epoch"])
-        kept = kept_ticks(batch, carried, self.seen.before(batch, epoch), self.delay).persist()
-        self.seen.add(kept, epoch)
-        new_max = seen_max(batch, carried)
-        final_until = None if new_max is None else new_max - self.delay * 1_000_000
-        self._advance(pending, close_bars(kept), final_until, epoch, new_max)
-        kept.unpersist()
 
-    def flush(self) -> None:
-        last = self.log.latest_before()
-        if last is None:
-            return
-        pending = self.state.read(last["epoch"])
-        self._advance(pending, pending.limit(0), 2**62, last["epoch"] + 1, last["max_us"])
 
-    def results(self) -> DataFrame | None:
-        rows = self.out.read_committed(self.log)
-        return None if rows is None else rows.select(*BAR_COLUMNS)
+class MinuteBars(TickStream):
+    def computed(self, kept: DataFrame) -> DataFrame:
+        # Ticks without a price still move the watermark, so they are passed over here instead of filtered.
+        newest = F.when(F.col("last").isNotNull(), F.struct("at", "seq"))
+        close = F.max_by(F.struct("seq", F.col("at").alias("timestamp"), "last"), newest)
+        return (kept.withColumn("at", F.timestamp_micros(F.unix_micros("timestamp")))
+                .groupBy("symbol", F.window("timestamp", "1 minute").alias("w")).agg(close.alias("c")).where("c IS NOT NULL")
+                .select("symbol", F.col("w.start").alias("bar_start"), "c.*"))

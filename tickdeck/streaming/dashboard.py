@@ -1,130 +1,15 @@
-"""The dashboard's carried state as a stream: bars, averages, EMAs and labels.
-
-Per micro-batch, final indicator rows (``tickdeck.streaming.indicators``) close
-minute bars; a bar is final when the watermark passes its minute, by which
-time all of its ticks are final too. Final bars are read in order per symbol
-with the values carried from earlier micro-batches: the last 29 closes (for
-the 5/10/30-bar means), the three EMAs, the previous close and the update
-count. Each final bar's dashboard row is written once.
-"""
+"""The dashboard's readings as a stream: closes, averages and counts are carried for each symbol."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from tickdeck.operators.bars import BAR_PERIODS, EMA_PERIODS, close_bars
-from tickdeck.plans.dashboard import PANEL_COLUMNS, panel
-from tickdeck.operators.clean import with_epoch_seconds
-from tickdeck.streaming.bars import finalise_bars
-from tickdeck.streaming.epochs import EpochFolders
-from tickdeck.streaming.indicators import LiveIndicators
-
-PENDING_COLUMNS = ["symbol", "bar_start", "seq", "timestamp", "last", "rsi1m"]
-CARRY = max(BAR_PERIODS) - 1
-CARRIED_COLUMNS = ["symbol", "bar_start", "last", "ema5", "ema10", "ema30", "updates"]
-
-
-def _ema_from(periods):
-    alphas = [(n, 2.0 / (n + 1.0)) for n in periods]
-
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bar_start", kind="stable").reset_index(drop=True)
-        carried = pdf[pdf["_carried"]]
-        fresh = pdf[~pdf["_carried"]].reset_index(drop=True)
-        closes = fresh["last"].to_numpy(dtype="float64")
-        for n, a in alphas:
-            e = None if carried.empty else float(carried[f"ema{n}"].iloc[-1])
-            vals = closes.copy()
-            for i, x in enumerate(closes):
-                e = x if e is None else e + a * (x - e)
-                vals[i] = e
-            fresh[f"ema{n}"] = vals
-        return fresh[["symbol", "bar_start", *[f"ema{n}" for n in periods]]]
-
-    return fold
-
-
-def carry_forward(carried: DataFrame | None, bars: DataFrame) -> DataFrame:
-    """Series rows of new final ``bars`` (symbol, bar_start, seq, last, rsi1m),
-    continuing each symbol's carried closes, EMAs and update count."""
-    fresh = bars.select("symbol", "bar_start", "seq", "last", "rsi1m",
-                        F.lit(False).alias("_carried"))
-    if carried is None:
-        carried = bars.sparkSession.createDataFrame(
-            [], "symbol string, bar_start timestamp, last double, ema5 double, ema10 double, ema30 double, updates long")
-    ctx = carried.select("symbol", "bar_start", F.lit(None).cast("long").alias("seq"), "last",
-                         F.lit(None).cast("double").alias("rsi1m"), F.lit(True).alias("_carried"))
-    both = fresh.unionByName(ctx)
-    w = Window.partitionBy("symbol").orderBy("bar_start")
-    both = both.withColumns({f"ma{n}": F.avg("last").over(w.rowsBetween(1 - n, 0)) for n in BAR_PERIODS})
-    base = carried.groupBy("symbol").agg(F.max_by("updates", "bar_start").alias("_base"))
-    emas_in = (both.select("symbol", "bar_start", "last", "_carried")
-               .join(carried.select("symbol", "bar_start", "ema5", "ema10", "ema30"),
-                     ["symbol", "bar_start"], "left"))
-    schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("bar_start", T.TimestampType()),
-                           *[T.StructField(f"ema{n}", T.DoubleType()) for n in EMA_PERIODS]])
-    emas = emas_in.groupBy("symbol").applyInPandas(_ema_from(EMA_PERIODS), schema)
-    rows = (both.where(~F.col("_carried")).drop("_carried")
-            .join(emas, ["symbol", "bar_start"])
-            .join(base, "symbol", "left"))
-    order = Window.partitionBy("symbol").orderBy("bar_start")
-    return rows.withColumn("updates", F.coalesce(F.col("_base"), F.lit(0)) + F.row_number().over(order)).drop("_base")
-
-
-class DashboardSignals(LiveIndicators):
-    """Live indicators, then final bars, then carried dashboard readings."""
-
-    def __init__(self, spark: SparkSession, root: str, **options):
-        super().__init__(spark, f"{root}/ticks", **options)
-        self.bars = EpochFolders(spark, f"{root}/bars")
-        self.carried = EpochFolders(spark, f"{root}/carried")
-        self.panel = EpochFolders(spark, f"{root}/panel")
-
-    def _advance(self, held, final_until_us, epoch, carried_max_us):
-        prev = self.log.latest_before(epoch)
-        pending = None if prev is None else self.bars.read(prev["epoch"])
-        carried = None if prev is None else self.carried.read(prev["epoch"])
-        self._write_ticks(held, final_until_us, epoch)
-        emitted = self.out.read(epoch)
-        final, rest = finalise_bars(pending, close_bars(with_epoch_seconds(emitted), carry=("rsi1m",)), final_until_us,
-                                    PENDING_COLUMNS)
-        series = carry_forward(carried, final).persist()
-        snapshots = series.select("symbol", F.col("bar_start").alias("timestamp"), "last", "ma5", "ma10",
-                                  "ma30", "ema5", "ema10", "ema30", F.col("rsi1m").alias("rsi"), "updates")
-        self.panel.write(_panel_with_carry(snapshots, carried), epoch)
-        self.bars.write(rest, epoch)
-        self.carried.write(_next_carry(carried, series), epoch)
-        series.unpersist()
-        self.log.commit(epoch, carried_max_us)
-
-    def results(self) -> DataFrame | None:
-        rows = self.panel.read_committed(self.log)
-        return None if rows is None else rows.select(*PANEL_COLUMNS)
-
+from pyspark.sql import DataFrame
 
-def _panel_with_carry(snapshots: DataFrame, carried: DataFrame | None) -> DataFrame:
-    """Panel rows of new snapshots; the previous close may come from the carry."""
-    cols = ["symbol", "timestamp", "last", "ma5", "ma10", "ma30", "ema5", "ema10", "ema30", "rsi"]
-    if carried is None:
-        prior = snapshots.sparkSession.createDataFrame([], snapshots.select(*cols).schema)
-    else:
-        newest = carried.groupBy("symbol").agg(F.max_by(F.struct("bar_start", "last"), "bar_start").alias("_p"))
-        prior = newest.select("symbol", F.col("_p.bar_start").alias("timestamp"), F.col("_p.last").alias("last"),
-                              *[F.lit(None).cast("double").alias(c) for c in cols[3:]])
-    both = snapshots.select(*cols, "updates", F.lit(False).alias("_prior")).unionByName(
-        prior.select(*cols, F.lit(None).cast("long").alias("updates"), F.lit(True).alias("_prior")))
-    flags = both.select("symbol", "timestamp", "updates", "_prior")
-    rows = panel(both.drop("updates", "_prior")).drop("updates")
-    rows = rows.join(flags, ["symbol", "timestamp"]).where(~F.col("_prior"))
-    return rows.select(*PANEL_COLUMNS)
+from tickdeck.plans.dashboard import panel
+from tickdeck.streaming.arrivals import TickStream
+from tickdeck.streaming.indicators import by_symbol
+from tickdeck.streaming.symbols import BAR_STATE, SNAPSHOT_TYPES, final_bars
 
 
-def _next_carry(carried: DataFrame | None, series: DataFrame) -> DataFrame:
-    """The last ``CARRY`` closes per symbol with the newest EMAs and count."""
-    fresh = series.select(*CARRIED_COLUMNS)
-    both = fresh if carried is None else carried.select(*CARRIED_COLUMNS).unionByName(fresh)
-    newest = Window.partitionBy("symbol").orderBy(F.col("bar_start").desc())
-    return both.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") <= CARRY).drop("_r")
+class DashboardSignals(TickStream):
+    def computed(self, kept: DataFrame) -> DataFrame:
+        return panel(by_symbol(kept, final_bars, SNAPSHOT_TYPES, BAR_STATE))

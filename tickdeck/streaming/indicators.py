@@ -1,100 +1,36 @@
-"""The live indicator job as a stream: each final indicator row written once.
-
-A tick's indicators are final once no later on-time tick can fall into its
-second: when the watermark for the next arrival batch reaches the end of the
-tick's second. Per micro-batch the job
-
-1. keeps the on-time first deliveries (``tickdeck.streaming.keep``);
-2. adds them to the state: ticks not yet final, plus the last 120 seconds of
-   final ticks before the watermark and one older tick per symbol, which is
-   all that trailing frames and the previous price of later ticks can see;
-3. recomputes indicators over that small set with the batch operator and
-   writes the rows that became final under the micro-batch's epoch;
-4. writes the new state under the same epoch.
-
-``flush`` ends a finite replay: it finalises everything still pending.
-"""
+"""The live indicator job: every kept tick with its indicators, written once, when final."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickdeck.operators.indicators import tick_indicators
-from tickdeck.operators.latest import latest_by
-from tickdeck.schema import INDICATOR_ROW
-from tickdeck.streaming.epochs import EpochFolders, EpochLog
-from tickdeck.streaming.keep import DELAY_SECONDS, SeenSeqs, kept_ticks, seen_max
-
-LOOKBACK_SECONDS = 120
-STATE_COLUMNS = ["seq", "symbol", "bid", "bid_qty", "ask", "ask_qty", "last", "volume", "vwap", "low",
-                 "high", "change", "change_pct", "timestamp", "received_at", "batch_id", "sec", "emitted"]
-
-
-class LiveIndicators:
-    """State and output folders of one live indicator job under ``root``."""
+from tickdeck.schema import INDICATOR_COLUMNS, TICK_DOUBLES, TICK_FIELDS
+from tickdeck.streaming.arrivals import TickStream
+from tickdeck.streaming.symbols import TICK_STATE, final_ticks
 
-    def __init__(self, spark: SparkSession, root: str, delay_seconds: int = DELAY_SECONDS,
-                 lookback_seconds: int = LOOKBACK_SECONDS):
-        self.spark = spark
-        self.delay = delay_seconds
-        self.lookback = lookback_seconds
-        self.log = EpochLog(spark, f"{root}/commits", "max_us long")
-        self.state = EpochFolders(spark, f"{root}/state")
-        self.seen = SeenSeqs(spark, f"{root}/seen")
-        self.out = EpochFolders(spark, f"{root}/out")
+CARRIED = [c for c in TICK_DOUBLES if c != "last"]
 
-    def _previous(self, epoch: int):
-        prev = self.log.latest_before(epoch)
-        if prev is None:
-            return None, None
-        return prev["max_us"], self.state.read(prev["epoch"]).select(*STATE_COLUMNS)
 
-    def _advance(self, held: DataFrame, final_until_us: int | None, epoch: int, carried_max_us) -> None:
-        """Write the rows final at ``final_until_us``, store the rest, commit ``epoch``."""
-        self._write_ticks(held, final_until_us, epoch)
-        self.log.commit(epoch, carried_max_us)
+def by_symbol(kept: DataFrame, step, types: str, state: str, key: str = "seq") -> DataFrame:
+    """Run ``step`` on each symbol's ticks and state; ``key`` orders ticks of equal time.
 
-    def _write_ticks(self, held: DataFrame, final_until_us: int | None, epoch: int) -> None:
-        """Write the final rows and the new state of ``epoch`` (not yet committed)."""
-        if final_until_us is None:
-            is_final = F.lit(False)
-        else:
-            is_final = (F.col("sec") + 1) * 1_000_000 <= F.lit(final_until_us)
-        marked = held.withColumn("_final", ~F.col("emitted") & is_final).persist()
-        rows = tick_indicators(marked.drop("emitted").withColumnRenamed("_final", "_emit"))
-        emitted = rows.where(F.col("_emit")).select(*INDICATOR_ROW)
-        self.out.write(emitted, epoch)
+    Fields that no indicator reads pass through as one text, so that NULL and NaN stay apart.
+    """
+    ticks = kept.select("symbol", F.col(key).alias("seq"), F.unix_micros("timestamp").alias("at"), "last",
+                        F.to_csv(F.struct(*CARRIED)).alias("rest"), "timestamp")
+    return ticks.groupBy("symbol").applyInPandasWithState(step, types, state, "append", "EventTimeTimeout")
 
-        done = marked.withColumn("emitted", F.col("emitted") | F.col("_final")).drop("_final")
-        if final_until_us is not None:
-            cut = (final_until_us // 1_000_000) - self.lookback
-            recent = done.where(~F.col("emitted") | (F.col("sec") >= cut))
-            anchors = latest_by(done.where(F.col("emitted") & (F.col("sec") < cut)), "symbol", ["timestamp", "seq"])
-            done = recent.unionByName(anchors)
-        self.state.write(done.select(*STATE_COLUMNS), epoch)
-        marked.unpersist()
 
-    def process(self, batch: DataFrame, epoch: int) -> None:
-        """``foreachBatch`` body for one micro-batch of ticks."""
-        carried_max, held = self._previous(epoch)
-        kept = kept_ticks(batch, carried_max, self.seen.before(batch, epoch), self.delay)
-        kept = kept.withColumn("emitted", F.lit(False)).persist()
-        self.seen.add(kept, epoch)
-        held = kept.select(*STATE_COLUMNS) if held is None else held.unionByName(kept.select(*STATE_COLUMNS))
-        new_max = seen_max(batch, carried_max)
-        final_until = None if new_max is None else new_max - self.delay * 1_000_000
-        self._advance(held, final_until, epoch, new_max)
-        kept.unpersist()
+def stream_indicators(kept: DataFrame, key: str = "seq") -> DataFrame:
+    """Indicator rows of a stream of ticks with a watermark."""
+    types = ", ".join(["symbol string, seq long, at long, last double, rest string", *[f"{c} double" for c in INDICATOR_COLUMNS]])
+    rows = by_symbol(kept, final_ticks, types, TICK_STATE, key)
+    rest = F.from_csv("rest", ", ".join(f"{c} double" for c in CARRIED))
+    rows = rows.withColumns({"rest": rest, "timestamp": F.timestamp_micros("at")}).select("*", "rest.*")
+    return rows.withColumnRenamed("seq", key).select(key, *TICK_FIELDS, *INDICATOR_COLUMNS)
 
-    def flush(self) -> None:
-        """End of a finite stream: finalise every pending row as one more epoch."""
-        last = self.log.latest_before()
-        if last is None:
-            return
-        carried_max, held = self._previous(last["epoch"] + 1)
-        self._advance(held, 2**62, last["epoch"] + 1, carried_max)
 
-    def results(self) -> DataFrame | None:
-        rows = self.out.read_committed(self.log)
-        return None if rows is None else rows.select(*INDICATOR_ROW)
+class LiveIndicators(TickStream):
+    def computed(self, kept: DataFrame) -> DataFrame:
+        return stream_indicators(kept)

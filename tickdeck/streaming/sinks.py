@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickdeck.operators.latest import latest_by
 from tickdeck.operators.store import VersionedTable, merge_latest
 from tickdeck.streaming.epochs import EpochFolders, EpochLog
-from tickdeck.streaming.indicators import LiveIndicators
 
 
 class ExactlyOnceFolder:
@@ -45,29 +44,12 @@ class StoreUpsert:
         self.order = order
 
     def process(self, batch: DataFrame, epoch: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
-        version = epoch
-        base = self.store.read(self.store.latest_version_before(version))
-        newest = latest_by(batch.select(*self.columns), "symbol", list(self.order))
-        self.store.write(merge_latest(base, newest, order=self.order), version)
-
-
-class LiveStore(LiveIndicators):
-    """The live indicator job, upserting each micro-batch's final rows into ``store``.
-
-    The store's version is written before the epoch is committed, so a retry
-    after a failure in between rewrites the same version.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, store: VersionedTable, columns: list[str], **options):
-        super().__init__(spark, root, **options)
-        self.upsert = StoreUpsert(store, columns)
-
-    def _advance(self, held: DataFrame, final_until_us: int | None, epoch: int, carried_max_us) -> None:
-        self._write_ticks(held, final_until_us, epoch)
-        self.upsert.process(self.out.read(epoch), epoch)
-        self.log.commit(epoch, carried_max_us)
+        newest = latest_by(batch.select(*self.columns), "symbol", list(self.order)).persist()
+        if not newest.isEmpty():
+            base = self.store.read(self.store.latest_version_before(epoch))
+            merged = newest if base is None else merge_latest(base, newest, order=self.order)
+            self.store.write(merged, epoch)
+        newest.unpersist()
 
 
 def latest_quotes(ticks: DataFrame, symbol: str = "symbol", ts: str = "timestamp", seq: str = "seq") -> DataFrame:
