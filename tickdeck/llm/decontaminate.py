@@ -89,7 +89,8 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
     """``doc_id, item_id, containment`` for every document that holds at least that share of an item's shingles.
 
     Whole texts are searched. Null and empty texts hold nothing. Equal items are
-    each reported, equal rows of ``items`` once. Other columns are ignored.
+    each reported, equal rows of ``items`` once. Rows of ``docs`` with the same
+    ``doc_id`` are one document. Other columns are ignored.
     """
     shingles = saved(item_shingles(items, containment, size).groupBy("item_id", "shingle").agg(
         F.max("n_shingles").alias("n_shingles"), F.max("is_minimum").alias("is_minimum"), F.max("n_words").alias("n_words")), "items")
@@ -113,7 +114,7 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINME
 
     hits = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, shingle long")
     return (hits.join(shingles, "shingle").groupBy("doc_id", "item_id")
-            .agg(F.count("shingle").alias("held"), F.max("n_shingles").alias("n"), F.max("is_minimum").alias("candidate"))
+            .agg(F.count_distinct("shingle").alias("held"), F.max("n_shingles").alias("n"), F.max("is_minimum").alias("candidate"))
             .filter(F.col("candidate") & (F.col("held") >= F.lit(containment) * F.col("n") - 1e-9))
             .select("doc_id", "item_id", (F.col("held") / F.col("n")).alias("containment")))
 

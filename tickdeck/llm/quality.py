@@ -72,7 +72,8 @@ def fit(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = 4, share
     """Co-train on ``text, source, lang, quality`` rows and rows without ``quality``.
 
     In each round either classifier passes on the ``share`` of unlabelled rows
-    it is surest of, good and bad in the proportion of the labelled ones. With
+    it is surest of, good and bad in the proportion of the labelled ones; they
+    then leave the pool, so that no row is passed on twice. With
     labels of one kind only, every score is that kind's share.
     """
     both = pd.concat([labelled, unlabelled], ignore_index=True)
@@ -98,13 +99,14 @@ def fit(labelled: pd.DataFrame, unlabelled: pd.DataFrame, rounds: int = 4, share
     pool = np.arange(len(labels), len(both))
     fitted = [fit_logistic(x[known], labels[known]) for x in views]
     for _ in range(rounds):
-        logits = [x[pool] @ w + b for x, (w, b) in zip(views, fitted)]
         for giver, taker in ((0, 1), (1, 0)):
-            order = np.argsort(logits[giver], kind="stable")
+            weights, bias = fitted[giver]
+            order = np.argsort(views[giver][pool] @ weights + bias, kind="stable")
             bad, well = (round(share * p * len(pool)) for p in (1 - good, good))
             sure = np.concatenate([order[:bad], order[len(order) - well :]])
             rows[taker] = np.concatenate([rows[taker], pool[sure]])
             given[taker] = np.concatenate([given[taker], np.arange(len(sure)) >= bad]).astype(np.float32)
+            pool = np.delete(pool, sure)
         fitted = [fit_logistic(x[r], y) for x, r, y in zip(views, rows, given)]
     checks = np.flatnonzero(aside)
     logits = np.stack([x[checks] @ w + b for x, (w, b) in zip(views, fitted)], axis=1).astype(np.float32)
@@ -133,9 +135,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents: ``doc_id, held_out, score, predicted``; labels of held-out documents are never used."""
     docs = read_documents(spark, tables_dir)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality").filter("quality is not null")
-    view = ["text", "source", "lang"]
+    view = ["doc_id", "text", "source", "lang"]
     labelled = docs.join(bounded_sample(labels.filter(~held_out("doc_id", 5, 0)), SAMPLE_ROWS), "doc_id").select(*view, "quality")
     others = bounded_sample(docs.select("doc_id").join(labels, "doc_id", "left_anti"), SAMPLE_ROWS)
     unlabelled = docs.join(others, "doc_id").select(*view)
-    return score(docs, fit(labelled.toPandas(), unlabelled.toPandas())).select(
+    return score(docs, fit(*[rows.toPandas().sort_values("doc_id") for rows in (labelled, unlabelled)])).select(
         "doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -206,7 +206,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic").filter(
         F.col("toxic").isNotNull() & ~held_out("doc_id", 5, 0))
-    sample = docs.join(bounded_sample(labels, SAMPLE_ROWS), "doc_id").select("text", "lang", "toxic").toPandas()
-    scored = score(docs, fit(sample))
+    sample = docs.join(bounded_sample(labels, SAMPLE_ROWS), "doc_id").select("doc_id", "text", "lang", "toxic").toPandas()
+    scored = score(docs, fit(sample.sort_values("doc_id", ignore_index=True)))
     return scored.select("doc_id", held_out("doc_id", 5, 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

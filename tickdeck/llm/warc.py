@@ -75,7 +75,10 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def parse(data: bytes) -> dict:
-    """The fields of one record, with ``page_id``, ``refers_to``, ``payload_bytes`` and ``payload`` (null in a revisit)."""
+    """The fields of one record, with ``page_id``, ``refers_to``, ``payload_bytes`` and ``payload`` (null in a revisit).
+
+    A response whose payload differs from its digest or length is damaged and raises ``ValueError``.
+    """
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     block = rest[: int(fields["Content-Length"])]
@@ -84,6 +87,8 @@ def parse(data: bytes) -> dict:
     page = {k: int(v) if (v := fields.get(name, "")[10:-1]) else None
             for k, name in (("page_id", "WARC-Record-ID"), ("refers_to", "WARC-Refers-To"))}
     response = fields["WARC-Type"] == "response"
+    if response and (len(payload) != length or payload_digest(payload) != fields["WARC-Payload-Digest"][5:]):
+        raise ValueError(f"The payload of record {fields['WARC-Record-ID']} does not match its digest.")
     return page | {"record_type": fields["WARC-Type"], "url": fields["WARC-Target-URI"], "payload_bytes": length,
                    "payload_digest": fields["WARC-Payload-Digest"][5:], "payload": payload if response else None}
 
