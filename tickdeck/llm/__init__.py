@@ -12,5 +12,5 @@ import sys
 from pyspark import cloudpickle
 
 # Functions of this package travel to the executors with their code, so that
-# nothing has to be installed there besides Spark, pyarrow and numpy.
+# nothing has to be installed there besides Spark and the packages they import.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -60,14 +60,20 @@ PROSE_LENGTH = 80
 class Element:
     """An element with the points, text length and link length of the text in it."""
 
-    __slots__ = ("tag", "parent", "left_out", "in_article", "block", "score", "size", "links", "part")
+    __slots__ = ("tag", "parent", "left_out", "in_article", "outer", "score", "size", "links", "part")
 
     def __init__(self, tag: str, parent: Element | None, left_out: bool):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.in_article = tag in ("article", "main") or bool(parent and parent.in_article)
-        self.block: Element = self if tag in BLOCKS or not parent else parent.block
+        # References only lead upwards, so that a page's elements are freed at once.
+        self.outer: Element | None = None if tag in BLOCKS or not parent else parent.block
         self.score, self.size, self.links = 0.0, 0, 0.0
-        self.part: Element | None = None
+        self.part: Element | bool | None = None
+
+    @property
+    def block(self) -> Element:
+        """The nearest block element, which may be this one."""
+        return self.outer or self
 
 
 def _names_aside(attribute: str, names: list[str], in_article: bool) -> bool:
@@ -198,15 +204,16 @@ def main_text(page: str) -> str:
     best = marked or best
     while not marked and best.parent and best.parent.size == best.size:  # a wrapper with no other text
         best = best.parent
-    for element in elements:  # the best container or the sibling of it that an element lies in
-        if element is best or element.parent and element.parent is best.parent:
-            element.part = element
-        elif element.parent:
-            element.part = element.parent.part
+    for element in elements:  # the best container or the sibling of it that an element lies in; true if it is one itself
+        above = element.parent
+        if element is best or above and above is best.parent:
+            element.part = True
+        elif above:
+            element.part = above if above.part is True else above.part
     kept, follows = [], False
     for element, text, links in reversed(blocks):
         holder = element.block
-        part = holder.part
+        part = holder if holder.part is True else holder.part
         keep = part is best
         if not keep and (part or holder is best.parent):
             # A sibling of the best container, or text beside it.
