@@ -1,16 +1,13 @@
 """Structured Streaming jobs with event-time watermarks and checkpointed state.
 
-Spark rejects ``OVER`` windows on streams, and the watermark rule of the tick
-feed is defined per arrival batch (the collector's ``batch_id``), while one
-trigger may read many arrival batches. The jobs therefore run the batch
-operators of ``tickdeck.operators`` inside ``foreachBatch`` on the new rows
-plus a small per-symbol state, and keep that state as an epoch-versioned
-Parquet table under the checkpoint folder:
+The watermark rule of the tick feed is defined for each arrival batch, while one
+trigger may read many of them. Two streams are therefore chained (``arrivals``): the
+first judges lateness batch by batch and passes ticks on, the second keeps
+everything else in Spark's own state.
 
-- ``epochs``: epoch-versioned state and outputs with commit logs, so a retried
-  micro-batch rewrites the same version and readers see committed ones only.
-- ``keep``: the per-arrival-batch watermark and first-delivery rule.
-- ``indicators``, ``bars``, ``dashboard``: final rows emitted once.
+- ``symbols``: what is carried for each symbol, and the rows that become final.
+- ``indicators``, ``bars``, ``dashboard``, ``feed``: the live jobs.
 - ``sinks``: exactly-once batch writes, latest quotes, store upserts.
+- ``epochs``: numbered outputs with a commit log, so a retried micro-batch changes nothing.
 - ``rate``: the rate-source job that stamps batches with processing time.
 """
