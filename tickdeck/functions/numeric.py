@@ -65,3 +65,13 @@ def clamp_rsi(rsi) -> Column:
 def pct_change(delta, previous) -> Column:
     """``delta / previous * 100``; NULL when previous is 0 or missing."""
     return F.try_divide(_col(delta), _col(previous)) * F.lit(100.0)
+
+
+# Two numbers closer than this share of the larger magnitude differ by rounding only.
+SAME_WITHIN = 1e-9
+
+
+def settled(value, other) -> Column:
+    """``value``, or ``other`` itself when both differ by rounding only."""
+    v, o = _col(value), _col(other)
+    return F.when(F.abs(v - o) < F.lit(SAME_WITHIN) * F.greatest(F.abs(v), F.abs(o)), o).otherwise(v)

@@ -113,3 +113,19 @@ def with_lookback(df: DataFrame, key: str, sec: str, ts: str, seq: str, carry: l
 def own_rows(df: DataFrame) -> DataFrame:
     """Drop the halo copies and anchors added by ``with_lookback``."""
     return df.where(F.col("_role") == OWN).drop("_role", "_bucket")
+
+
+def with_position(df: DataFrame, key: str, sec: str, ts: str, seq: str,
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``_pos``: how many rows of the same ``key`` come before this one by ``(ts, seq)``.
+
+    Rows are ranked within time buckets; the rows of earlier buckets come from
+    a table with one row per key and bucket.
+    """
+    t = df.withColumn("_bucket", F.floor(F.col(sec) / F.lit(bucket_seconds)))
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    before = (t.groupBy(key, "_bucket").agg(F.count("*").alias("_n"))
+              .select(key, "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(ts, seq)
+    return (t.join(before, [key, "_bucket"])
+            .withColumn("_pos", F.col("_before") + F.row_number().over(in_bucket) - 1).drop("_before", "_bucket"))

@@ -61,23 +61,25 @@ def bar_ema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bar_emas(bars).select("symbol", "bar_start", "last", "ema5", "ema10", "ema30")
 
 
-def series(ticks: DataFrame, readings: bool = False, symbols: DataFrame | None = None) -> DataFrame:
+def series(ticks: DataFrame, readings: bool = False, symbols: DataFrame | None = None,
+           carry: tuple[str, ...] = ()) -> DataFrame:
     """The dashboard series of raw ticks (columns ``SERIES_COLUMNS``), of all symbols or those in ``symbols``.
 
     With ``readings`` it also carries ``_prev`` (previous close) and
     ``_count`` (bars so far), computed on the bars before the EMA step so
-    ``panel`` does not read the finished series twice.
+    ``panel`` does not read the finished series twice. ``carry`` names further
+    columns of the closing tick to keep.
     """
-    clean = clean_ticks(ticks.select("seq", "symbol", "last", "timestamp", "received_at"))
+    clean = clean_ticks(ticks.select("seq", "symbol", "last", "timestamp", "received_at", *carry))
     rows = indicators(clean if symbols is None else clean.join(symbols, "symbol", "left_semi"))
-    bars = _stored(close_bars(rows, carry=("rsi1m",)))
+    bars = _stored(close_bars(rows, carry=("rsi1m", *carry)))
     if readings:
         bars = with_previous_and_count(bars, "symbol", "bar_start", "last")
     bars = bar_emas(bar_averages(bars))
     extra = ["_prev", "_count"] if readings else []
     return bars.select(
         "symbol", "seq", F.col("bar_start").alias("timestamp"), "last",
-        "ma5", "ma10", "ma30", "ema5", "ema10", "ema30", F.col("rsi1m").alias("rsi"), *extra,
+        "ma5", "ma10", "ma30", "ema5", "ema10", "ema30", F.col("rsi1m").alias("rsi"), *extra, *carry,
     )
 
 

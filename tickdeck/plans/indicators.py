@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickdeck.functions.labels import rsi_zone
-from tickdeck.functions.numeric import gain_loss
+from tickdeck.functions.numeric import SAME_WITHIN, gain_loss
 from tickdeck.functions.text import json_line
 from tickdeck.operators.clean import clean_ticks
 from tickdeck.operators.indicators import price_delta, tick_indicators as indicators
@@ -68,25 +68,22 @@ def tick_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_indicator_table(spark, path)
 
 
-SAME_WITHIN = 1e-9
-
-
 def _differs(a: Column, b: Column) -> Column:
     """Whether one number is missing or they are further apart than rounding explains."""
     apart = F.abs(a - b) > SAME_WITHIN * F.greatest(F.abs(a), F.abs(b))
     return F.coalesce(apart, a.isNull() != b.isNull())
 
 
-def repair_indicator_table(spark: SparkSession, path: str, full: DataFrame) -> DataFrame:
+def repair_indicator_table(spark: SparkSession, path: str, full: DataFrame, marked: Column | None = None) -> DataFrame:
     """Put the rows of ``full`` over those that the table at ``path`` lacks or contradicts; returns them with ``problem``.
 
     Rows are matched by ``seq`` and compared by their indicators. Only the dates that hold a difference are written
-    anew, each at once. A second run finds nothing to correct.
+    anew, each at once. A second run finds nothing to correct. Rows that are ``marked`` are returned even if equal.
     """
     stored = spark.read.parquet(path)
     live = stored.select("seq", F.col(INDICATOR_DATE).alias("_date"), F.struct(*INDICATOR_COLUMNS).alias("_live"))
     wrong = reduce(lambda a, b: a | b, [_differs(F.col(c), F.col(f"_live.{c}")) for c in INDICATOR_COLUMNS])
-    problem = F.when(F.col("_live").isNull(), "missing").when(wrong, "wrong")
+    problem = F.when(F.col("_live").isNull(), "missing").when(wrong if marked is None else wrong | marked, "wrong")
     found_path, dates_path = new_work_dir(spark, "repairs"), new_work_dir(spark, "repaired_dates")
     full.join(live, "seq", "left").withColumn("problem", problem).where("problem IS NOT NULL").drop("_live").write.parquet(found_path)
     found = spark.read.parquet(found_path)
