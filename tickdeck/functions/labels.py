@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickdeck.functions.numeric import finite_or_null
+from tickdeck.functions.numeric import finite_or_null, settled
 
 # Label texts shown by the dashboard.
 NO_DATA = "NO DATA"
@@ -88,3 +88,18 @@ def signal(last, ma5, ema5, rsi) -> Column:
 
     direction = F.when(missing, F.lit(None).cast("string")).when(buy, F.lit("up")).when(sell, F.lit("down"))
     return F.struct(pick(0).alias("signal"), pick(1).alias("reason"), direction.alias("dir"))
+
+
+def steady_labels(last="last", ma5="ma5", ma10="ma10", ema5="ema5", ema10="ema10", rsi="rsi") -> dict[str, Column]:
+    """``rsi_zone``, ``trend`` and ``signal``, where values that differ by rounding only count as equal.
+
+    For what acts on a label, such as an alert or a trade: noise in the last digit must not set one off.
+    """
+    m5 = settled(ma5, last)
+    zone, bias = F.col(rsi), F.col(rsi)
+    for bound in (OVERSOLD_AT, OVERBOUGHT_AT):
+        zone = settled(zone, F.lit(bound))
+    for bound in (BUY_RSI_BELOW, SELL_RSI_ABOVE):
+        bias = settled(bias, F.lit(bound))
+    return {"rsi_zone": rsi_zone(zone), "trend": trend(last, m5, settled(ma10, m5), ema5, settled(ema10, ema5))["trend"],
+            "signal": signal(last, m5, settled(ema5, last), bias)["signal"]}

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickdeck.functions.labels import BUY_RSI_BELOW, SELL_RSI_ABOVE, signal
-from tickdeck.functions.numeric import is_finite, settled
+from tickdeck.functions.labels import steady_labels
+from tickdeck.functions.numeric import is_finite
 from tickdeck.operators import trades
 from tickdeck.operators.clean import clean_ticks
 from tickdeck.operators.indicators import tick_indicators as indicators
@@ -37,9 +37,7 @@ def signal_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     bars = series(read_ticks(spark, tables_dir), carry=("bid", "ask"))
-    rsi = settled(settled("rsi", F.lit(BUY_RSI_BELOW)), F.lit(SELL_RSI_ABOVE))
-    label = signal("last", settled("ma5", "last"), settled("ema5", "last"), rsi)["signal"]
-    return trades.signal_trades(bars.select("symbol", "timestamp", label.alias("signal"), "bid", "ask"))
+    return trades.signal_trades(bars.select("symbol", "timestamp", steady_labels()["signal"].alias("signal"), "bid", "ask"))
 
 
 def price_spike_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
