@@ -1,6 +1,6 @@
 """Upkeep of the files a tick stream leaves: many small ones become few sorted ones.
 
-``<path>/arrived`` holds ticks as they came, by UTC date and arrival batch. A
+``<path>/arrived`` holds ticks as they came, by UTC date, in files for each trigger of the stream. A
 compaction writes the dates it touches anew under ``<path>/compact/run=<n>`` and
 then names, in one log entry, the run that holds each date and the last arrival
 batch that is in them. Readers follow the newest entry, so they see a date's old
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
@@ -22,6 +22,7 @@ from tickdeck.session import new_work_dir
 from tickdeck.streaming.epochs import EpochLog
 
 EVENT_DATE = "event_date"
+TRIGGER_BATCHES = 60  # five minutes of 5-second arrival batches
 
 
 class TickFiles:
@@ -32,10 +33,15 @@ class TickFiles:
         self.schema = StructType([*schema.fields, StructField(EVENT_DATE, DateType())])
         self.log = EpochLog(spark, f"{self.path}/commits", "last_batch long, dates array<date>, runs array<long>")
 
-    def append(self, ticks: DataFrame) -> None:
-        """Add arrival batches, each as files of its own; ``batch_id`` must rise from one call to the next."""
-        (ticks.withColumn(EVENT_DATE, F.to_date("timestamp")).repartition("batch_id")
-         .write.mode("append").partitionBy(EVENT_DATE, "batch_id").parquet(f"{self.path}/arrived"))
+    def append(self, ticks: DataFrame, trigger_batches: int = TRIGGER_BATCHES) -> None:
+        """Add ticks as a stream would: each ``trigger_batches`` successive arrival batches become files of their own.
+
+        ``batch_id`` must rise from one call to the next.
+        """
+        ticks = ticks.withColumn("_trigger", F.floor(F.col("batch_id") / trigger_batches))
+        triggers = ticks.select("_trigger").distinct().withColumn("_task", (F.row_number().over(Window.orderBy("_trigger")) - 1).cast("int"))
+        (ticks.join(triggers, "_trigger").repartitionById(max(1, triggers.count()), F.col("_task")).drop("_trigger", "_task")
+         .withColumn(EVENT_DATE, F.to_date("timestamp")).write.mode("append").partitionBy(EVENT_DATE).parquet(f"{self.path}/arrived"))
 
     def _arrived(self, entry: Row | None) -> DataFrame:
         """What came after the newest compaction."""
