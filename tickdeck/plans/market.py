@@ -1,8 +1,11 @@
 """Jobs on the market itself and on the feed's health: trading costs, trades by
-signal, stray prices and how completely each followed pair arrives."""
+signal, a forecast of price moves, stray prices and how completely each followed
+pair arrives."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from tickdeck.functions.labels import steady_labels
 from tickdeck.functions.numeric import is_finite
 from tickdeck.operators import trades
 from tickdeck.operators.clean import clean_ticks
+from tickdeck.operators.forecast import time_of_share, train, with_next_change
 from tickdeck.operators.indicators import tick_indicators as indicators
 from tickdeck.operators.lateness import batch_watermarks
 from tickdeck.operators.ordered import DEFAULT_BUCKET_SECONDS
@@ -57,6 +61,29 @@ def price_spike_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("seq", "symbol", "timestamp", "is_spike", *INDICATOR_COLUMNS)
 
 
+def price_move_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each tick of the last third, the chance that its symbol's next price change goes up, and whether it did.
+
+    The forecast learns from the first two thirds. Ticks there whose next price
+    came later are left out, so nothing after the split is known to it. One
+    folder keeps the ticks, the model (``model``) and the log loss of the
+    forecast and of the plain share of rises (``report``), which is also logged.
+    """
+    use_utc(spark)
+    path = new_work_dir(spark, "price_move_forecast")
+    ticks = clean_ticks(read_ticks(spark, tables_dir).select("seq", "symbol", "last", "timestamp", "received_at"))
+    with_next_change(ticks).where("up IS NOT NULL").write.parquet(f"{path}/ticks")
+    rows = spark.read.parquet(f"{path}/ticks")
+    split = F.timestamp_micros(F.lit(time_of_share(rows, 2, 3)).cast("long"))
+    forecast = train(rows.where(F.col("changed_at") <= split))
+    if forecast.model is not None:
+        forecast.model.write().save(f"{path}/model")
+    scored = forecast.with_chance(rows.where(F.col("timestamp") > split))
+    forecast.losses(scored).write.parquet(f"{path}/report")
+    logging.getLogger(__name__).info("Price forecast in %s: %s", path, spark.read.parquet(f"{path}/report").first())
+    return scored.select("seq", "symbol", "timestamp", "up", "p_up")
+
+
 def _spelling(symbol) -> Column:
     """A symbol without outer spaces, A to Z in lower case: what misspelt deliveries share with their pair."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
