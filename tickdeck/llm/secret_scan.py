@@ -193,11 +193,33 @@ class Tagger:
         return found
 
 
+# How issued tokens start, and how people hand over a password in a sentence.
+TOKEN_STARTS = ["ghp_", "github_pat_", "glpat-", "sk_live_", "xoxb-", "AIza", "eyJ"]
+PHRASES = ["the password is ", "password: ", "my password was ", "login with ", "the key is ", "das Passwort ist ",
+           "la contraseña es ", "le mot de passe est "]
+
+
 def made_up_line(rng: random.Random) -> tuple[str, int, int]:
-    """A line with an invented credential, and where it stands. These are random characters, not real secrets."""
+    """An invented credential as it stands in a setting, a sentence or alone, and where its value stands.
+
+    These are random characters, not real secrets.
+    """
     letters = string.ascii_letters + string.digits
+
+    def characters(alphabet: str, least: int, most: int) -> str:
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(least, most)))
+
+    form = rng.choice(["setting", "setting", "sentence", "alone"])
+    if form == "alone":
+        value = rng.choice(TOKEN_STARTS) + characters(rng.choice([letters, letters + "-_"]), 20, 44)
+        if value.startswith("eyJ"):
+            value += "." + characters(letters, 20, 90) + "." + characters(letters + "-_", 43, 43)
+        return value, 0, len(value)
+    if form == "sentence":
+        before, value = rng.choice(PHRASES), characters(letters + rng.choice(["", "!@#$%^&*", "!@#$%^&*" * 2]), 12, 24)
+        return before + value, len(before), len(before) + len(value)
     alphabet = rng.choice([letters, letters + "+/", letters + "!@#$%^&*_-", "0123456789abcdef", "0123456789ABCDEF"])
-    value = rng.choice(["", "", "", "ghp_", "sk_live_", "xoxb-"]) + "".join(rng.choice(alphabet) for _ in range(rng.randint(14, 44)))
+    value = rng.choice(["", "", "", *TOKEN_STARTS[:2]]) + characters(alphabet, 14, 44)
     name = rng.choice(["password", "passwd", "pwd", "secret", "client_secret", "token", "auth_token", "api_key", "apikey",
                        "aws_secret_access_key", "private_key", "credential", "bearer", "authorization"])
     quote, sign = rng.choice(["", '"', "'"]), rng.choice(["=", " = ", ": ", ":", " "])
@@ -218,16 +240,20 @@ def _labelled(texts: list[str]) -> tuple[list[str], list[list[tuple[int, int]]]]
         out.append(text)
         spans.append(secret_values(text))
         line, a, b = made_up_line(rng)
-        place = rng.choice([m.start() for m in re.finditer(r"\s", text[:2000])] or [0])
-        out.append(text[max(0, place - 200) : place] + rng.choice([" ", "\n"]) + line + text[place : place + 200])
-        shift = place - max(0, place - 200) + 1
+        place = max(0, text.find(" ", rng.randrange(len(text) + 1)))
+        out.append(text[:place] + rng.choice([" ", "\n"]) + line + " " + text[place:])
+        shift = place + 1
         near = [(x, y) for x, y in secret_values(out[-1]) if y <= a + shift or x >= b + shift]
         spans.append([(a + shift, b + shift), *near])
     return out, spans
 
 
 def fit(texts: list[str], steps: int = 60, width: int = 24, most: int = 4000) -> Tagger:
-    """Maximum likelihood with a small penalty, on chains of ``width`` tokens."""
+    """Maximum likelihood on chains of ``width`` tokens: all with a secret and about ``most`` others.
+
+    The penalty on single words and what surrounds them is the larger one, so a
+    token's shape decides unless the context is clear.
+    """
     texts, spans = _labelled(texts)
     chains = {name: [] for name in ("shape", "context", "tag", "real")}
     rng = np.random.default_rng(5)
@@ -295,7 +321,7 @@ def _likelihood_gradients(tagger, shape, context, tag, real) -> list[np.ndarray]
     flat = error.reshape(-1, 3)
     count = lambda at, rows, size: np.stack([np.bincount(at, rows[:, c], size) for c in range(3)], axis=1)
     d_context = np.stack([count(c.ravel(), flat, 1 << HASH_BITS) for c in context])
-    return [count(shape.ravel(), flat, SHAPES) + 1e-5 * shapes, d_context + 1e-4 * words, d_moves + 1e-5 * moves]
+    return [count(shape.ravel(), flat, SHAPES) + 1e-5 * shapes, d_context + 1e-2 * words, d_moves + 1e-5 * moves]
 
 
 def uncovered(start: int, end: int, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
