@@ -6,7 +6,9 @@ at most three bits are linked. Comparing all pairs is avoided like this: one
 32-bit half of two linked fingerprints differs in at most one bit. The codewords
 of a Hamming code on 32 bits serve as anchors: every half lies within distance 1
 (the covering radius) of one. Each fingerprint is sent to all anchors within
-radius plus 1, and only fingerprints at the same anchor are compared.
+radius plus 1, and only fingerprints at the same anchor are compared. A busy
+anchor is split by the bits of the other half: of its four bytes, two linked
+fingerprints share one at least.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,6 +29,8 @@ from tickdeck.llm.storage import expect_long_texts, read_documents, saved
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SEED = 42
+BUSY_ANCHOR = 10_000
+"""An anchor with more fingerprints than this is split."""
 
 
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -104,7 +108,14 @@ def links_at_anchor(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[
     return links
 
 
-def links_between(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def _split_keys(anchor: Column, simhash: Column) -> Column:
+    """Four keys of a fingerprint at a busy anchor, one for each byte of its other half, all apart from plain anchors."""
+    other = F.when(anchor < 1 << 32, F.shiftrightunsigned(simhash, 32)).otherwise(simhash)
+    return F.array(*[anchor.bitwiseOR(F.lit((1 + k) << 33)).bitwiseOR(
+        F.shiftleft(F.shiftright(other, 8 * k).bitwiseAND(F.lit(0xFF).cast("long")), 36)) for k in range(4)])
+
+
+def links_between(prints: DataFrame, max_bits: int = MAX_BITS, busy_anchor: int = BUSY_ANCHOR) -> DataFrame:
     """Links ``a, b`` that connect distinct fingerprints (column ``simhash``) exactly as all pairs within ``max_bits`` (3 at most) do."""
     if not 0 <= max_bits <= 3:
         raise ValueError("anchors of this code reach fingerprints that differ in 3 bits at most")
@@ -138,6 +149,9 @@ def links_between(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(both[:, 0].copy()), pa.array(both[:, 1].copy())], ["a", "b"])
 
     sent = prints.select("simhash").mapInArrow(send, "anchor long, simhash long")
+    busy = saved(sent.groupBy("anchor").count().where(F.col("count") > busy_anchor).select("anchor", F.lit(True).alias("busy")), "anchors")
+    keys = F.when(F.col("busy"), _split_keys(F.col("anchor"), F.col("simhash"))).otherwise(F.array("anchor"))
+    sent = sent.join(busy, "anchor", "left").select(F.explode(keys).alias("anchor"), "simhash")
     return sent.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "a long, b long")
 
 
