@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import random
+from statistics import median
 
 import pytest
 
@@ -76,3 +78,20 @@ def test_spikes_do_not_depend_on_the_blocks(spark, data_dir):
     clean = clean_ticks(spark.read.parquet(os.path.join(data_dir, "sf0.001", "ticks.parquet")))
     whole = {r[0] for r in price_spikes(clean).collect()}
     assert whole and whole == {r[0] for r in price_spikes(clean, block_prices=23).collect()}
+
+
+def test_spikes_equal_a_plain_loop(spark):
+    """Made-up prices: zeros, a jump that stays and a symbol too short to judge. Medians are not taken anew for every neighbour."""
+    rng = random.Random(3)
+    prices = {"A/B": [0.0 if k in (0, 9, 30, 59) else (100.0 if k < 40 else 200.0) + rng.random() for k in range(60)], "C/D": [1.0] * 9 + [0.0]}
+    rows = [(s, 100 * len(s) + 1000 * n + k, dt.datetime(2025, 6, 2) + dt.timedelta(seconds=k), k, p)
+            for n, (s, ps) in enumerate(prices.items()) for k, p in enumerate(ps)]
+    expected = set()
+    for symbol, seq, _, k, price in rows:
+        near = prices[symbol][max(k - 10, 0):k + 11]
+        off = abs(price - median(near))
+        if len(near) > 10 and off > 10 * median(abs(x - median(near)) for x in near) and off > 0.01 * abs(median(near)):
+            expected.add(seq)
+    found = price_spikes(spark.createDataFrame(rows, "symbol string, seq long, timestamp timestamp, sec long, last double"), block_prices=25)
+    assert {r[0] for r in found.collect()} == expected and len(expected) == 4
+    assert "array_sort" not in found._jdf.queryExecution().toString()

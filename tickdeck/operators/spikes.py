@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickdeck.operators.ordered import with_position
@@ -13,10 +17,24 @@ SHARE = 0.01  # and which share of the typical price
 BLOCK_PRICES = 4096
 
 
-def _middle(values: Column) -> Column:
-    """Median of an array; of an even number of values, the mean of the middle two."""
-    ordered, n = F.array_sort(values), F.size(values)
-    return (F.element_at(ordered, F.floor((n + 1) / 2).cast("int")) + F.element_at(ordered, F.floor(n / 2).cast("int") + 1)) / 2
+def _medians(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Median of the first ``counts`` values of each sorted row; of an even number, the mean of the middle two."""
+    row = np.arange(len(values))
+    return (values[row, (counts - 1) // 2] + values[row, counts // 2]) / 2
+
+
+def _spikes_of_block(reach: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def find(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("_pos")
+        last = block["last"].to_numpy()
+        near = np.sort(np.lib.stride_tricks.sliding_window_view(np.pad(last, reach, constant_values=np.nan), 2 * reach + 1), axis=1)
+        counts = (~np.isnan(near)).sum(axis=1)  # NaN stands for places beyond the ends and is sorted last
+        typical = _medians(near, counts)
+        spread = _medians(np.sort(np.abs(near - typical[:, None]), axis=1), counts)
+        off = np.abs(last - typical)
+        spike = (counts > reach) & (off > SPREADS * spread) & (off > SHARE * np.abs(typical))
+        return block.loc[spike & (block["_shift"] == 0).to_numpy(), ["seq"]]
+    return find
 
 
 def price_spikes(clean: DataFrame, reach: int = REACH, block_prices: int = BLOCK_PRICES) -> DataFrame:
@@ -34,9 +52,5 @@ def price_spikes(clean: DataFrame, reach: int = REACH, block_prices: int = BLOCK
     blocks = F.array_compact(F.array(F.lit(0), F.when(place < reach, F.lit(-1)), F.when(place >= block_prices - reach, F.lit(1))))
     rows = (prices.withColumn("_shift", F.explode(blocks))
             .withColumn("_block", F.floor(F.col("_pos") / block_prices) + F.col("_shift")))
-    around = Window.partitionBy("symbol", "_block").orderBy("_pos").rowsBetween(-reach, reach)
-    judged = (rows.withColumn("_near", F.collect_list("last").over(around)).where((F.col("_shift") == 0) & (F.size("_near") > reach))
-              .withColumn("_typical", _middle(F.col("_near")))
-              .withColumn("_spread", _middle(F.transform("_near", lambda x: F.abs(x - F.col("_typical"))))))
-    off = F.abs(F.col("last") - F.col("_typical"))
-    return judged.where((off > SPREADS * F.col("_spread")) & (off > SHARE * F.abs("_typical"))).select("seq")
+    return (rows.select("symbol", "_block", "_shift", "_pos", "seq", "last").groupBy("symbol", "_block")
+            .applyInPandas(_spikes_of_block(reach), "seq long"))
