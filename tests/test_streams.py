@@ -20,6 +20,7 @@ from tickdeck.operators.lateness import first_on_time_deliveries
 from tickdeck.plans.streams import replay_batches
 from tickdeck.schema import INDICATOR_ROW
 from tickdeck.session import new_work_dir
+from tickdeck.sources.replay import arrival_groups
 from tickdeck.streaming.bars import BAR_COLUMNS, MinuteBars
 from tickdeck.streaming.indicators import LiveIndicators
 from tickdeck.streaming.dashboard import DashboardSignals
@@ -308,3 +309,11 @@ def test_upserts_keep_the_source_of_earlier_ones(spark):
     store = merge_latest(rows(("A", 1), ("B", 1), ("C", 1)), rows(("A", 2), ("D", 1)))
     store = merge_latest(store, rows(("B", 2), ("A", 1)))
     assert {r.symbol: r.source for r in store.collect()} == {"A": "ticks", "B": "ticks", "C": "store", "D": "ticks"}
+
+
+def test_busy_groups_are_cut_between_batches(spark):
+    rows = spark.range(100).selectExpr("id DIV 10 AS batch_id", "timestamp_seconds(id) AS received_at")
+    assert arrival_groups(rows, "batch_id", 6) == [(0, 5), (6, 9)]
+    assert arrival_groups(rows, "batch_id", 6, max_rows=25) == [(0, 2), (3, 4), (5, 5), (6, 8), (9, 9)]
+    starts = [first.second % 5 for first, _ in arrival_groups(rows, "received_at", 50, max_rows=12)]
+    assert len(starts) == 8 and set(starts) == {0}
