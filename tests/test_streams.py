@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -311,6 +312,32 @@ def test_upserts_keep_the_source_of_earlier_ones(spark):
     assert {r.symbol: r.source for r in store.collect()} == {"A": "ticks", "B": "ticks", "C": "store", "D": "ticks"}
 
 
+def test_ticks_are_final_in_the_micro_batch_that_passes_them(spark, ticks):
+    """Only ticks newer than the watermark wait in the state, not all those of a micro-batch."""
+    job = LiveIndicators(spark, new_work_dir(spark, "test_final"))
+    job.process(ticks.where("batch_id < 100"), 0)
+    first = ticks.where("batch_id < 100").agg(F.max("timestamp")).first()[0] - dt.timedelta(seconds=120)
+    on_time = clean_ticks(first_on_time_deliveries(ticks.where("batch_id < 100")))
+    expected = on_time.where(F.timestamp_seconds(F.col("sec") + 1) <= first)
+    assert {r["seq"] for r in job.results().collect()} == {r["seq"] for r in expected.collect()} != set()
+
+
+def test_recent_seconds_do_not_grow_with_the_ticks_in_them():
+    from tickdeck.streaming.symbols import MICROS, SECONDS, with_indicators
+
+    # Made-up prices: 50 ticks in each of 200 seconds, one price in 7 missing.
+    at = np.arange(200).repeat(50) * MICROS
+    price = np.where(np.arange(len(at)) % 7 == 0, np.nan, 100 + np.arange(len(at)) % 11)
+    empty = [np.array([], np.int64 if kind == "long" else float) for kind in SECONDS.values()]
+    ticks = pd.DataFrame({"at": at, "last": price})
+    whole, recent, _ = with_indicators(empty, float("nan"), ticks)
+    assert {len(r) for r in recent} == {121}
+    head, kept, before = with_indicators(empty, float("nan"), ticks[:7500])
+    tail, _, _ = with_indicators(kept, before, ticks[7500:])
+    pd.testing.assert_frame_equal(pd.concat([head, tail]), whole)
+    assert whole["ma30s"].iloc[-1] == pytest.approx(np.nanmean(price[-31 * 50:]))
+
+
 def test_busy_groups_are_cut_between_batches(spark):
     rows = spark.range(100).selectExpr("id DIV 10 AS batch_id", "timestamp_seconds(id) AS received_at")
     assert arrival_groups(rows, "batch_id", 6) == [(0, 5), (6, 9)]

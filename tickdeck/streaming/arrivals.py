@@ -35,9 +35,10 @@ def batch_watermarks(batch: DataFrame, carried_max_us: int | None, delay_seconds
 
 
 class Arrivals:
-    """The first stream: every arrival with ``late_until``, less the copies that came in the same micro-batch.
+    """The first stream: every arrival with ``late_until`` and ``final_until``, less the copies that came in the same micro-batch.
 
-    A tick is kept if its time is after ``late_until`` (epoch microseconds). Ticks without a symbol never are.
+    Both are epoch microseconds. A tick is kept if its time is after ``late_until``; ticks without a symbol never are.
+    No tick up to ``final_until`` is kept in a later micro-batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, delay_seconds: int = DELAY_SECONDS, form: str = "parquet"):
@@ -51,12 +52,14 @@ class Arrivals:
             return  # a retry of an epoch that the second stream may have read
         carried = None if last is None else last["max_us"]
         batch = self.ticks(batch).persist()
+        newest = max((v for v in (batch.agg(F.max(F.unix_micros("timestamp"))).first()[0], carried) if v is not None), default=None)
+        final_until = F.lit(-NEVER_KEPT if newest is None else newest - self.delay * 1_000_000).cast("long")
         late_until = F.when(F.col("symbol").isNull(), NEVER_KEPT).otherwise(F.coalesce("_wm_us", F.lit(-NEVER_KEPT)))
-        rows = batch.join(batch_watermarks(batch, carried, self.delay), "batch_id").withColumn("late_until", late_until)
-        self.out.write(self.passed_on(rows.select(*batch.columns, "late_until")), epoch)
-        newest = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        rows = batch.join(batch_watermarks(batch, carried, self.delay), "batch_id").withColumns(
+            {"late_until": late_until, "final_until": final_until})
+        self.out.write(self.passed_on(rows.select(*batch.columns, "late_until", "final_until")), epoch)
         batch.unpersist()
-        self.log.commit(epoch, max((v for v in (newest, carried) if v is not None), default=None))
+        self.log.commit(epoch, newest)
 
     def ticks(self, batch: DataFrame) -> DataFrame:
         """The arrivals of a micro-batch with at least ``batch_id, symbol, timestamp``."""
@@ -71,7 +74,7 @@ class Arrivals:
         """A row without symbol or number, later than every tick."""
         return self.spark.range(1).select(*[
             F.lit(END_OF_TIME if f.name == "timestamp" else None).cast(f.dataType).alias(f.name) for f in schema],
-            F.lit(NEVER_KEPT).alias("late_until"))
+            F.lit(NEVER_KEPT).alias("late_until"), F.lit(NEVER_KEPT).alias("final_until"))
 
     def end(self, schema: StructType) -> None:
         """Move the watermark past every tick."""
@@ -103,12 +106,12 @@ class TickStream:
         raise NotImplementedError
 
     def kept(self) -> DataFrame:
-        """On-time first deliveries with symbol and time, as a stream with its watermark.
+        """On-time first deliveries with symbol, time and ``final_until``, as a stream with its watermark.
 
         Numbers are remembered before lateness is judged: a copy of a tick that was dropped stays out too.
         All rows move the watermark, as the filter reads the time itself and thus stays above it.
         """
-        schema = StructType([*self.schema.fields, StructField("late_until", LongType())])
+        schema = StructType([*self.schema.fields, StructField("late_until", LongType()), StructField("final_until", LongType())])
         rows = self.spark.readStream.schema(schema).parquet(f"{self.arrivals.out.path}/epoch=*")
         return (rows.dropDuplicates(["seq"]).withWatermark("timestamp", f"{self.delay} seconds")
                 .where(F.unix_micros("timestamp") > F.col("late_until")).drop("late_until").withColumn("last", finite_or_null("last")))
