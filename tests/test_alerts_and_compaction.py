@@ -8,10 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_streams import SCHEMA, _tick
 from tickdeck.functions.labels import steady_labels
 from tickdeck.operators.lateness import first_on_time_deliveries
 from tickdeck.plans import dashboard, streams
 from tickdeck.session import new_work_dir
+from tickdeck.streaming.alerts import SignalAlerts
 from tickdeck.streaming.compaction import TickFiles
 
 
@@ -69,3 +71,12 @@ def test_compaction_touches_only_dates_with_new_ticks(spark):
     rows = sorted((r["seq"], r["last"], r["event_date"]) for r in files.read().where("seq <> 3").collect())
     assert rows == [(1, 1.0, day.date()), (2, 40.0, day.date() + dt.timedelta(days=2)), (4, 4.0, day.date())]
     assert [r["event_date"] for r in files.read().where("seq = 3").collect()] == [None]
+
+
+def test_alerts_come_with_the_micro_batch_that_closes_their_bar(spark):
+    """Made-up prices that rise for five minutes and fall for ten, all in one micro-batch."""
+    ticks = spark.createDataFrame([_tick(k, "A/B", 30 * k, 100.0 + min(k, 20 - k), 6 * k) for k in range(30)], SCHEMA)
+    job = SignalAlerts(spark, new_work_dir(spark, "test_prompt_alerts"))
+    job.process(ticks, 0)
+    zones = job.results().where("label = 'rsi_zone'").orderBy("timestamp").collect()
+    assert zones[0]["old_value"] == "OVERBOUGHT" and zones[-1]["new_value"] == "OVERSOLD"
