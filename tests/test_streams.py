@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -344,3 +345,28 @@ def test_busy_groups_are_cut_between_batches(spark):
     assert arrival_groups(rows, "batch_id", 6, max_rows=25) == [(0, 2), (3, 4), (5, 5), (6, 8), (9, 9)]
     starts = [first.second % 5 for first, _ in arrival_groups(rows, "received_at", 50, max_rows=12)]
     assert len(starts) == 8 and set(starts) == {0}
+
+
+def state_folders(checkpoint):
+    """The folders in which a stream keeps its first keyed state, one for each partition."""
+    return list(Path(checkpoint.removeprefix("file:"), "state", "0").glob("[0-9]*"))
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """A session set up for large tables; returns the number of cores."""
+    before, cores = spark.conf.get("spark.sql.shuffle.partitions"), spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    yield cores
+    assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_state_is_on_disk_in_one_partition_per_core(spark, ticks, many_partitions):
+    root = new_work_dir(spark, "test_state")
+    job = LiveIndicators(spark, f"{root}/job")
+    replay_batches(ticks, root, job.process, 80)
+    folders = state_folders(f"{root}/job/checkpoint")
+    assert len(folders) == many_partitions
+    files = [f for folder in folders for f in folder.rglob("*") if f.is_file()]
+    assert any(f.suffix == ".zip" for f in files) and not any(f.suffix == ".delta" for f in files)

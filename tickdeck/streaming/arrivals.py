@@ -19,6 +19,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickdeck.functions.numeric import finite_or_null
 from tickdeck.streaming.epochs import EpochFolders, EpochLog
+from tickdeck.streaming.runner import ROCKSDB, stream_settings
 
 DELAY_SECONDS = 120
 NEVER_KEPT = (1 << 63) - 1
@@ -117,11 +118,16 @@ class TickStream:
                 .where(F.unix_micros("timestamp") > F.col("late_until")).drop("late_until").withColumn("last", finite_or_null("last")))
 
     def drain(self, ends: bool = False) -> None:
-        """Run the second stream until it has read all that the first wrote; at the end also without further ticks."""
-        self.spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", ends)
+        """Run the second stream until it has read all that the first wrote; at the end also without further ticks.
+
+        Its state holds every number seen, so it lies in RocksDB, on disk, and not on the executors' heap.
+        """
         writer = (self.computed(self.kept()).writeStream.outputMode("append")
                   .option("checkpointLocation", f"{self.root}/checkpoint").trigger(availableNow=True))
-        query = writer.foreachBatch(self.write).start() if self.write else writer.format("parquet").start(f"{self.root}/out")
+        with stream_settings(self.spark, **{"spark.sql.streaming.noDataMicroBatches.enabled": str(ends).lower(),
+                                            "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+                                            "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false"}):
+            query = writer.foreachBatch(self.write).start() if self.write else writer.format("parquet").start(f"{self.root}/out")
         query.awaitTermination()
 
     def process(self, batch: DataFrame, epoch: int) -> None:
