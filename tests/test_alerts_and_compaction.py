@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.test_streams import SCHEMA, _tick
+from tests.test_streams import SCHEMA, _tick, many_partitions, state_folders
 from tickdeck.functions.labels import steady_labels
 from tickdeck.operators.lateness import first_on_time_deliveries
 from tickdeck.plans import dashboard, streams
@@ -80,3 +80,10 @@ def test_alerts_come_with_the_micro_batch_that_closes_their_bar(spark):
     job.process(ticks, 0)
     zones = job.results().where("label = 'rsi_zone'").orderBy("timestamp").collect()
     assert zones[0]["old_value"] == "OVERBOUGHT" and zones[-1]["new_value"] == "OVERSOLD"
+
+
+def test_alert_state_has_one_partition_per_core(spark, many_partitions):
+    root = new_work_dir(spark, "test_alert_state")
+    job = SignalAlerts(spark, root)
+    job.process(spark.createDataFrame([_tick(k, "A/B", 30 * k, 100.0 + k, 6 * k) for k in range(30)], SCHEMA), 0)
+    assert len(state_folders(f"{root}/alerts_checkpoint")) == many_partitions

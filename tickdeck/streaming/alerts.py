@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupState
 from tickdeck.functions.labels import steady_labels
 from tickdeck.streaming.arrivals import TickStream
 from tickdeck.streaming.indicators import by_symbol
+from tickdeck.streaming.runner import stream_settings
 from tickdeck.streaming.symbols import BAR_STATE, SNAPSHOT_TYPES, final_bars
 
 WATCHED = ("rsi_zone", "trend", "signal")
@@ -50,8 +51,11 @@ class SignalAlerts(TickStream):
         labels = [label.alias(name) for name, label in steady_labels().items()]
         alerts = bars.select("symbol", "timestamp", "last", *labels).groupBy("symbol").applyInPandasWithState(
             label_changes, ALERTS, "labels array<string>, held array<long>", "append", "NoTimeout")
-        (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{self.root}/alerts_checkpoint")
-         .trigger(availableNow=True).format("parquet").start(f"{self.root}/alerts").awaitTermination())
+        writer = (alerts.writeStream.outputMode("append").option("checkpointLocation", f"{self.root}/alerts_checkpoint")
+                  .trigger(availableNow=True).format("parquet"))
+        with stream_settings(self.spark):
+            query = writer.start(f"{self.root}/alerts")
+        query.awaitTermination()
 
     def results(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/alerts")
